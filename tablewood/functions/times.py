@@ -29,7 +29,11 @@ def to_utc(wall_clock: Column, zone: str) -> Column:
 
     An hour that a clock change repeats or skips takes the offset from before the change.
     """
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), wall_clock)
+    # convert_timezone says the same, but parses both zone names again for every row.
+    seconds = F.unix_date(wall_clock.cast("date")).cast("bigint") * SECONDS_PER_DAY
+    seconds += _time_of_day(wall_clock).cast("interval second").cast("bigint")
+    offset = F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(seconds), zone)) - seconds
+    return wall_clock + offset.cast("interval second")
 
 
 def weekend_flag(day_name: Column, days: Sequence[str] = WEEKEND_DAYS) -> Column:
@@ -57,8 +61,12 @@ def day_or_night(moment: Column, sunrise_second: Column, sunset_second: Column)
     Strictly between the two sun times it is day if the sun rises first and night if it sets
     first, as it does when daylight spans midnight. All other moments are the opposite.
     """
-    time = moment - moment.cast("date").cast("timestamp_ntz")
+    time = _time_of_day(moment)
     sunrise, sunset = sunrise_second.cast("interval second"), sunset_second.cast("interval second")
     between = (time > F.least(sunrise, sunset)) & (time < F.greatest(sunrise, sunset))
     is_day = between == (sunrise_second <= sunset_second)
     return F.when(is_day, "Day").when(~is_day, "Night")
+
+
+def _time_of_day(moment: Column) -> Column:
+    return moment - moment.cast("date").cast("timestamp_ntz")

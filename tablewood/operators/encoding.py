@@ -56,12 +56,10 @@ class Encoder:
 
     def assemble(self, encoded: DataFrame) -> DataFrame:
         """Add the vector ``features``, its metadata marking the categories as unordered."""
-        marked = {
-            index_column(name): nominal(index_column(name), self._categories(name))
-            for name in self.categorical
-        }
+        sizes = {index_column(name): self._categories(name) for name in self.categorical}
+        marked = encoded.select([nominal(c, sizes[c]) if c in sizes else c for c in encoded.columns])
         assembler = VectorAssembler(inputCols=self.slots, outputCol="features", handleInvalid="keep")
-        return assembler.transform(encoded.select([marked.get(c, c) for c in encoded.columns]))
+        return assembler.transform(marked).withColumns({c: F.col(c).cast("int") for c in sizes})
 
     def save(self, path: str) -> None:
         table = self.vocabularies.table
@@ -81,5 +79,6 @@ class Encoder:
 
 
 def nominal(name: str, values: int) -> Column:
-    """An index column with the metadata by which MLlib recognises unordered categories."""
-    return F.col(name).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})
+    """An index column marked as unordered categories; MLlib heeds the mark only on doubles."""
+    mark = {"ml_attr": {"type": "nominal", "num_vals": values}}
+    return F.col(name).cast("double").alias(name, metadata=mark)

@@ -64,7 +64,7 @@ class ShapeIndex:
             points = points.withColumns(
                 {"_column": F.floor(x / cell_size), "_row": F.floor(y / cell_size)}
             ).join(broadcast_if_small(grid, total_bytes), ["_column", "_row"], "left")
-        candidates = F.concat(*(F.coalesce(name, F.array()) for name in nearby))
+        candidates = F.flatten(F.array(*(F.coalesce(name, F.array()) for name in nearby)))
         containing = F.transform(
             F.filter(candidates, lambda shape: _contains(shape["rings"], x, y)),
             lambda shape: shape["identity"],

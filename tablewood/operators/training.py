@@ -22,8 +22,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _FOLD_SEED = 20_030_101
-_LIGHT_PARTITION_ROWS = 100_000
-_HEAVY_PARTITION_ROWS = 1_000_000
+_PARTITION_ROWS = 100_000
+_LARGE_PARTITION_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class LearningSet:
     ) -> "LearningSet":
         """Write encoded rows whose ``label_index`` is a position in ``labels`` to a new folder."""
         drawn = rows.withColumn("fold", (F.rand(_FOLD_SEED) * folds).cast("int"))
-        stored = write_table(drawn, f"{path}/rows")
+        stored = write_table(drawn, f"{path}/rows", partition_by="fold")
         fold_rows, fold_classes = [0] * folds, [0] * folds
         for fold, _, count in stored.groupBy("fold", "label_index").count().collect():
             fold_rows[fold] += count
@@ -79,7 +79,7 @@ class Fit:
 
 @dataclass(frozen=True)
 class Sizing:
-    """How fits share the cluster."""
+    """How many partitions a fit reads, how many fits run at once, and how many make a forest."""
 
     partitions: int
     fits_at_once: int
@@ -91,13 +91,16 @@ class Sizing:
 
         For every tree, each partition shuffles a dense histogram of nodes by bins by classes.
         Where that outweighs its rows, more partitions only add work, so they are made larger and
-        idle cores grow a share of the trees instead. Trees are independent, so the result is the
-        same kind of forest. Once the rows fill the cluster, forests grow whole and in turn.
+        idle cores each grow a share of the trees instead. Trees are independent, so the result is
+        the same kind of forest. Once the rows fill the cluster, forests grow whole and in turn.
         """
-        is_heavy = histogram_cells > _HEAVY_PARTITION_ROWS
-        partitions = math.ceil(rows / (_HEAVY_PARTITION_ROWS if is_heavy else _LIGHT_PARTITION_ROWS))
+        if histogram_cells <= _LARGE_PARTITION_ROWS:
+            partitions = math.ceil(rows / _PARTITION_ROWS)
+            # Short fits spend a third of their time between stages, so a few more overlap.
+            return cls(partitions, math.ceil(1.5 * cores / partitions), 1)
+        partitions = math.ceil(rows / _LARGE_PARTITION_ROWS)
         at_once = math.ceil(cores / partitions)
-        return cls(partitions, at_once, at_once // math.gcd(at_once, forests) if is_heavy else 1)
+        return cls(partitions, at_once, at_once // math.gcd(at_once, forests))
 
 
 def fit_forest(learning: LearningSet, settings: ForestSettings) -> Forest:
@@ -121,10 +124,10 @@ def fit_forests(
     classes = max(2, len(learning.labels))
     cells = max(2**f.settings.max_depth * _bins(f.settings, encoder) * classes for f in fits)
     sizing = Sizing.choose(total, spark.sparkContext.defaultParallelism, len(fits), cells)
-    running = Semaphore(sizing.fits_at_once)
+    running, megabytes = Semaphore(sizing.fits_at_once), _histogram_megabytes(spark)
 
     # Bootstrap draws follow row order. Sorting gives a recomputed partition its old order back.
-    columns = ["fold", *encoder.slots, "label_index"]
+    columns = [*sorted(encoder.slots, key=lambda slot: slot in encoder.features), "label_index", "fold"]
     arranged = learning.rows.select(columns).repartition(sizing.partitions)
     vectors = (
         encoder.assemble(arranged.sortWithinPartitions(columns))
@@ -137,7 +140,7 @@ def fit_forests(
 
         def grow_grove(number: int) -> RandomForestClassificationModel:
             with running:
-                return _fit_grove(vectors, encoder, fit, number, groves)
+                return _fit_grove(vectors, encoder, fit, number, groves, megabytes)
 
         grown = in_threads(spark, grow_grove, range(groves), groves)
         return use(fit, Forest(encoder.without(fit.settings.dropped_features), learning.labels, grown))
@@ -165,8 +168,18 @@ def _bins(settings: ForestSettings, encoder: Encoder) -> int:
     return max(settings.max_bins, encoder.without(settings.dropped_features).most_categories)
 
 
+def _histogram_megabytes(spark: SparkSession) -> int:
+    """A quarter of one core's memory. The more histograms a task holds, the fewer passes it takes."""
+    context = spark.sparkContext
+    executors = context._jsc.sc().getExecutorMemoryStatus().valuesIterator()
+    total = 0
+    while executors.hasNext():
+        total += executors.next()._1()
+    return min(max(total // context.defaultParallelism // 4 >> 20, 16), 1024)
+
+
 def _fit_grove(
-    vectors: DataFrame, encoder: Encoder, fit: Fit, number: int, groves: int
+    vectors: DataFrame, encoder: Encoder, fit: Fit, number: int, groves: int, megabytes: int
 ) -> RandomForestClassificationModel:
     settings = fit.settings
     if fit.held_out is not None:
@@ -177,11 +190,14 @@ def _fit_grove(
         vectors = slicer.transform(vectors.withColumnRenamed("features", "all_features"))
     return RandomForestClassifier(
         labelCol="label_index",
+        probabilityCol="",
+        predictionCol="",
         numTrees=len(range(number, settings.trees, groves)),
         maxDepth=settings.max_depth,
         maxBins=_bins(settings, encoder),
         impurity=settings.impurity,
         featureSubsetStrategy="sqrt",
+        maxMemoryInMB=megabytes,
         # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
         seed=settings.seed + (number << 32),
     ).fit(vectors)

@@ -108,10 +108,10 @@ class Vocabularies:
         return self._look_up(rows, label, "label_index")
 
     def _look_up(self, rows: DataFrame, feature: str, index: str) -> DataFrame:
-        entries = self._entries(feature).toDF("_value", index)
+        value = F.col("feature_value").cast(rows.schema[feature].dataType).alias("_value")
+        entries = self._entries(feature).select(value, F.col("value_index").alias(index))
         lookup = broadcast_if_small(entries, self.byte_counts.get(feature, 0))
-        is_match = F.col(feature).cast("string") == F.col("_value")
-        return rows.join(lookup, is_match, "left").drop("_value")
+        return rows.join(lookup, F.col(feature) == F.col("_value"), "left").drop("_value")
 
     def _entries(self, feature: str) -> DataFrame:
         return self.table.where(F.col("feature") == feature).select("feature_value", "value_index")

@@ -12,13 +12,14 @@ from tablewood.plans.incidents.enrichment import (
     City,
     enriched_rows,
     join_daily,
+    read_enrichment_inputs,
     with_address_features,
     with_containing_shapes,
     with_time_features,
     with_weather,
 )
 from tablewood.plans.period import STUDY_PERIOD
-from tablewood.sources.tables import read_pooled, read_table
+from tablewood.sources.tables import read_pooled, read_table, spread
 
 SOURCES = ("train", "test")
 
@@ -85,7 +86,7 @@ def neighborhood_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         "overlap_rows": F.count_if("is_shared"),
     }
     counts = (
-        with_containing_shapes(read_pooled(spark, data_dir, "incidents"), neighborhoods)
+        with_containing_shapes(spread(read_pooled(spark, data_dir, "incidents")), neighborhoods)
         .select(
             (F.size("shapes") > 1).alias("is_shared"),
             F.posexplode("shapes.ordinal").alias("position", "ordinal"),
@@ -98,7 +99,7 @@ def neighborhood_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per categorical feature, what training never saw and how far test is from train."""
-    enriched = enriched_rows(read_pooled(spark, data_dir, "incidents"), City.read(spark, data_dir))
+    enriched = enriched_rows(*read_enrichment_inputs(spark, data_dir))
     return profiling.drift(enriched, CATEGORICAL_FEATURES, F.col("source") == "train")
 
 

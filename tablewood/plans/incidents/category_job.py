@@ -16,7 +16,7 @@ from tablewood.sources import schemas
 from tablewood.sources.csv_files import read_csv, write_one_hot
 from tablewood.sources.filesystem import require_absent
 from tablewood.sources.json_files import daily_records, polygon_records, read_whole_files
-from tablewood.sources.tables import pool
+from tablewood.sources.tables import pool, spread
 from tablewood.workspace import checkpointed
 
 _log = logging.getLogger(__name__)
@@ -58,7 +58,7 @@ def predict_categories(
         read_csv(spark, train, schemas.INCIDENT_TRAIN, csv_options),
         read_csv(spark, test, schemas.INCIDENT_TEST, csv_options),
     ).withColumn("reason", F.when(F.isnotnull("malformed_line"), "malformed_line"))
-    enriched = store_enriched(records, city, f"{output}/incidents")
+    enriched = store_enriched(spread(records), city, f"{output}/incidents")
 
     learning = store_learning_set(enriched, f"{output}/learning", folds)
     no_label = F.when((F.col("source") == "train") & F.isnull("category"), "no_category")

@@ -15,7 +15,7 @@ from tablewood.operators.calendar import join_latest_day
 from tablewood.operators.joins import broadcast_if_small
 from tablewood.operators.spatial import ShapeIndex
 from tablewood.sources.quarantine import accepted, write_screened
-from tablewood.sources.tables import read_pooled, read_table
+from tablewood.sources.tables import read_pooled, read_table, spread
 from tablewood.workspace import new_folder
 
 # The zone of the city's clocks, and the name given to places outside every neighborhood.
@@ -142,6 +142,11 @@ def store_enriched(incidents: DataFrame, city: City, path: str) -> DataFrame:
     return accepted(write_screened(enrich(incidents.drop("descript", "resolution"), city), path))
 
 
+def read_enrichment_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, City]:
+    """The pooled train and test incidents of a data folder, and its lookups."""
+    return spread(read_pooled(spark, data_dir, "incidents")), City.read(spark, data_dir)
+
+
 def _lookup_fault() -> Column:
     return (
         F.when(F.isnull("dates"), "no_date")
@@ -202,7 +207,7 @@ def incident_weather_carried_forward(spark: SparkSession, data_dir: str) -> Data
 
 def incident_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first neighborhood, in file order, whose shape contains each incident's point."""
-    incidents = read_pooled(spark, data_dir, "incidents")
+    incidents = spread(read_pooled(spark, data_dir, "incidents"))
     located = with_neighborhood(incidents, read_table(spark, data_dir, "neighborhoods"))
     return located.select("source", "id", "x", "y", "neighborhood")
 
@@ -213,6 +218,5 @@ def incident_enrichment(spark: SparkSession, data_dir: str, output: str | None =
     Incidents without a date or a lookup day go to the table's quarantine.
     """
     output = output or new_folder(spark, "incident-features")
-    incidents = read_pooled(spark, data_dir, "incidents")
-    stored = store_enriched(incidents, City.read(spark, data_dir), output)
+    stored = store_enriched(*read_enrichment_inputs(spark, data_dir), output)
     return stored.select("source", "id", "dates", "utc_date", "category", *FEATURES)

@@ -21,7 +21,7 @@ from tablewood.plans.incidents.enrichment import (
     with_weather,
 )
 from tablewood.plans.period import STUDY_PERIOD
-from tablewood.sources.tables import read_pooled, read_table
+from tablewood.sources.tables import read_pooled, read_table, spread
 from tablewood.workspace import checkpointed
 
 
@@ -40,7 +40,7 @@ def incident_daylight_weather_counts(spark: SparkSession, data_dir: str) -> Data
 def neighborhood_top_categories(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """Each neighborhood's commonest categories, with their local share and lift over the city."""
     located = with_neighborhood(
-        _read_labelled(spark, data_dir), read_table(spark, data_dir, "neighborhoods")
+        spread(_read_labelled(spark, data_dir)), read_table(spark, data_dir, "neighborhoods")
     )
     counted = located.groupBy("neighborhood", "category").agg(F.count("*").alias("incidents"))
     counts = checkpointed(counted).where(F.isnotnull("neighborhood"))
@@ -133,7 +133,7 @@ def district_daily_series(
 
 def incident_feature_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each categorical feature alone tells about the category, by entropy and by Gini."""
-    enriched = enriched_rows(_read_labelled(spark, data_dir), City.read(spark, data_dir))
+    enriched = enriched_rows(spread(_read_labelled(spark, data_dir)), City.read(spark, data_dir))
     return impurity_gains(enriched, CATEGORICAL_FEATURES, "category")
 
 

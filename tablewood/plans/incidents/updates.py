@@ -10,31 +10,30 @@ from tablewood.plans.incidents.enrichment import with_address_features
 from tablewood.sources import schemas
 from tablewood.sources.deliveries import parse_incident_lines
 from tablewood.sources.quarantine import accepted, write_screened
-from tablewood.sources.tables import read_table
+from tablewood.sources.tables import read_table, spread
 from tablewood.sources.versioned import Batch, VersionedTable
 from tablewood.workspace import checkpointed, new_folder
 
 _RECORD = [name for name in schemas.INCIDENT_TEST if name != "id"]
-# Neighbouring ids share a partition, so a delivery of recent ones rewrites little of the table.
-_IDS_PER_BLOCK_BITS = 24
-_PARTITIONS = 64
 
 
 class IncidentStore:
     """The incidents to classify, kept current by deliveries of new and corrected ones."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.incidents = self._table(spark, f"{path}/incidents", "id")
-        self.quarantine = self._table(spark, f"{path}/quarantine", "line_id")
+        self.incidents = VersionedTable(spark, f"{path}/incidents", ["id"])
+        self.quarantine = VersionedTable(spark, f"{path}/quarantine", ["line_id"])
 
     def load(self, incidents: DataFrame) -> None:
-        """Start the store from a table with unique ids; a store that exists is left as it is."""
+        """Take in the original table, whose ids are unique. Loading again changes nothing."""
         origin = {
             "arrived_at": F.lit(None).cast("timestamp_ntz"),
             "line_id": F.lit(None).cast("bigint"),
             "was_loaded": F.lit(True),
         }
-        if not self.incidents.exists():
+        if self.incidents.exists():
+            self.incidents.merge(incidents.withColumns(origin), self._latest, Batch("load"))
+        else:
             self.incidents.append(incidents.withColumns(origin), Batch("load"))
 
     def merge(self, lines: DataFrame) -> None:
@@ -45,9 +44,9 @@ class IncidentStore:
         records = lines.where((F.col("layout") != "train") & (F.col("line_no") != 1))
         parsed = checkpointed(parse_incident_lines(records, required=["id"]))
         changes = accepted(parsed).withColumn("was_loaded", F.lit(False))
-        self.incidents.merge(changes, ["id"], self._latest)
+        self.incidents.merge(changes, self._latest)
         rejected = parsed.where(F.isnotnull("reason")).select(*schemas.DELIVERED_LINE, "reason")
-        self.quarantine.merge(rejected, ["line_id"], DataFrame.distinct)
+        self.quarantine.merge(rejected, DataFrame.distinct)
 
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:
@@ -56,11 +55,6 @@ class IncidentStore:
         merged = rows.groupBy("id").agg(latest, F.bool_or("was_loaded").alias("was_loaded"))
         return merged.select("id", "latest.*", "was_loaded")
 
-    @staticmethod
-    def _table(spark: SparkSession, path: str, key: str) -> VersionedTable:
-        block = F.shiftright(key, _IDS_PER_BLOCK_BITS)
-        return VersionedTable(spark, path, F.pmod(block, F.lit(_PARTITIONS)))
-
 
 def extend_vocabularies(
     rows: DataFrame, features: Sequence[str], path: str, batch: Batch
@@ -71,7 +65,7 @@ def extend_vocabularies(
     are not read again, and a batch that was merged before changes nothing.
     """
     key = ["feature", "feature_value"]
-    table = VersionedTable(rows.sparkSession, path, F.shiftright("value_index", _IDS_PER_BLOCK_BITS))
+    table = VersionedTable(rows.sparkSession, path, key)
 
     def add_up(entries: DataFrame) -> DataFrame:
         return entries.groupBy(*key, "value_index").agg(
@@ -84,7 +78,7 @@ def extend_vocabularies(
             indexed = vocabulary.index_new_values(table.read(), counts)
         else:
             indexed = vocabulary.index_values(counts)
-        table.merge(indexed.withColumn("is_new", F.lit(is_extension)), key, add_up, batch)
+        table.merge(indexed.withColumn("is_new", F.lit(is_extension)), add_up, batch)
     return table.read()
 
 
@@ -94,7 +88,7 @@ def incident_csv_load(spark: SparkSession, data_dir: str, output: str | None = N
     Damaged lines go to the table's quarantine with their file, line number, text and reason.
     """
     output = output or new_folder(spark, "incident-lines")
-    parsed = parse_incident_lines(read_table(spark, data_dir, "incident_lines"))
+    parsed = parse_incident_lines(spread(read_table(spark, data_dir, "incident_lines")))
     return accepted(write_screened(parsed, output)).select("line_id", "layout", *schemas.INCIDENT)
 
 

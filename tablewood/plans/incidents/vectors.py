@@ -11,13 +11,14 @@ from tablewood.plans.incidents.enrichment import (
     FEATURES,
     City,
     enriched_rows,
+    read_enrichment_inputs,
     store_enriched,
     with_daylight,
     with_time_features,
     with_weather,
 )
 from tablewood.sources.quarantine import accepted, write_screened
-from tablewood.sources.tables import read_pooled, read_table, write_table
+from tablewood.sources.tables import read_table, write_table
 from tablewood.workspace import new_folder
 
 FOLDS = 3
@@ -42,7 +43,7 @@ def incident_vocabularies(
     Train and test are pooled, so that no test incident meets a value without an index.
     """
     output = output or new_folder(spark, "incident-vocabularies")
-    enriched = enriched_rows(read_pooled(spark, data_dir, "incidents"), City.read(spark, data_dir))
+    enriched = enriched_rows(*read_enrichment_inputs(spark, data_dir))
     return write_table(fit_vocabularies(enriched, CATEGORICAL_FEATURES), output)
 
 
@@ -69,8 +70,7 @@ def incident_feature_vectors(
     without a date or lookup day, the second those without a finite point or temperature.
     """
     output = output or new_folder(spark, "incident-vectors")
-    incidents = read_pooled(spark, data_dir, "incidents")
-    enriched = store_enriched(incidents, City.read(spark, data_dir), f"{output}/incidents")
+    enriched = store_enriched(*read_enrichment_inputs(spark, data_dir), f"{output}/incidents")
     encoder = fit_encoder(enriched)
     columns = ["source", "id", "category", "label_index", *encoder.slots]
     encoded = encode(enriched, encoder).select(*columns, "dates", "reason")

@@ -13,7 +13,7 @@ from tablewood.plans.lookups.fetches import STATION_DAY, latest_per_day
 from tablewood.plans.lookups.sun import SUN_TIMES, decode_replies
 from tablewood.plans.lookups.weather import decode_pages
 from tablewood.plans.period import STUDY_PERIOD
-from tablewood.sources.tables import read_table, write_table
+from tablewood.sources.tables import read_table, spread, write_table
 from tablewood.workspace import checkpointed, new_folder
 
 # Request addresses: weather takes station, year, month and day; sun takes lat, lng and ISO date.
@@ -78,7 +78,7 @@ def station_day_lookup(
         for name in ("weather_pages", "sun_replies")
     )
     conditions = ["temperature_c", "weather"]
-    weather = latest_per_day(decode_pages(pages), conditions).select(*STATION_DAY, *conditions)
+    weather = latest_per_day(decode_pages(spread(pages)), conditions).drop("fetched_at", "fetch_id")
     seconds = (clock_seconds(F.col(name)).alias(f"{name}_second") for name in SUN_TIMES)
     sun = latest_per_day(decode_replies(replies), SUN_TIMES).select(*STATION_DAY, *seconds)
     # Both sides are already partitioned by station and day, so the join adds no shuffle.
@@ -92,7 +92,7 @@ def _decoded_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetches of both feeds; only unusable ones keep their body."""
     columns = ["fetch_id", *STATION_DAY, "reason"]
     body = F.when(F.isnotnull("reason"), F.col("body")).alias("body")
-    pages = decode_pages(read_table(spark, data_dir, "weather_pages"))
+    pages = decode_pages(spread(read_table(spark, data_dir, "weather_pages")))
     replies = decode_replies(read_table(spark, data_dir, "sun_replies"))
     return pages.select(F.lit("weather").alias("feed"), *columns, body).union(
         replies.select(F.lit("sun"), *columns, body)

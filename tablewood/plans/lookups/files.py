@@ -10,8 +10,8 @@ from tablewood.operators.calendar import DateRange
 from tablewood.plans.period import STUDY_PERIOD
 from tablewood.sources.json_files import daily_records, polygon_records
 from tablewood.sources.quarantine import accepted, write_screened
-from tablewood.sources.tables import read_table
-from tablewood.workspace import checkpointed, new_folder
+from tablewood.sources.tables import read_table, spread, write_table
+from tablewood.workspace import new_folder
 
 DAILY_KINDS = ("weather", "sun")
 BROKEN_FILE = "broken_file"
@@ -68,14 +68,14 @@ def lookup_json_salvage(
 ) -> DataFrame:
     """Recover the complete records of unfinished lookup files and find the day to resume from.
 
-    ``output`` receives one closed JSON array per damaged file; the originals are only read.
-    ``resume_date`` is null if a file already reaches the end of the period.
+    ``output`` receives a table of the same shape as the input, which is only read: a row per
+    damaged file, its body now a closed JSON array. ``resume_date`` is null if a file already
+    reaches the end of the period.
     """
     output = output or new_folder(spark, "salvaged-lookups")
     body, last_date = F.col("body"), F.col("last_date")
     damaged = _read_files(spark, data_dir, *DAILY_KINDS).where(object_array(body, ["date"]).isNull())
-    repaired = checkpointed(damaged.withColumn("body", closed_object_array(body)))
-    repaired.write.partitionBy("kind", "file_id").text(output)
+    repaired = write_table(damaged.withColumn("body", closed_object_array(body)), output)
 
     dates = F.transform(daily_records(body)["iso_date"], iso_date)
     resume_date = F.when(last_date.isNull(), period.first).when(
@@ -89,4 +89,4 @@ def lookup_json_salvage(
 
 
 def _read_files(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    return read_table(spark, data_dir, "lookup_files").where(F.col("kind").isin(*kinds))
+    return spread(read_table(spark, data_dir, "lookup_files").where(F.col("kind").isin(*kinds)))

@@ -18,7 +18,7 @@ from tablewood.plans.lookups.fetches import (
     publish_lookup,
 )
 from tablewood.plans.period import STUDY_PERIOD
-from tablewood.sources.tables import read_table
+from tablewood.sources.tables import read_table, spread
 from tablewood.sources.versioned import VersionedTable
 from tablewood.workspace import checkpointed, new_folder
 
@@ -101,9 +101,9 @@ def merge_pages(pages: DataFrame, path: str, period: DateRange = STUDY_PERIOD) -
 
     A day is replaced only by a later usable page, so batches may repeat or come in any order.
     """
-    table = VersionedTable(pages.sparkSession, path, partition=F.year("obs_date"))
+    table = VersionedTable(pages.sparkSession, path, STATION_DAY)
     decoded = decode_pages(pages.where(period.contains(F.col("obs_date"))))
-    table.merge(decoded, STATION_DAY, lambda rows: latest_per_day(rows, DAILY_VALUES))
+    table.merge(decoded, lambda rows: latest_per_day(rows, DAILY_VALUES))
     return table.read()
 
 
@@ -111,7 +111,7 @@ def weather_daily_job(
     spark: SparkSession, data_dir: str, output: str | None = None, period: DateRange = STUDY_PERIOD
 ) -> DataFrame:
     """Build each station's lookup of mean temperature and commonest condition per day."""
-    pages = read_table(spark, data_dir, "weather_pages")
+    pages = spread(read_table(spark, data_dir, "weather_pages"))
     return build_weather_lookup(pages, period, output or new_folder(spark, "weather-lookup"))
 
 
@@ -134,7 +134,7 @@ def weather_daily_upsert(
     ``outcome`` says what the merge did to each day: inserted, updated or kept it.
     """
     output = output or new_folder(spark, "weather-daily")
-    pages = read_table(spark, data_dir, "weather_pages")
+    pages = spread(read_table(spark, data_dir, "weather_pages"))
     is_early = F.col("fetched_at") < F.lit(first_build_at.isoformat()).cast("timestamp_ntz")
     before = merge_pages(pages.where(is_early), output)
     after = merge_pages(pages.where(~is_early), output)

@@ -20,11 +20,14 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries that are not hidden."""
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each entry that is not hidden, by name."""
         entries = self._files.listStatus(self._root) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in entries}
+        return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
+    def names(self) -> list[str]:
+        return sorted(self.sizes())
 
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._hadoop_path(self._root, name))

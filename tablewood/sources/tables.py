@@ -34,6 +34,15 @@ def read_pooled(spark: SparkSession, data_dir: str, subject: str) -> DataFrame:
     return pool(*(read_table(spark, data_dir, f"{subject}_{part}") for part in ("train", "test")))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a scan over all cores, ahead of costly work on each row.
+
+    Only an input with too few splits to occupy half the cores is shuffled; a large one never is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
+
+
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return the stored rows, so that nothing is computed twice."""
     rows.write.parquet(path, partitionBy=partition_by)

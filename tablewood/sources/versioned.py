@@ -1,23 +1,26 @@
-"""Parquet tables that take batches of changes, each completely and only once.
+"""Keyed Parquet tables that take batches of changes, each completely and only once.
 
 Spark has no upsert for plain Parquet, and overwriting in place loses the table if the job stops.
-So a change writes the partitions it touches to a new folder, and then publishes a small JSON
-version that lists the current folders. Readers follow the latest version, and never see a
-half-written change. Old folders are left for the operator's retention policy.
+So a change writes new files, and then publishes a small JSON version that lists the current ones.
+Readers follow the latest version and never see a half-written change. Files that no version in
+use lists any more are left to the site's retention policy.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewood.operators.joins import broadcast_if_small
+from tablewood.operators.joins import broadcast_if_small, row_bytes
 from tablewood.sources.filesystem import Folder
 from tablewood.workspace import checkpointed
 
+SMALL_FILE_BYTES = 16 * 1024 * 1024
+MAX_SMALL_FILES = 64
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -28,87 +31,99 @@ class Batch:
 
 
 class VersionedTable:
-    """A table with one writer at a time, partitioned by an integer expression of few values."""
+    """A table with one row per ``key`` and one writer at a time. Null keys equal each other."""
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column):
-        self._spark = spark
-        self._path = path
-        self._partition = partition
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        self._spark, self._path, self._key = spark, path, list(key)
         self._versions = Folder(spark, f"{path}/versions")
+        self._version = {"number": 0, "batches": {}, "files": {}}
+        if names := self._versions.names():
+            self._version = self._versions.read_json(names[-1])
 
     def exists(self) -> bool:
-        return self._latest()["number"] > 0
+        return self._version["number"] > 0
 
     def has(self, batch: Batch | None) -> bool:
         """Whether the batch is already part of the table."""
-        return batch is not None and batch.number <= self._latest()["batches"].get(batch.source, -1)
+        return batch is not None and batch.number <= self._version["batches"].get(batch.source, -1)
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later changes do not affect the result."""
-        version = self._latest()
-        if not version["number"]:
-            raise FileNotFoundError(f"no table has been written to {self._path}")
-        stored = version["partitions"]
-        wanted = stored if partitions is None else partitions
-        folders = [f"{self._path}/{folder}" for name in wanted for folder in stored.get(name, [])]
-        return self._spark.read.schema(StructType.fromJson(version["schema"])).parquet(*folders)
+    def read(self) -> DataFrame:
+        """The current rows. Later changes do not affect the result."""
+        return self._read(self._version["files"])
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that these rows belong to."""
-        return [str(value) for (value,) in rows.select(self._partition).distinct().collect()]
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows that share a key with ``rows``, each with the name of its ``file``."""
+        return self._locate(*self._keys_of(rows))
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add rows without reading the table, unless the batch was added before."""
+        """Add rows whose keys are known to be new, unless the batch was added before."""
         if not self.has(batch):
-            self._publish(self._clustered(rows), [], batch)
+            self._publish(rows, [], batch)
 
     def merge(
         self,
         changes: DataFrame,
-        key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
     ) -> None:
-        """Upsert by a non-null ``key`` that determines the partition.
-
-        ``combine`` reduces any rows of the table's shape to one per key. If applying it to the
-        same changes twice would alter the result, as adding counts does, pass a ``batch``.
+        """Upsert ``changes``, with ``combine`` reducing any number of rows per key to one.
 
-        Only touched partitions are rewritten, and only changed keys go through ``combine``; the
-        other rows are copied without a shuffle while the changed keys fit a broadcast.
+        If combining the same changes twice would alter the result, as adding counts does, pass a
+        ``batch``. Only files that hold a changed key are rewritten, and their other rows are
+        copied without a shuffle while the changed keys fit a broadcast.
         """
         if self.has(batch):
             return
+        # New rows are written in key order, so that later changes meet few files.
         if not self.exists():
-            self._publish(self._clustered(combine(changes)), [], batch)
+            self._publish(combine(changes).orderBy(self._key), [], batch)
             return
         changes = checkpointed(combine(changes))
-        touched = self.partitions_of(changes)
-        stored, keys = self.read(touched), broadcast_if_small(changes.select(*key))
-        merged = combine(stored.join(keys, list(key), "left_semi").unionByName(changes))
-        unchanged = stored.join(keys, list(key), "left_anti").withColumn("part", self._partition)
-        self._publish(self._clustered(merged).unionByName(unchanged), touched, batch)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files; a large one is split over many tasks."""
-        return rows.withColumn("part", self._partition).hint("rebalance", F.col("part"))
-
-    def _publish(self, rows: DataFrame, replaced: Sequence[str], batch: Batch | None) -> None:
-        version, data = self._latest(), f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._path}/{data}", partitionBy="part")
-        partitions = version["partitions"]
-        for name in replaced:
-            partitions.pop(name, None)
-        for folder in Folder(self._spark, f"{self._path}/{data}").names():
-            partitions.setdefault(folder.removeprefix("part="), []).append(f"{data}/{folder}")
-        if batch:
-            version["batches"][batch.source] = batch.number
-        version["schema"] = rows.drop("part").schema.jsonValue()
-        version["number"] += 1
+        keys, in_range = self._keys_of(changes)
+        hit = {name for (name,) in self._locate(keys, in_range).select("file").distinct().collect()}
+        touched = [file for file in self._version["files"] if file.rpartition("/")[2] in hit]
+        stored, is_changed = self._read(touched), self._is_among(keys)
+        merged = combine(stored.join(keys, is_changed, "left_semi").unionByName(changes))
+        unchanged = stored.join(keys, is_changed, "left_anti")
+        self._publish(merged.orderBy(self._key).unionByName(unchanged), touched, batch)
+
+    def _read(self, files: Collection[str]) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been written to {self._path}")
+        reader = self._spark.read.schema(StructType.fromJson(self._version["schema"]))
+        return reader.parquet(*(f"{self._path}/{file}" for file in files))
+
+    def _keys_of(self, rows: DataFrame) -> tuple[DataFrame, Column]:
+        """The keys of ``rows``, and their range as a filter by which Parquet skips row groups."""
+        keys, leading = rows.select(self._key), F.col(self._key[0])
+        size, low, high = keys.agg(F.sum(row_bytes(keys)), F.min(leading), F.max(leading)).first()
+        renamed = keys.toDF(*(f"_{name}" for name in self._key))
+        return broadcast_if_small(renamed, size or 0), leading.between(low, high) | leading.isNull()
+
+    def _is_among(self, keys: DataFrame) -> list[Column]:
+        return [F.col(own).eqNullSafe(F.col(other)) for own, other in zip(self._key, keys.columns)]
+
+    def _locate(self, keys: DataFrame, in_range: Column) -> DataFrame:
+        nearby = self.read().withColumn("file", F.col("_metadata.file_name")).where(in_range)
+        return nearby.join(keys, self._is_among(keys), "left_semi")
+
+    def _publish(self, rows: DataFrame, replaced: Collection[str], batch: Batch | None) -> None:
+        files = {**self._version["files"]}
+        for file in replaced:
+            del files[file]
+        small = [file for file, size in files.items() if size < SMALL_FILE_BYTES]
+        if len(small) > MAX_SMALL_FILES:
+            count = sum(files.pop(file) for file in small) // (4 * SMALL_FILE_BYTES) + 1
+            rows = rows.unionByName(self._read(small).repartitionByRange(count, *self._key))
+
+        folder = f"data/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._path}/{folder}")
+        written = Folder(self._spark, f"{self._path}/{folder}").sizes()
+        version = {
+            "number": self._version["number"] + 1,
+            "batches": self._version["batches"] | ({batch.source: batch.number} if batch else {}),
+            "files": files | {f"{folder}/{name}": size for name, size in written.items()},
+            "schema": rows.schema.jsonValue(),
+        }
         self._versions.write_json(f"{version['number']:012}.json", version)
-
-    def _latest(self) -> dict:
-        names = self._versions.names()
-        if not names:
-            return {"number": 0, "batches": {}, "partitions": {}}
-        return self._versions.read_json(names[-1])
+        self._version = version

@@ -16,7 +16,7 @@ from tablewood.plans.incidents.models import CATEGORY_FOREST, train_category_mod
 from tablewood.sources.deliveries import HEADER, parse_incident_lines
 from tablewood.sources.filesystem import build_once
 from tablewood.sources.quarantine import ACCEPTED, QUARANTINED, accepted
-from tablewood.sources.tables import read_table, stream_table
+from tablewood.sources.tables import read_table, spread, stream_table
 from tablewood.sources.versioned import Batch, VersionedTable
 from tablewood.streaming.sinks import RunningJob, append_screened, for_each_batch
 from tablewood.workspace import new_folder
@@ -70,7 +70,7 @@ def start_weekly_counts(
         .groupBy(key)
         .agg(*(tally.alias(name) for name, tally in tallies.items()))
     )
-    table = VersionedTable(incidents.sparkSession, f"{output}/table", F.year("week_start"))
+    table = VersionedTable(incidents.sparkSession, f"{output}/table", key)
 
     def newest(rows: DataFrame) -> DataFrame:
         """Totals only grow, so the greatest is the newest."""
@@ -78,7 +78,7 @@ def start_weekly_counts(
 
     def upsert(changed: DataFrame, batch: Batch) -> None:
         # No batch is skipped: the state advances only when its output is read, also in a replay.
-        table.merge(changed, key, newest)
+        table.merge(changed, newest)
 
     return RunningJob(for_each_batch(totals, upsert, output, every, mode="update"), table.read)
 
@@ -130,7 +130,8 @@ def incident_stream_scoring(
     The first run trains a forest and saves it there; later runs only load it.
     """
     output = output or new_folder(spark, "incident-scoring")
-    city, labelled = City.read(spark, data_dir), read_table(spark, data_dir, "incidents_train")
+    city = City.read(spark, data_dir)
+    labelled = spread(read_table(spark, data_dir, "incidents_train"))
     model_path = build_once(
         spark, f"{output}/model", lambda path: train_category_model(labelled, city, path, settings)
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewood.operators.joins import broadcast_if_small
 from tablewood.plans.lookups.fetches import FETCH, STATION_DAY, as_version
 from tablewood.plans.lookups.sun import SUN_TIMES, decode_replies
 from tablewood.sources.tables import stream_table
@@ -19,20 +18,20 @@ def start_sun_times(replies: DataFrame, output: str, every: str | None = None) -
     They are kept in the table ``seen`` and not in streaming state, which would grow in executor
     memory without end.
     """
-    spark, year = replies.sparkSession, F.year("obs_date")
-    days, seen = (VersionedTable(spark, f"{output}/{name}", year) for name in ("table", "seen"))
-    quarantine = VersionedTable(spark, f"{output}/quarantine", F.lit(0))
+    spark = replies.sparkSession
+    days = VersionedTable(spark, f"{output}/table", STATION_DAY)
+    seen = VersionedTable(spark, f"{output}/seen", ["fetch_id"])
+    quarantine = VersionedTable(spark, f"{output}/quarantine", ["fetch_id"])
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
         fresh = checkpointed(decode_replies(arrived).distinct())
         if seen.exists():
-            ids = broadcast_if_small(fresh.select("fetch_id"))
-            copies = seen.read(seen.partitions_of(fresh)).join(ids, "fetch_id", "left_semi")
-            fresh = checkpointed(fresh.join(copies, "fetch_id", "left_anti"))
-        days.merge(_as_days(fresh), STATION_DAY, _combine_days, batch)
-        quarantine.append(fresh.where(F.isnotnull("reason")).select(*FETCH, "reason", "body"), batch)
+            fresh = checkpointed(fresh.join(seen.matching(fresh), "fetch_id", "left_anti"))
+        days.merge(_as_days(fresh), _combine_days, batch)
+        unusable = fresh.where(F.isnotnull("reason"))
+        quarantine.append(unusable.select(*FETCH, "reason", "body"), batch)
         # Last, so that the replay of an interrupted batch finds the same fetches fresh.
-        seen.append(fresh.select("fetch_id", "obs_date"), batch)
+        seen.append(fresh.select("fetch_id"), batch)
 
     return RunningJob(for_each_batch(replies, apply, output, every), days.read)
 

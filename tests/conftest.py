@@ -46,3 +46,25 @@ def empty_dir(tmp_path_factory):
 def output(tmp_path):
     """A path that does not exist yet."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def configure(spark):
+    """Sets session options for one test."""
+    before = {}
+
+    def set_options(options):
+        for name, value in options.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield set_options
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def no_broadcasts(configure, monkeypatch):
+    """Makes every lookup count as too large to broadcast."""
+    monkeypatch.setattr("tablewood.operators.joins.BROADCAST_LIMIT_BYTES", -1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -1,5 +1,6 @@
 """Helpers for building small data folders and comparing results."""
 
+import csv
 import math
 from collections import Counter
 from pathlib import Path
@@ -26,8 +27,10 @@ def add_file(folder, table, rows):
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in TABLES[table].items()})
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    number = len(list(path.iterdir()))
-    pq.write_table(pa.Table.from_pylist(rows, schema), path / f"part-{number}.parquet")
+    name = f"part-{len(list(path.iterdir()))}.parquet"
+    # Hidden until it is whole, because a stream may be watching the folder.
+    pq.write_table(pa.Table.from_pylist(rows, schema), path / f"_{name}")
+    (path / f"_{name}").rename(path / name)
 
 
 def write_tables(folder, **tables):
@@ -41,6 +44,13 @@ def table_rows(folder, table):
     return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
 
 
+def csv_rows(folder):
+    """The lines of the only CSV file in a folder, split into fields."""
+    [file] = Path(folder).glob("*.csv")
+    with file.open(newline="", encoding="utf-8") as lines:
+        return list(csv.reader(lines))
+
+
 def records(frame):
     """A DataFrame's rows as dictionaries."""
     return frame.toArrow().to_pylist()
