@@ -24,6 +24,7 @@ Result = TypeVar("Result")
 _FOLD_SEED = 20_030_101
 _PARTITION_ROWS = 100_000
 _LARGE_PARTITION_ROWS = 1_000_000
+_CHEAP_TO_WALK_DEPTH = 8
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,9 @@ class LearningSet:
     def fold(self, number: int) -> DataFrame:
         return self.rows.where(F.col("fold") == number)
 
+    def rows_outside(self, fold: int | None) -> int:
+        return sum(count for number, count in enumerate(self.fold_rows) if number != fold)
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -117,87 +121,107 @@ def fit_forests(
     """
     if not fits:
         return []
-    spark, encoder, total = learning.rows.sparkSession, learning.encoder, sum(learning.fold_rows)
-    for fit in fits:
-        if total == (0 if fit.held_out is None else learning.fold_rows[fit.held_out]):
-            raise ValueError("there are too few usable labelled rows to learn from")
-    classes = max(2, len(learning.labels))
-    cells = max(2**f.settings.max_depth * _bins(f.settings, encoder) * classes for f in fits)
-    sizing = Sizing.choose(total, spark.sparkContext.defaultParallelism, len(fits), cells)
-    running, megabytes = Semaphore(sizing.fits_at_once), _histogram_megabytes(spark)
-
-    # Bootstrap draws follow row order. Sorting gives a recomputed partition its old order back.
-    columns = [*sorted(encoder.slots, key=lambda slot: slot in encoder.features), "label_index", "fold"]
-    arranged = learning.rows.select(columns).repartition(sizing.partitions)
-    vectors = (
-        encoder.assemble(arranged.sortWithinPartitions(columns))
-        .select("fold", "features", nominal("label_index", classes))
-        .persist()
+    if not all(learning.rows_outside(fit.held_out) for fit in fits):
+        raise ValueError("there are too few usable labelled rows to learn from")
+    spark = learning.rows.sparkSession
+    sizing = Sizing.choose(
+        rows=learning.rows_outside(None),
+        cores=spark.sparkContext.defaultParallelism,
+        forests=len(fits),
+        histogram_cells=max(_histogram_cells(learning, fit.settings) for fit in fits),
     )
+    running, megabytes = Semaphore(sizing.fits_at_once), _histogram_megabytes(spark)
+    vectors = _vectors(learning, sizing.partitions).persist()
 
     def grow(fit: Fit) -> Result:
-        groves = min(sizing.groves, fit.settings.trees)
+        settings = fit.settings
+        encoder = learning.encoder.without(settings.dropped_features)
+        rows, sampling_rate = bootstrap_input(
+            _rows_for(fit, vectors, learning.encoder), learning.rows_outside(fit.held_out), encoder
+        )
+        groves = min(sizing.groves, settings.trees)
 
         def grow_grove(number: int) -> RandomForestClassificationModel:
+            learner = RandomForestClassifier(
+                labelCol="label_index",
+                probabilityCol="",
+                predictionCol="",
+                numTrees=len(range(number, settings.trees, groves)),
+                maxDepth=settings.max_depth,
+                maxBins=max(settings.max_bins, encoder.most_categories),
+                impurity=settings.impurity,
+                featureSubsetStrategy="sqrt",
+                subsamplingRate=sampling_rate,
+                maxMemoryInMB=megabytes,
+                cacheNodeIds=settings.max_depth > _CHEAP_TO_WALK_DEPTH,
+                # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
+                seed=settings.seed + (number << 32),
+            )
             with running:
-                return _fit_grove(vectors, encoder, fit, number, groves, megabytes)
+                return learner.fit(rows)
 
-        grown = in_threads(spark, grow_grove, range(groves), groves)
-        return use(fit, Forest(encoder.without(fit.settings.dropped_features), learning.labels, grown))
+        grown = _in_threads(spark, grow_grove, range(groves), groves)
+        return use(fit, Forest(encoder, learning.labels, grown))
 
     try:
         vectors.count()
-        return in_threads(spark, grow, fits, sizing.fits_at_once // sizing.groves + 1)
+        return _in_threads(spark, grow, fits, sizing.fits_at_once // sizing.groves + 1)
     finally:
         vectors.unpersist()
 
 
-def in_threads(
-    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item], threads: int
-) -> list[Result]:
-    """Map ``work`` over ``items`` in threads that inherit the caller's job group and pool."""
-    pool = ThreadPoolExecutor(threads)
-    try:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
-    finally:
-        pool.shutdown(cancel_futures=True)
+def bootstrap_input(vectors: DataFrame, rows: int, encoder: Encoder) -> tuple[DataFrame, float]:
+    """The rows to hand to an MLlib forest, and the rate at which it should sample them.
+
+    MLlib refuses fewer rows than a feature has categories. Such a small set is repeated and
+    sampled that much more thinly, which draws each row exactly as often.
+    """
+    copies = max(1, math.ceil(encoder.most_categories / rows))
+    if copies > 1:
+        vectors = vectors.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    return vectors, 1 / copies
+
+
+def _vectors(learning: LearningSet, partitions: int) -> DataFrame:
+    columns = [*learning.encoder.slots, "label_index", "fold"]
+    # Bootstrap draws follow row order. Sorting gives a recomputed partition its old order back.
+    arranged = learning.rows.select(columns).repartition(partitions).sortWithinPartitions(columns)
+    label = nominal("label_index", max(2, len(learning.labels)))
+    return learning.encoder.assemble(arranged).select("fold", "features", label)
 
 
-def _bins(settings: ForestSettings, encoder: Encoder) -> int:
-    return max(settings.max_bins, encoder.without(settings.dropped_features).most_categories)
+def _rows_for(fit: Fit, vectors: DataFrame, encoder: Encoder) -> DataFrame:
+    if fit.held_out is not None:
+        vectors = vectors.where(F.col("fold") != fit.held_out)
+    if dropped := fit.settings.dropped_features:
+        kept = [slot for slot, name in enumerate(encoder.features) if name not in dropped]
+        slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=kept)
+        vectors = slicer.transform(vectors.withColumnRenamed("features", "all_features"))
+    return vectors
+
+
+def _histogram_cells(learning: LearningSet, settings: ForestSettings) -> int:
+    bins = max(settings.max_bins, learning.encoder.most_categories)
+    return 2**settings.max_depth * bins * len(learning.labels)
 
 
 def _histogram_megabytes(spark: SparkSession) -> int:
-    """A quarter of one core's memory. The more histograms a task holds, the fewer passes it takes."""
+    """A quarter of a core's memory. The more histograms a task holds, the fewer passes it takes."""
     context = spark.sparkContext
     executors = context._jsc.sc().getExecutorMemoryStatus().valuesIterator()
-    total = 0
+    total_bytes = 0
     while executors.hasNext():
-        total += executors.next()._1()
-    return min(max(total // context.defaultParallelism // 4 >> 20, 16), 1024)
+        total_bytes += executors.next()._1()
+    return min(max(total_bytes // context.defaultParallelism // 4 // 2**20, 16), 1024)
 
 
-def _fit_grove(
-    vectors: DataFrame, encoder: Encoder, fit: Fit, number: int, groves: int, megabytes: int
-) -> RandomForestClassificationModel:
-    settings = fit.settings
-    if fit.held_out is not None:
-        vectors = vectors.where(F.col("fold") != fit.held_out)
-    if settings.dropped_features:
-        kept = [i for i, name in enumerate(encoder.features) if name not in settings.dropped_features]
-        slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=kept)
-        vectors = slicer.transform(vectors.withColumnRenamed("features", "all_features"))
-    return RandomForestClassifier(
-        labelCol="label_index",
-        probabilityCol="",
-        predictionCol="",
-        numTrees=len(range(number, settings.trees, groves)),
-        maxDepth=settings.max_depth,
-        maxBins=_bins(settings, encoder),
-        impurity=settings.impurity,
-        featureSubsetStrategy="sqrt",
-        maxMemoryInMB=megabytes,
-        # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
-        seed=settings.seed + (number << 32),
-    ).fit(vectors)
+def _in_threads(
+    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item], threads: int
+) -> list[Result]:
+    """Map ``work`` over ``items`` in threads that inherit the caller's job group and pool."""
+    pool = ThreadPoolExecutor(threads)
+    try:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)

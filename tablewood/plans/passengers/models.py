@@ -8,7 +8,7 @@ from tablewood.functions.numbers import finite_or_null
 from tablewood.operators import tuning
 from tablewood.operators.encoding import Encoder
 from tablewood.operators.forest import Forest, ForestSettings
-from tablewood.operators.training import LearningSet, fit_forest
+from tablewood.operators.training import LearningSet, bootstrap_input, fit_forest
 from tablewood.operators.vocabulary import Vocabularies
 from tablewood.plans.passengers.features import (
     CATEGORICAL_FEATURES,
@@ -31,6 +31,7 @@ SURVIVAL_GRID = tuning.settings_grid(
     SURVIVAL_FOREST, max_bins=(25, 28, 31), max_depth=(4, 6, 8), impurity=("entropy", "gini")
 )
 
+_AGE_FOREST = ForestSettings(max_depth=6, impurity="variance")
 _AGE_NUMBERS = ("sib_sp", "parch", "fare")
 
 
@@ -120,14 +121,19 @@ def passenger_age_model(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = encoder.encode(passengers).select("source", "passenger_id", known_age, *encoder.slots)
     vectors = encoder.assemble(write_table(encoded, new_folder(spark, "passenger-ages")))
     known = vectors.where(F.isnotnull("known_age"))
-    if known.isEmpty():
-        predicted = vectors.withColumn("prediction", F.lit(0.0))
-    else:
-        bins = max(SURVIVAL_FOREST.max_bins, encoder.most_categories)
+    if count := known.count():
+        rows, sampling_rate = bootstrap_input(known, count, encoder)
         regressor = RandomForestRegressor(
-            labelCol="known_age", maxDepth=6, maxBins=bins, seed=SURVIVAL_FOREST.seed
+            labelCol="known_age",
+            numTrees=_AGE_FOREST.trees,
+            maxDepth=_AGE_FOREST.max_depth,
+            maxBins=max(_AGE_FOREST.max_bins, encoder.most_categories),
+            subsamplingRate=sampling_rate,
+            seed=_AGE_FOREST.seed,
         )
-        predicted = regressor.fit(known).transform(vectors)
+        predicted = regressor.fit(rows).transform(vectors)
+    else:
+        predicted = vectors.withColumn("prediction", F.lit(0.0))
     return predicted.select(
         "source",
         "passenger_id",

@@ -1,5 +1,7 @@
 """Every job with an exact result against its SQL, on realistic, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tablewood.catalog import table_jobs
@@ -18,8 +20,24 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request, folder):
+    """Jobs on small tables mostly wait for planning, so the selected ones run side by side."""
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, folder), folder, STATEMENTS[name])
+
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, folder), folder, STATEMENTS[name])
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
