@@ -1,4 +1,4 @@
-"""Finds the jobs that run on a data folder: those whose parameters start ``spark, data_dir``."""
+"""The jobs that run on a data folder, by name."""
 
 import importlib
 import inspect
@@ -11,14 +11,17 @@ from tablewood import plans, streaming
 
 
 def table_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every such job by its name, in alphabetical order."""
+    """Every public function of ``spark, data_dir`` that is not a reader, in alphabetical order."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                is_own = function.__module__ == found.name
-                if takes_folder and is_own and not name.startswith(("_", "read_")):
-                    jobs[name] = function
+            jobs.update(inspect.getmembers(importlib.import_module(found.name), _is_job))
     return dict(sorted(jobs.items()))
+
+
+def _is_job(member: object) -> bool:
+    return (
+        inspect.isfunction(member)
+        and not member.__name__.startswith(("_", "read_", "stream_"))
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    )

@@ -40,7 +40,9 @@ def _list() -> None:
         print(f"{name}\n    {_summary(job)}")
 
 
-def _run(spark: SparkSession, job: str, data_dir: str, output: str | None, save: str | None) -> None:
+def _run(
+    spark: SparkSession, job: str, data_dir: str, output: str | None, save: str | None
+) -> None:
     """Run one job on a folder of Parquet tables and show or save its result."""
     result = table_jobs()[job](spark, data_dir, **({"output": output} if output else {}))
     if save:

@@ -48,10 +48,13 @@ def _polygons(text: Column) -> Column:
         x, y = (F.substring_index(pair, " ", side).cast("double") for side in (1, -1))
         return F.struct(x.alias("x"), y.alias("y"))
 
-    def rings(polygon: Column) -> Column:
-        return F.transform(F.split(polygon, r"\),\("), lambda r: F.transform(F.split(r, ","), point))
+    def ring(pairs: Column) -> Column:
+        return F.transform(F.split(pairs, ","), point)
 
-    return F.transform(F.regexp_extract_all(text, F.lit(r"\({2,3}+(.*?)\)\)"), 1), rings)
+    def polygon(rings: Column) -> Column:
+        return F.transform(F.split(rings, r"\),\("), ring)
+
+    return F.transform(F.regexp_extract_all(text, F.lit(r"\({2,3}+(.*?)\)\)"), 1), polygon)
 
 
 def _is_sound(ring: Column) -> Column:

@@ -141,7 +141,7 @@ class CommonestLabel:
         overall = counts.groupBy("label").agg(F.sum("count").alias("count"))
         return cls(
             feature,
-            counts.groupBy(feature).agg(commonest.alias("prediction")),
+            checkpointed(counts.groupBy(feature).agg(commonest.alias("prediction"))),
             collect_labels(overall, _candidate(F.col("label"), F.col("count"))),
         )
 

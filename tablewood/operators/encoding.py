@@ -11,6 +11,7 @@ from tablewood.functions.numbers import is_finite
 from tablewood.operators.imputation import fill_missing
 from tablewood.operators.vocabulary import VOCABULARY_SCHEMA, Vocabularies, index_column
 from tablewood.sources.filesystem import Folder
+from tablewood.sources.quarantine import with_reason
 
 
 @dataclass(frozen=True)
@@ -51,20 +52,21 @@ class Encoder:
         """Give a row that lacks a number a ``reason`` to be set aside, unless it came with one."""
         numbers = (name for name in self.features if name not in self.categorical)
         faults = (F.when(~is_finite(F.col(name)), f"no_{name}") for name in numbers)
-        earlier = F.col("reason") if "reason" in rows.columns else F.lit(None).cast("string")
-        return rows.withColumn("reason", F.coalesce(earlier, *faults))
+        return with_reason(rows, *faults)
 
     def assemble(self, encoded: DataFrame) -> DataFrame:
         """Add the vector ``features``, its metadata marking the categories as unordered."""
         sizes = {index_column(name): self._categories(name) for name in self.categorical}
-        marked = encoded.select([nominal(c, sizes[c]) if c in sizes else c for c in encoded.columns])
-        assembler = VectorAssembler(inputCols=self.slots, outputCol="features", handleInvalid="keep")
-        return assembler.transform(marked).withColumns({c: F.col(c).cast("int") for c in sizes})
+        marked = encoded.select(
+            [nominal(name, sizes[name]) if name in sizes else name for name in encoded.columns]
+        )
+        vectors = VectorAssembler(inputCols=self.slots, outputCol="features", handleInvalid="keep")
+        return vectors.transform(marked).withColumns({c: F.col(c).cast("int") for c in sizes})
 
     def save(self, path: str) -> None:
         table = self.vocabularies.table
         table.write.parquet(f"{path}/vocabularies")
-        described = {"features": self.features, "categorical": self.categorical, "fills": self.fills}
+        described = {name: getattr(self, name) for name in ("features", "categorical", "fills")}
         Folder(table.sparkSession, path).write_json("encoder.json", described)
 
     @classmethod

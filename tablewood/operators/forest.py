@@ -62,8 +62,11 @@ class Forest:
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's impurity decrease, averaged over trees that split."""
-        trees = (tree for grove in self.groves for tree in grove.trees)
-        summed = sum(tree.featureImportances.toArray() for tree in trees)
+        shares = [grove.featureImportances.toArray() for grove in self.groves]
+        if len(shares) > 1:
+            splitting = (sum(tree.numNodes > 1 for tree in grove.trees) for grove in self.groves)
+            shares = [share * trees for share, trees in zip(shares, splitting)]
+        summed = sum(shares)
         return dict(zip(self.encoder.features, (summed / (summed.sum() or 1.0)).tolist()))
 
     def save(self, path: str) -> None:

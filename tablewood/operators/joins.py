@@ -27,4 +27,4 @@ def broadcast_if_small(rows: DataFrame, size_bytes: int | None = None) -> DataFr
     """Mark ``rows`` for broadcast if they fit the limit, measuring them unless a size is given."""
     if size_bytes is None:
         size_bytes = rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
-    return F.broadcast(rows) if size_bytes <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if size_bytes <= BROADCAST_LIMIT_BYTES else rows.hint("merge")

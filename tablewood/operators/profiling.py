@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from tablewood.functions.numbers import finite_or_null
 from tablewood.operators.vocabulary import feature_values
+from tablewood.sources.tables import small_table
 from tablewood.workspace import checkpointed
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def for_each(results: DataFrame, name: str, values: Sequence[str | int]) -> DataFrame:
-    """``results`` plus a row of nulls for each of ``values`` that column ``name`` lacks."""
-    wanted = results.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(values))).alias(name))
+def for_each(results: DataFrame, name: str, values: Sequence[str]) -> DataFrame:
+    """The result for each of ``values`` of column ``name``; a row of nulls where there is none."""
+    wanted = small_table(results.sparkSession, zip(values), f"{name} string")
     return wanted.join(results, name, "left")
 
 
@@ -124,7 +125,8 @@ def impurity_gains(rows: DataFrame, features: Sequence[str], label: str) -> Data
     )
     measures = ("entropy", "gini")
     weighted = ((F.sum(F.col(m) * F.col("size")) / F.sum("size")).alias(m) for m in measures)
-    after = checkpointed(groups.groupBy("feature").agg(F.count("*").alias("value_count"), *weighted))
+    value_count = F.count("*").alias("value_count")
+    after = checkpointed(groups.groupBy("feature").agg(value_count, *weighted))
     before = after.where(F.col("feature") == "_unsplit")
 
     def gain(measure: str) -> Column:

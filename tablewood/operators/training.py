@@ -24,6 +24,7 @@ Result = TypeVar("Result")
 _FOLD_SEED = 20_030_101
 _PARTITION_ROWS = 100_000
 _LARGE_PARTITION_ROWS = 1_000_000
+_MAX_PARTITION_ROWS = 10_000_000
 _CHEAP_TO_WALK_DEPTH = 8
 
 
@@ -98,15 +99,33 @@ class Sizing:
         idle cores each grow a share of the trees instead. Trees are independent, so the result is
         the same kind of forest. Once the rows fill the cluster, forests grow whole and in turn.
         """
-        if histogram_cells <= _LARGE_PARTITION_ROWS:
-            partitions = math.ceil(rows / _PARTITION_ROWS)
-            # Short fits spend a third of their time between stages, so a few more overlap.
+        is_heavy = histogram_cells > _LARGE_PARTITION_ROWS
+        by_size = math.ceil(rows / (_LARGE_PARTITION_ROWS if is_heavy else _PARTITION_ROWS))
+        partitions = max(min(by_size, cores), math.ceil(rows / _MAX_PARTITION_ROWS))
+        if not is_heavy:
+            # Short fits leave their cores idle between stages, so a few more overlap.
             return cls(partitions, math.ceil(1.5 * cores / partitions), 1)
-        partitions = math.ceil(rows / _LARGE_PARTITION_ROWS)
         at_once = math.ceil(cores / partitions)
         return cls(partitions, at_once, at_once // math.gcd(at_once, forests))
 
 
+class _Grove(RandomForestClassificationModel):
+    """A model that wraps its trees in Python objects only when asked for them.
+
+    The stock class does so on creation, as a side effect of listing its parameters. That takes
+    more calls into the JVM than the rest of a fit, and holds up all other threads of a search.
+    """
+
+    @property
+    def trees(self):
+        return super().trees
+
+
+class _GroveLearner(RandomForestClassifier):
+    def _create_model(self, java_model):
+        return _Grove(java_model)
+
+
 def fit_forest(learning: LearningSet, settings: ForestSettings) -> Forest:
     """One forest from all learning rows."""
     return fit_forests(learning, [Fit(settings)], lambda _, forest: forest)[0]
@@ -142,7 +161,7 @@ def fit_forests(
         groves = min(sizing.groves, settings.trees)
 
         def grow_grove(number: int) -> RandomForestClassificationModel:
-            learner = RandomForestClassifier(
+            learner = _GroveLearner(
                 labelCol="label_index",
                 probabilityCol="",
                 predictionCol="",

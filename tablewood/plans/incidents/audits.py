@@ -119,10 +119,13 @@ def incident_numeric_percentiles(
     return profiling.percentiles(incidents, NUMERIC_FEATURES, "source", rank_error)
 
 
-def incident_frequent_addresses(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
+def incident_frequent_addresses(
+    spark: SparkSession, data_dir: str, one_in: int = 1000
+) -> DataFrame:
     """The addresses with at least a thousandth of all incidents, which dominate place features.
 
     Tasks count their own addresses before the shuffle, so the estimate can afford to be exact.
     """
-    frequent = profiling.frequent_values(read_pooled(spark, data_dir, "incidents"), "address", one_in)
+    incidents = read_pooled(spark, data_dir, "incidents")
+    frequent = profiling.frequent_values(incidents, "address", one_in)
     return frequent.toDF("address", "incidents_estimate", "total_rows")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import astuple
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tablewood.plans.incidents.enrichment import with_address_features, with_tim
 from tablewood.plans.incidents.vectors import FOLDS
 from tablewood.sources.csv_files import write_one_hot
 from tablewood.sources.filesystem import require_absent
-from tablewood.sources.tables import read_table
+from tablewood.sources.tables import read_table, small_table
 from tablewood.workspace import checkpointed, new_folder
 
 # The settings that the grid search compares and the features that forward selection may add,
@@ -59,12 +60,14 @@ def incident_baseline_grid_search(
     """The mean and worst fold F1 of each setting of the baseline, with the best one marked."""
     features = list(dict.fromkeys(name for rule in rules for name in rule.features))
     confusion = baseline.cross_validate(_fold_counts(spark, data_dir, features), rules, FOLDS)
-    per_fold = metrics.weighted_f1(metrics.label_scores(confusion, ["rule", "fold"]), ["rule", "fold"])
-    scores = dict(per_fold.groupBy("rule").agg(F.sort_array(F.collect_list("weighted_f1"))).collect())
-    means = {position: sum(folds) / len(folds) for position, folds in sorted(scores.items())}
-    worst = {position: folds[0] for position, folds in scores.items()}
+    trial = ["rule", "fold"]
+    per_fold = metrics.weighted_f1(metrics.label_scores(confusion, trial), trial)
+    scores = sorted(per_fold.groupBy("rule").agg(F.collect_list("weighted_f1")).collect())
+    means = {position: fmean(folds) for position, folds in scores}
+    worst = {position: min(folds) for position, folds in scores}
     best = max(means, key=means.get, default=0)
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         [
             (at, ",".join(rule.features), rule.min_rows, means.get(at), worst.get(at), at == best)
             for at, rule in enumerate(rules)
@@ -79,7 +82,8 @@ def incident_forward_selection(
 ) -> DataFrame:
     """Add features to the baseline one at a time, best first, until none improves it."""
     steps = baseline.select_forward(_fold_counts(spark, data_dir, candidates), candidates, FOLDS)
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         [(number, *astuple(step)) for number, step in enumerate(steps)],
         "round_no int, added_feature string, correct_rows bigint, accuracy double",
     )

@@ -57,7 +57,7 @@ def predict_categories(
     records = pool(
         read_csv(spark, train, schemas.INCIDENT_TRAIN, csv_options),
         read_csv(spark, test, schemas.INCIDENT_TEST, csv_options),
-    ).withColumn("reason", F.when(F.isnotnull("malformed_line"), "malformed_line"))
+    )
     enriched = store_enriched(spread(records), city, f"{output}/incidents")
 
     learning = store_learning_set(enriched, f"{output}/learning", folds)
@@ -80,12 +80,11 @@ def read_daily_lookup(spark: SparkSession, path: str) -> DataFrame:
 
 def read_neighborhoods(spark: SparkSession, path: str) -> DataFrame:
     """The named shapes of a polygon file, in order. A broken one is logged and taken as empty."""
-    files = checkpointed(
-        read_whole_files(spark, path).select("file_name", polygon_records(F.col("body")).alias("all"))
-    )
-    broken, example = files.where(F.isnull("all")).agg(F.count("*"), F.min("file_name")).first()
-    if broken:
-        _log.error("Taking %d undecodable polygon file(s) as empty, first %s", broken, example)
-    shapes = files.select("file_name", F.posexplode("all").alias("position", "shape"))
+    records = polygon_records(F.col("body")).alias("records")
+    files = checkpointed(read_whole_files(spark, path).select("file_name", records))
+    found, decoded = files.agg(F.count("*"), F.count("records")).first()
+    if decoded < max(found, 1):
+        _log.error("%s holds a polygon file that cannot be decoded; taking it as empty", path)
+    shapes = files.select("file_name", F.posexplode("records").alias("position", "shape"))
     order = [F.asc("file_name"), F.asc("position")]
     return with_position(shapes, "ordinal", [], order).select("ordinal", "shape.*")

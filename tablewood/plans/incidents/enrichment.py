@@ -14,7 +14,7 @@ from tablewood.functions.numbers import is_finite
 from tablewood.operators.calendar import join_latest_day
 from tablewood.operators.joins import broadcast_if_small
 from tablewood.operators.spatial import ShapeIndex
-from tablewood.sources.quarantine import accepted, write_screened
+from tablewood.sources.quarantine import accepted, with_reason, write_screened
 from tablewood.sources.tables import read_pooled, read_table, spread
 from tablewood.workspace import new_folder
 
@@ -90,7 +90,10 @@ def with_weather(incidents: DataFrame, weather: DataFrame, how: str = "inner") -
 
 
 def join_daily(rows: DataFrame, lookup: DataFrame, found: str, how: str) -> DataFrame:
-    """Join a lookup keyed by ``iso_date`` on ``utc_date``; the flag ``found`` marks matches."""
+    """Join a lookup keyed by ``iso_date`` on ``utc_date``; the flag ``found`` marks matches.
+
+    The lookup must list a day at most once, or that day's rows are multiplied.
+    """
     keyed = lookup.withColumns({"utc_date": times.iso_date(F.col("iso_date")), found: F.lit(True)})
     joined = rows.join(broadcast_if_small(keyed.drop("iso_date")), "utc_date", how)
     return joined.withColumn(found, F.isnotnull(found))
@@ -124,9 +127,8 @@ def enrich(incidents: DataFrame, city: City) -> DataFrame:
         .transform(with_weather, city.weather, "left")
         .transform(with_neighborhood, city.neighborhoods, city.at_large)
     )
-    earlier = ["reason"] if "reason" in incidents.columns else []
     kept = dict.fromkeys([*incidents.columns, "utc_date", *FEATURES, "reason"])
-    return enriched.withColumn("reason", F.coalesce(*earlier, _lookup_fault())).select(*kept)
+    return with_reason(enriched, _lookup_fault()).select(*kept)
 
 
 def enriched_rows(incidents: DataFrame, city: City) -> DataFrame:

@@ -178,7 +178,8 @@ INCIDENT_ADDRESS_FEATURES = statement(
 )
 
 INCIDENT_DAYLIGHT = statement(
-    DERIVED, "SELECT source, id, timestamp_utc, sunrise, sunset, day_or_night FROM lit WHERE has_sun"
+    DERIVED,
+    "SELECT source, id, timestamp_utc, sunrise, sunset, day_or_night FROM lit WHERE has_sun",
 )
 
 INCIDENT_WEATHER = statement(
@@ -303,7 +304,8 @@ INCIDENT_FEATURE_GAINS = statement(
     """SELECT feature,
         (SELECT count(DISTINCT [feature_value]) FROM long
             WHERE long.feature = features.feature AND category IS NOT NULL) AS value_count,
-        avg(log2(shares.within / overall)) AS entropy_gain, avg(shares.within - overall) AS gini_gain
+        avg(log2(shares.within / overall)) AS entropy_gain,
+        avg(shares.within - overall) AS gini_gain
     FROM features LEFT JOIN shares USING (feature) GROUP BY feature""",
 )
 
@@ -420,7 +422,7 @@ INCIDENT_ONE_HOT_EXPORT = statement(
         FROM (SELECT category, sum(n) AS n FROM counts GROUP BY ALL) HAVING count(*) > 0
     )""",
     """SELECT id, coalesce(guess, fallback) AS category, array_to_string(
-        list_transform(names, lambda name: if(name = coalesce(guess, fallback), 1, 0)), ',') AS cells
+        list_transform(names, lambda n: if(n = coalesce(guess, fallback), 1, 0)), ',') AS cells
     FROM derived LEFT JOIN by_street USING (street), overall WHERE source = 'test'""",
 )
 

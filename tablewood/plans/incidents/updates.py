@@ -103,7 +103,9 @@ def incident_corrections_upsert(
     store.load(read_table(spark, data_dir, "incidents_test"))
     store.merge(read_table(spark, data_dir, "incident_lines"))
     outcome = (
-        F.when(F.isnull("line_id"), "kept").when(F.col("was_loaded"), "updated").otherwise("inserted")
+        F.when(F.isnull("line_id"), "kept")
+        .when(F.col("was_loaded"), "updated")
+        .otherwise("inserted")
     )
     return store.incidents.read().select("id", *_RECORD, outcome.alias("outcome"), "line_id")
 

@@ -4,11 +4,12 @@ Nothing here fetches anything. A downloader works off the manifest or the backlo
 it gets.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewood.functions.times import clock_seconds, daylight_seconds
 from tablewood.operators.calendar import DateRange, unfinished_runs, with_every_day
+from tablewood.operators.joins import broadcast_if_small
 from tablewood.plans.lookups.fetches import STATION_DAY, latest_per_day
 from tablewood.plans.lookups.sun import SUN_TIMES, decode_replies
 from tablewood.plans.lookups.weather import decode_pages
@@ -30,19 +31,17 @@ def request_manifest(
     sun_url: str = SUN_URL,
 ) -> DataFrame:
     """Store every request that complete lookups need: one per known place and day of the period."""
-    day = F.col("obs_date")
 
-    def requests(feed: str, table: str, place: list[str], url: str, *parts) -> DataFrame:
+    def requests(feed: str, table: str, place: list[str], url: Column) -> DataFrame:
         places = read_table(spark, data_dir, table).select(place).distinct()
-        return with_every_day(places, "obs_date", period).select(
-            F.lit(feed).alias("feed"), *STATION_DAY, F.format_string(url, *parts).alias("url")
-        )
-
-    calendar = (F.year(day), F.month(day), F.day(day))
-    weather = requests("weather", "weather_pages", ["station_id"], weather_url, "station_id", *calendar)
-    sun = requests(
-        "sun", "sun_replies", ["station_id", "lat", "lng"], sun_url, "lat", "lng", day.cast("string")
-    )
+        days = with_every_day(places, "obs_date", period)
+        return days.select(F.lit(feed).alias("feed"), *STATION_DAY, url.alias("url"))
+
+    day = F.col("obs_date")
+    page = F.format_string(weather_url, "station_id", F.year(day), F.month(day), F.day(day))
+    reply = F.format_string(sun_url, "lat", "lng", day.cast("string"))
+    weather = requests("weather", "weather_pages", ["station_id"], page)
+    sun = requests("sun", "sun_replies", ["station_id", "lat", "lng"], reply)
     return write_table(weather.union(sun), output or new_folder(spark, "request-manifest"))
 
 
@@ -61,8 +60,10 @@ def download_rejects(spark: SparkSession, data_dir: str, output: str | None = No
     The quarantine table ``output`` also keeps their bodies.
     """
     fetches, day = checkpointed(_decoded_fetches(spark, data_dir)), ["feed", *STATION_DAY]
-    built = fetches.where(F.isnull("reason")).groupBy(day).agg(F.lit(True).alias("recovered"))
-    rejects = fetches.where(F.isnotnull("reason")).distinct().join(built, day, "left")
+    is_usable = F.isnull("reason")
+    is_mixed = (F.bool_or(is_usable) & F.bool_or(~is_usable)).alias("recovered")
+    recovered = checkpointed(fetches.groupBy(day).agg(is_mixed).where("recovered"))
+    rejects = fetches.where(~is_usable).distinct().join(broadcast_if_small(recovered), day, "left")
     stored = write_table(
         rejects.fillna({"recovered": False}), output or new_folder(spark, "download-rejects")
     )

@@ -74,7 +74,8 @@ def lookup_json_salvage(
     """
     output = output or new_folder(spark, "salvaged-lookups")
     body, last_date = F.col("body"), F.col("last_date")
-    damaged = _read_files(spark, data_dir, *DAILY_KINDS).where(object_array(body, ["date"]).isNull())
+    files = _read_files(spark, data_dir, *DAILY_KINDS)
+    damaged = files.where(object_array(body, ["date"]).isNull())
     repaired = write_table(damaged.withColumn("body", closed_object_array(body)), output)
 
     dates = F.transform(daily_records(body)["iso_date"], iso_date)

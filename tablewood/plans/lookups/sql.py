@@ -74,7 +74,8 @@ weather_days AS (
 
 SUN_FETCHES = f"""
 sun_fetches AS (
-    SELECT *, document ->> '$.results.sunrise' AS sunrise, document ->> '$.results.sunset' AS sunset,
+    SELECT *, document ->> '$.results.sunrise' AS sunrise,
+        document ->> '$.results.sunset' AS sunset,
         CASE WHEN body IS NULL THEN 'no_body'
             WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
             WHEN json_type(document, '$.results') IS DISTINCT FROM 'OBJECT' THEN 'bad_results'

@@ -8,76 +8,62 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewood.functions.arrays import array_mode, array_sum, let
+from tablewood.functions.arrays import array_mode, array_sum
 from tablewood.operators.calendar import DateRange
-from tablewood.plans.lookups.fetches import (
-    FETCH,
-    STATION_DAY,
-    check_build,
-    latest_per_day,
-    publish_lookup,
-)
+from tablewood.plans.lookups.fetches import STATION_DAY, check_build, latest_per_day, publish_lookup
 from tablewood.plans.period import STUDY_PERIOD
 from tablewood.sources.tables import read_table, spread
 from tablewood.sources.versioned import VersionedTable
 from tablewood.workspace import checkpointed, new_folder
 
-# The layout of a page: lines before the first reading, and field positions counted from 0.
-HEADER_LINES = 2
-TEMPERATURE_FIELD = 1
-CONDITION_FIELD = 11
-
 DAILY_VALUES = ("temperature_c", "weather", "observations")
 
-_LINE = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"
-_PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
-
-
-def page_readings(body: Column) -> Column:
-    """A page's lines after the header, each with a ``status`` and, if that is ok, its values."""
-
-    def reading(line: Column, position: Column) -> Column:
-        def from_fields(fields: Column) -> Column:
-            degrees, condition = F.get(fields, TEMPERATURE_FIELD), F.get(fields, CONDITION_FIELD)
-
-            def marked(status: str, *values: Column) -> Column:
-                temperature, weather = values or (F.lit(None), F.lit(None))
-                return F.struct(
-                    (position + HEADER_LINES + 1).alias("line_no"),
-                    line.alias("line"),
-                    F.lit(status).alias("status"),
-                    temperature.alias("temperature_c"),
-                    weather.alias("weather"),
-                )
-
-            return (
-                F.when(condition.isNull(), marked("short"))
-                .when(~degrees.rlike(_PLAIN_DECIMAL), marked("bad_temperature"))
-                .otherwise(marked("ok", degrees.cast("double"), condition))
-            )
-
-        return let(F.split(line, ",", CONDITION_FIELD + 2), from_fields)
-
-    lines = F.regexp_extract_all(body, F.lit(_LINE), 1)
-    after_header = let(lines, lambda found: F.slice(found, HEADER_LINES + 1, F.size(found)))
-    return F.transform(after_header, reading)
+# The layout of a page: two lines of header, then one line per reading, in which the second field
+# is the temperature as a plain decimal and the twelfth is the condition.
+_LINE = r"(?!\z)([^\r\n]*+)(?:\r\n?+|\n|\z)"
+_HEADER = rf"\A(?:{_LINE}){{0,2}}"
+_FIELD = r"[^,\r\n]*+"
+_READING = rf"(?<![^\r\n]){_FIELD},(-?[0-9]++(?:\.[0-9]++)?),(?:{_FIELD},){{9}}({_FIELD})[^\r\n]*+"
+_TWELVE_FIELDS = rf"\A(?:{_FIELD},){{11}}"
+
+
+def page_lines(pages: DataFrame) -> DataFrame:
+    """One row per fetch and line after the header, with a ``status`` and, if ok, its values."""
+    page, line = ["fetch_id", *STATION_DAY], F.col("line")
+    lines = F.regexp_extract_all(_after_header(F.col("body")), F.lit(_LINE), 1)
+    temperatures, conditions = _readings(line)
+    status = (
+        F.when(F.isnotnull("weather"), "ok")
+        .when(line.rlike(_TWELVE_FIELDS), "bad_temperature")
+        .otherwise("short")
+    )
+    return (
+        pages.select(*page, "body")
+        .distinct()
+        .select(*page, F.posexplode(lines).alias("position", "line"))
+        .withColumns({"temperature_c": F.get(temperatures, 0), "weather": F.get(conditions, 0)})
+        .withColumns({"line_no": F.col("position") + 3, "status": status})
+        .drop("position")
+    )
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
-    """Add each page's mean temperature, commonest condition, ``bad_lines`` and ``reason``."""
-    good, count = F.col("good"), F.array_size("good").cast("bigint")
-    split = {
-        "good": F.filter("readings", lambda reading: reading["status"] == "ok"),
-        "bad_lines": F.filter("readings", lambda reading: reading["status"] != "ok"),
-    }
+    """Add each page's mean temperature, commonest condition, ``has_bad_lines`` and ``reason``."""
+    text, count = F.col("text"), F.array_size("conditions").cast("bigint")
+    temperatures, conditions = _readings(text)
     summary = {
-        "temperature_c": F.try_divide(array_sum(good["temperature_c"]), count),
-        "weather": array_mode(good["weather"]),
+        "temperature_c": F.try_divide(array_sum(temperatures), count),
+        "weather": array_mode(F.col("conditions")),
         "observations": count,
-        "reason": F.when(F.isnull("body"), "no_body").when(count == 0, "no_observations"),
+        "has_bad_lines": F.regexp_count(text, F.lit(_LINE)) > count,
+        "reason": F.when(text.isNull(), "no_body").when(~text.rlike(_READING), "no_observations"),
     }
-    read = pages.withColumn("readings", page_readings(F.col("body")))
-    return read.withColumns(split).withColumns(summary).drop("readings", "good")
+    return (
+        pages.withColumn("text", _after_header(F.col("body")))
+        .withColumn("conditions", conditions)
+        .withColumns(summary)
+        .drop("text", "conditions")
+    )
 
 
 def build_weather_lookup(pages: DataFrame, period: DateRange, output: str) -> DataFrame:
@@ -87,11 +73,11 @@ def build_weather_lookup(pages: DataFrame, period: DateRange, output: str) -> Da
     ``lookup``, the ``gaps`` in the period, and a ``quarantine`` of lines that are no readings.
     """
     check_build(pages, period, output)
-    decoded = checkpointed(decode_pages(pages).drop("body"))
-    damaged = decoded.where(period.contains(F.col("obs_date")) & (F.size("bad_lines") > 0))
-    bad_lines = damaged.select(*FETCH, F.inline("bad_lines"))
-    reported = bad_lines.select(*FETCH, "line_no", "line", F.col("status").alias("reason"))
-    reported.distinct().write.parquet(f"{output}/quarantine")
+    kept_body = F.when(F.col("has_bad_lines") & period.contains(F.col("obs_date")), F.col("body"))
+    decoded = checkpointed(decode_pages(pages).withColumn("body", kept_body))
+    lines = page_lines(decoded.where(F.isnotnull("body"))).drop("temperature_c", "weather")
+    bad_lines = lines.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
+    bad_lines.write.parquet(f"{output}/quarantine")
     members = {"temperatureC": "temperature_c", "weather": "weather"}
     return publish_lookup(decoded, DAILY_VALUES, members, period, output)
 
@@ -117,10 +103,8 @@ def weather_daily_job(
 
 def weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every stored page as a reading, marking those that cannot be used."""
-    page = ["fetch_id", *STATION_DAY]
-    pages = read_table(spark, data_dir, "weather_pages").select(*page, "body").distinct()
-    readings = pages.select(*page, F.inline(page_readings(F.col("body"))))
-    return readings.select("fetch_id", "line_no", *STATION_DAY, "status", "temperature_c", "weather")
+    lines = page_lines(read_table(spark, data_dir, "weather_pages"))
+    return lines.select("fetch_id", "line_no", *STATION_DAY, "status", "temperature_c", "weather")
 
 
 def weather_daily_upsert(
@@ -146,3 +130,13 @@ def weather_daily_upsert(
     )
     compared = after.join(earlier, list(STATION_DAY), "left")
     return compared.select(*STATION_DAY, "fetch_id", *DAILY_VALUES, outcome.alias("outcome"))
+
+
+def _after_header(body: Column) -> Column:
+    return F.regexp_replace(body, _HEADER, "")
+
+
+def _readings(text: Column) -> tuple[Column, Column]:
+    """The temperatures and the conditions of all lines of the text that are readings."""
+    degrees, conditions = (F.regexp_extract_all(text, F.lit(_READING), group) for group in (1, 2))
+    return degrees.cast("array<double>"), conditions

@@ -70,7 +70,8 @@ def passenger_baseline_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     sex and title, or one half if there are none.
     """
     group = ["pclass", "sex", "title"]
-    cells = with_id_fold(_read_labelled(spark, data_dir)).groupBy(*group, "fold", "survived").count()
+    folded = with_id_fold(_read_labelled(spark, data_dir))
+    cells = folded.groupBy(*group, "fold", "survived").count()
     # A group now has at most two rows per fold.
     all_folds = Window.partitionBy(*group)
     own_fold = all_folds.orderBy("fold").rangeBetween(Window.currentRow, Window.currentRow)

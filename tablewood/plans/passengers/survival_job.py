@@ -12,7 +12,7 @@ from tablewood.plans.passengers.models import SURVIVAL_GRID, store_learning_set
 from tablewood.sources import schemas
 from tablewood.sources.csv_files import read_csv, write_csv
 from tablewood.sources.filesystem import require_absent
-from tablewood.sources.quarantine import write_screened
+from tablewood.sources.quarantine import with_reason, write_screened
 from tablewood.sources.tables import pool
 from tablewood.workspace import checkpointed
 
@@ -58,10 +58,8 @@ def predict_survival(
 
 def _screen(passengers: DataFrame) -> DataFrame:
     has_outcome = (F.col("source") == "test") | F.col("survived").isin(0, 1)
-    reason = (
-        F.when(F.isnotnull("malformed_line"), "malformed_line")
-        .when(F.isnull("family_size"), "no_family_size")
-        .when(has_outcome, None)
-        .otherwise("no_outcome")
+    return with_reason(
+        passengers,
+        F.when(F.isnull("family_size"), "no_family_size"),
+        F.when(~has_outcome.eqNullSafe(True), "no_outcome"),
     )
-    return passengers.withColumn("reason", reason)

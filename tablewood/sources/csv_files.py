@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewood.sources.quarantine import with_reason
 from tablewood.sources.schemas import Schema, ddl
 from tablewood.workspace import checkpointed
 
@@ -22,12 +23,14 @@ def read_csv(
 ) -> DataFrame:
     """Read fields by position, whatever the header calls them.
 
-    The extra column ``malformed_line`` holds the text of a record that does not fit the schema.
+    A record that does not fit the schema gets a ``reason``, and its text in ``malformed_line``.
     ``options`` are those of Spark's CSV reader, such as ``multiLine``.
     """
-    reader = spark.read.options(**{**_DIALECT, **(options or {})})
+    # A reader that skips unused fields does not notice when a record has too many or too few.
+    reader = spark.read.options(**{**_DIALECT, "columnPruning": "false", **(options or {})})
     columns = ddl({**schema, "malformed_line": "string"})
-    return reader.csv(path, schema=columns, columnNameOfCorruptRecord="malformed_line")
+    records = reader.csv(path, schema=columns, columnNameOfCorruptRecord="malformed_line")
+    return with_reason(records, F.when(F.isnotnull("malformed_line"), "malformed_line"))
 
 
 def write_csv(

@@ -37,7 +37,7 @@ def polygon_records(body: Column) -> Column:
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file, with its ``file_name`` and ``body``."""
     files = spark.read.text(path, wholetext=True)
-    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
+    return files.select("_metadata.file_path", "value").toDF("file_name", "body")
 
 
 def write_json_arrays(rows: DataFrame, by: str, members: Mapping[str, str], path: str) -> None:

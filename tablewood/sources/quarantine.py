@@ -5,7 +5,7 @@ pass, so costly parsing is never repeated: good rows land in ``status=accepted``
 with their reason, in ``status=quarantined``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewood.sources.tables import write_table
@@ -14,6 +14,12 @@ ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
 
+def with_reason(rows: DataFrame, *faults: Column) -> DataFrame:
+    """Set ``reason`` to the first fault that is not null, unless a row already has one."""
+    earlier = F.col("reason") if "reason" in rows.columns else F.lit(None).cast("string")
+    return rows.withColumn("reason", F.coalesce(earlier, *faults))
+
+
 def with_status(screened: DataFrame) -> DataFrame:
     """Add the ``status`` that a row's reason implies, unless the rows bring their own."""
     if "status" in screened.columns:

@@ -1,7 +1,11 @@
 """Parquet tables: the inputs in a data folder, and stored results."""
 
+import json
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tablewood.sources.schemas import TABLES, ddl
 
@@ -22,6 +26,13 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A few rows of plain values as a table, without starting Python on the executors."""
+    schema = StructType.fromDDL(columns)
+    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    return spark.sql("SELECT 1").select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
+
+
 def pool(train: DataFrame, test: DataFrame) -> DataFrame:
     """All rows of both tables, told apart by ``source``; columns that one lacks are null."""
     train = train.select(F.lit("train").alias("source"), "*")

@@ -45,7 +45,8 @@ def start_scoring(
     scored = forest.predict(enrich(parse_incident_lines(lines), city))
     predicted = F.when(F.col("status") == ACCEPTED, F.col("prediction")).alias("predicted_category")
     origin = ["file_name", "line_no", "raw_line", "reason", "status"]
-    return append_screened(scored.select("line_id", "id", "category", predicted, *origin), output, every)
+    predictions = scored.select("line_id", "id", "category", predicted, *origin)
+    return append_screened(predictions, output, every)
 
 
 def start_weekly_counts(

@@ -40,7 +40,7 @@ def for_each_batch(
     every: str | None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``apply``; one that a stop interrupts comes again as the same batch."""
+    """Hand each micro-batch to ``apply``; an interrupted one comes again as the same batch."""
     writer = _writer(rows, output, every).outputMode(mode)
     return writer.foreachBatch(lambda batch, number: apply(batch, Batch("stream", number))).start()
 

@@ -4,6 +4,8 @@ import json
 import random
 from datetime import date, datetime, timedelta
 
+from tablewood.sources.schemas import TABLES
+
 NAN, INF = float("nan"), float("inf")
 
 NAMES = [
@@ -109,7 +111,10 @@ SHAPES = [
     ("ring", "POLYGON ((0 0, 30 0, 30 30, 0 30, 0 0), (10 10, 20 10, 20 20, 10 20, 10 10))"),
     ("overlap", "polygon((25 25,25 45,45 45,45 25,25 25))"),
     ("wedge", " POLYGON\n( ( 4e1  0 , +60. 0,60 20 ,\t40 .0 ) ) "),
-    ("islands", "MULTIPOLYGON (((0 50, 10 50, 10 60, 0 60, 0 50)), ((50 50, 60 50, 55 60, 50 50)))"),
+    (
+        "islands",
+        "MULTIPOLYGON (((0 50, 10 50, 10 60, 0 60, 0 50)), ((50 50, 60 50, 55 60, 50 50)))",
+    ),
     ("ring", "POLYGON ((12 12, 18 12, 18 18, 12 18, 12 12))"),
     ("twice", "polygon((25 25,25 45,45 45,45 25,25 25))"),
     ("nothing", "POLYGON EMPTY"),
@@ -118,7 +123,7 @@ SHAPES = [
     ("cut", "POLYGON ((-9 -9, 99 -9, 99 99, -9 -9)"),
     ("tall", "POLYGON ((0 0 1, 9 0 1, 9 9 1, 0 0 1))"),
     ("dot", "POINT (5 5)"),
-    ("", "MULTIPOLYGON (((-6 30, 11 30, 11 46, -6 46, -6 30)), ((4 34, 21 34, 21 46, 4 46, 4 34)))"),
+    ("", "MULTIPOLYGON(((-6 30,11 30,11 46,-6 46,-6 30)),((4 34,21 34,21 46,4 46,4 34)))"),
 ]
 
 PASSENGER_LINES = {
@@ -193,7 +198,8 @@ SUN_BODIES = [
 
 DAILY_FILES = [
     '[\n{"date":"2003-01-01","temperatureC":1.25,"weather":"F\\u00f6g"},\n{"date":"2003-01-01"}\n]',
-    '[{"Date":"x","date":7,"temperatureC":"3","weather":null,"sunrise":"junk","sunset":{"a":1}},{}]',
+    '[{"Date":"x","date":7,"temperatureC":"3","weather":null},{}]',
+    '[{"sunrise":"junk","sunset":{"a":1}}]',
     '[{"temperatureC":-3},{"temperatureC":2.5e1},{"temperatureC":true}]',
     '[{"date":"2003-01-01"},',
     '[{"date":"2003-01-01"}] ]',
@@ -299,7 +305,9 @@ def tables():
     )
     shapes = [{"name": name, "polygon": wkt} for name, wkt in SHAPES]
     polygon_files = [json.dumps(shapes), json.dumps(shapes)[:-9], "[]", None]
-    polygon_files += [json.dumps([shapes[0], bad]) for bad in ({"name": "a"}, {**shapes[0], "name": 1})]
+    incomplete = [{"name": "a"}, {**shapes[0], "name": 1}]
+    polygon_files += [json.dumps([shapes[0], shape]) for shape in incomplete]
+    test = incidents(150, id=range(150), pd_district=["EAST", "NORTH", "10", "2", None])
     files = [(kind, body) for kind in ("weather", "sun", "notes") for body in DAILY_FILES]
     files += [("polygons", body) for body in polygon_files]
     return {
@@ -307,15 +315,15 @@ def tables():
         "passengers_test": passengers(range(100, 150)),
         "passenger_lines": lines(PASSENGER_LINES),
         "incidents_train": [*train, *train[:9], *[train[0]] * 20, {}, {}],
-        "incidents_test": incidents(150, id=range(150), pd_district=["EAST", "NORTH", "10", "2", None]),
+        "incidents_test": test,
         "incident_lines": lines(INCIDENT_LINES),
         "weather_pages": fetches(weather_bodies()),
         "sun_replies": fetches(SUN_BODIES),
         "lookup_files": [
             {"file_id": n, "kind": kind, "body": body} for n, (kind, body) in enumerate(files)
         ],
-        "city_weather": [dict(zip(("iso_date", "temperature_c", "weather"), d)) for d in WEATHER_DAYS],
-        "city_sun": [dict(zip(("iso_date", "sunrise", "sunset"), day)) for day in SUN_DAYS],
+        "city_weather": [dict(zip(TABLES["city_weather"], day)) for day in WEATHER_DAYS],
+        "city_sun": [dict(zip(TABLES["city_sun"], day)) for day in SUN_DAYS],
         "neighborhoods": [
             {"ordinal": n * 3, "neighborhood": name, "wkt": wkt}
             for n, (name, wkt) in reversed(list(enumerate(SHAPES)))

@@ -78,7 +78,8 @@ def assert_same_rows(actual, expected):
 
     def same(a, b):
         if isinstance(a, float) and isinstance(b, float):
-            return math.isclose(a, b, rel_tol=1e-10, abs_tol=1e-12) or math.isnan(a) and math.isnan(b)
+            both_nan = math.isnan(a) and math.isnan(b)
+            return both_nan or math.isclose(a, b, rel_tol=1e-10, abs_tol=1e-12)
         return a == b
 
     for got, wanted in zip(ordered(actual), ordered(expected)):

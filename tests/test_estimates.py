@@ -40,12 +40,14 @@ def test_percentiles(spark, folder, incidents):
     estimates = records(audits.incident_numeric_percentiles(spark, folder).orderBy("pct"))
     for source in ("train", "test"):
         for feature in ("x", "y", "temperature_c"):
-            values = sorted(filter(is_finite, (i[feature] for i in incidents if i["source"] == source)))
+            column = (incident[feature] for incident in incidents if incident["source"] == source)
+            values = sorted(filter(is_finite, column))
             rows = [r for r in estimates if (r["source"], r["feature"]) == (source, feature)]
             assert [row["pct"] for row in rows] == (list(range(1, 100)) if values else [])
             assert [row["estimate"] for row in rows] == sorted(row["estimate"] for row in rows)
             for row in rows:
-                below, up_to = bisect_left(values, row["estimate"]), bisect_right(values, row["estimate"])
+                below = bisect_left(values, row["estimate"])
+                up_to = bisect_right(values, row["estimate"])
                 slack, target = 0.001 * len(values) + 1, row["pct"] / 100 * len(values)
                 assert row["value_rows"] == len(values)
                 assert below < up_to and below - slack <= target <= up_to + slack
@@ -56,7 +58,8 @@ def test_areas_per_travel_class(spark, folder):
     estimates = records(passenger_auc_estimate(spark, folder))
     assert len(estimates) == 2 * len({p["pclass"] for p in passengers})
     for row in estimates:
-        group = [p for p in passengers if p["pclass"] == row["pclass"] and is_finite(p[row["feature"]])]
+        in_class = (p for p in passengers if p["pclass"] == row["pclass"])
+        group = [p for p in in_class if is_finite(p[row["feature"]])]
         outcomes = [p["survived"] for p in group]
         exact = pairwise_auc([p[row["feature"]] for p in group], outcomes)
         assert (row["positives"], row["negatives"]) == (outcomes.count(1), outcomes.count(0))

@@ -23,7 +23,8 @@ def evaluate(spark, tmp_path_factory):
 
     def apply(function, *arguments):
         path = tmp_path_factory.mktemp("arguments") / "rows.parquet"
-        pq.write_table(pa.table({f"c{n}": list(column) for n, column in enumerate(arguments)}), path)
+        columns = {f"c{n}": list(column) for n, column in enumerate(arguments)}
+        pq.write_table(pa.table(columns), path)
         frame = spark.read.parquet(str(path))
         return frame.select(function(*map(F.col, frame.columns))).toArrow().column(0).to_pylist()
 
@@ -141,7 +142,8 @@ def strict_json(text):
 
 
 def is_object_array(text):
-    return any(isinstance(v, list) and all(isinstance(e, dict) for e in v) for v in strict_json(text))
+    arrays = [value for value in strict_json(text) if isinstance(value, list)]
+    return any(all(isinstance(element, dict) for element in array) for array in arrays)
 
 
 def damaged_arrays():
@@ -149,7 +151,8 @@ def damaged_arrays():
     draw = random.Random(3)
     texts = [whole[:length] for length in range(len(whole) + 1)]
     for _ in range(1500):
-        at, junk = draw.randrange(len(whole)), draw.choice([*"[]{},:\"'\\ 0\n\f", "", "NaN", "null,"])
+        at = draw.randrange(len(whole))
+        junk = draw.choice([*"[]{},:\"'\\ 0\n\f", "", "NaN", "null,"])
         texts.append(whole[:at] + junk + whole[at + draw.randrange(2) :])
     return texts
 

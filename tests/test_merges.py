@@ -101,7 +101,8 @@ def test_pages_merge_in_any_order_and_any_number_of_times(spark, awkward_dir, ou
     pages = read_table(spark, awkward_dir, "weather_pages")
     for day in (9, 1, 8, 9, 1):
         table = merge_pages(pages.where(F.day("fetched_at") == day), output)
-    assert_matches_sql(table.drop("fetch_id", "fetched_at"), awkward_dir, lookup_sql.WEATHER_DAILY_JOB)
+    days = table.drop("fetch_id", "fetched_at")
+    assert_matches_sql(days, awkward_dir, lookup_sql.WEATHER_DAILY_JOB)
 
 
 def test_corrections_merge_in_any_order_and_any_number_of_times(spark, awkward_dir, output):

@@ -126,7 +126,8 @@ def test_place_matters_most_to_the_category_forest(spark, sample_dir):
 
 @pytest.mark.slow
 def test_category_probabilities(spark, sample_dir, output):
-    scored = records(incident_models.incident_category_probabilities(spark, sample_dir, output, True))
+    job = incident_models.incident_category_probabilities
+    scored = records(job(spark, sample_dir, output, single_file=True))
 
     labels = sorted(run_sql(sample_dir, INCIDENT_LABELS)["category"].to_pylist())
     learned = Counter(column(learnable_incidents(sample_dir), "category"))

@@ -21,7 +21,8 @@ from tests.support import pairwise_auc, records, run_sql, write_tables
 def test_running_totals_do_not_depend_on_slicing(spark, monkeypatch, rows_per_slice, by):
     monkeypatch.setattr(ranking, "ROWS_PER_SLICE", rows_per_slice)
     draw = random.Random(4)
-    rows = [(draw.choice(["hot", "hot", "hot", "a", None]), n, draw.randrange(9)) for n in range(400)]
+    teams = ["hot", "hot", "hot", "a", None]
+    rows = [(draw.choice(teams), n, draw.randrange(9)) for n in range(400)]
     expected = {}
     for team in {row[0] for row in rows} if by else ["any"]:
         members = [row for row in reversed(rows) if not by or row[0] == team]
@@ -51,7 +52,9 @@ def test_too_many_labels_are_refused_not_cut(spark, monkeypatch):
         vocabulary.collect_labels(spark.range(6), F.asc("id"))
 
 
-@pytest.mark.parametrize("last, days", [(date(2004, 3, 1), 3), (date(2004, 2, 28), 1), (date.min, 0)])
+@pytest.mark.parametrize(
+    "last, days", [(date(2004, 3, 1), 3), (date(2004, 2, 28), 1), (date.min, 0)]
+)
 def test_a_date_range_includes_both_ends(spark, last, days):
     period = DateRange(date(2004, 2, 28), last)
     assert len(period) == days
@@ -66,7 +69,8 @@ def test_exact_and_estimated_areas_match_the_pairwise_definition(spark):
         "reversed": lambda positive: -float(positive),
         "constant": lambda positive: 1.0,
     }
-    rows = [(name, make(n % 3 == 0), n % 3 == 0) for name, make in makers.items() for n in range(3000)]
+    outcomes = [True, False, False] * 1000
+    rows = [(name, make(outcome), outcome) for name, make in makers.items() for outcome in outcomes]
     rows += [("few", 1.0, True), ("few", 3.0, True), ("few", 2.0, False), ("few", 1.0, False)]
     rows += [("one class", 1.0, True)]
     scored = spark.createDataFrame(rows, "name string, score double, positive boolean")
@@ -79,7 +83,8 @@ def test_exact_and_estimated_areas_match_the_pairwise_definition(spark):
     estimated = metrics.estimate_area_under_roc(scored, ["name"], error=0.005)
 
     assert dict(exact.select("name", "auc").collect()) == pytest.approx(expected, abs=1e-12)
-    assert dict(estimated.select("name", "auc_estimate").collect()) == pytest.approx(expected, abs=0.005)
+    estimates = dict(estimated.select("name", "auc_estimate").collect())
+    assert estimates == pytest.approx(expected, abs=0.005)
 
 
 def select_by_brute_force(folder):
@@ -112,7 +117,7 @@ def select_by_brute_force(folder):
             break
         chosen.append(best[0])
         steps.append(best)
-    return [(n, name, hits, hits / len(rows) if rows else None) for n, (name, hits) in enumerate(steps)]
+    return [(n, *step, step[1] / len(rows) if rows else None) for n, step in enumerate(steps)]
 
 
 @pytest.fixture

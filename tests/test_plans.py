@@ -19,7 +19,8 @@ from tests.support import assert_matches_sql
 
 @pytest.fixture
 def plan(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "999"})
+    limits = ["spark.sql.maxMetadataStringLength", "spark.sql.debug.maxToStringFields"]
+    configure(dict.fromkeys(limits, "9999"))
 
     def physical_plan(frame):
         frame.explain()
@@ -37,7 +38,8 @@ def test_enrichment_neither_shuffles_nor_leaves_the_jvm(spark, tiny_dir, plan):
 
 def test_reports_read_only_their_columns_and_rank_before_the_shuffle(spark, tiny_dir, plan):
     text = plan(reports.district_top_streets(spark, tiny_dir))
-    assert set(re.findall(r"ReadSchema: (\S+)", text)) == {"struct<pd_district:string,address:string>"}
+    read = set(re.findall(r"ReadSchema: (\S+)", text))
+    assert read == {"struct<pd_district:string,address:string>"}
     assert "IsNotNull(address)" in text
     assert re.search(r"WindowGroupLimit.*Partial", text)
 
@@ -46,7 +48,9 @@ def test_pages_are_parsed_once_and_never_shuffled(spark, tiny_dir, plan):
     pages = decode_pages(read_table(spark, tiny_dir, "weather_pages"))
     text = plan(latest_per_day(pages, DAILY_VALUES))
     after_shuffle, _ = text.split("Exchange")
-    assert "body" not in after_shuffle and text.count("regexp_extract_all") == 1
+    assert "body" not in after_shuffle
+    # One extraction for the temperatures and one for the conditions.
+    assert (text.count("regexp_replace"), text.count("regexp_extract_all")) == (1, 2)
 
 
 def test_lines_are_split_once(spark, tiny_dir, plan):

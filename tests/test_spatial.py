@@ -59,16 +59,18 @@ def as_wkt(shape, scale):
     )
 
 
+def build_index(spark, texts):
+    table = spark.createDataFrame(list(enumerate(texts)), "ordinal int, wkt string")
+    return ShapeIndex.build(table.withColumn("name", F.lit("")), "ordinal", "name", "wkt")
+
+
 @pytest.mark.parametrize("seed, scale, broadcast", [(1, 1, True), (2, 2**-21, True), (3, 4, False)])
 def test_index_finds_exactly_the_containing_shapes(spark, request, seed, scale, broadcast):
     if not broadcast:
         request.getfixturevalue("no_broadcasts")
     shapes = random_shapes(random.Random(seed))
     points = list(product(range(-32, 33), repeat=2))
-    table = spark.createDataFrame(
-        [(n, str(n), as_wkt(shape, scale)) for n, shape in enumerate(shapes)], "n int, s string, w string"
-    )
-    index = ShapeIndex.build(table, "n", "s", "w")
+    index = build_index(spark, [as_wkt(shape, scale) for shape in shapes])
     located = index.with_containing(
         spark.createDataFrame(points, "x int, y int"),
         F.col("x") * float(scale),
@@ -76,20 +78,22 @@ def test_index_finds_exactly_the_containing_shapes(spark, request, seed, scale,
         "shapes",
     )
 
-    found = {(x, y): ordinals for x, y, ordinals in located.select("x", "y", "shapes.ordinal").collect()}
+    rows = located.select("x", "y", "shapes.ordinal").collect()
+    found = {(x, y): ordinals for x, y, ordinals in rows}
 
     assert len(index.bytes_by_cell_size) > 1
     assert sum(map(len, found.values())) > 1000
-    assert found == {p: [n for n, shape in enumerate(shapes) if contains(shape, *p)] for p in points}
+    assert len(rows) == len(points)
+    assert found == {p: [n for n, s in enumerate(shapes) if contains(s, *p)] for p in points}
 
 
 def test_index_grows_with_the_edges_not_with_the_area(spark):
     shapes = [
-        (0, "world", "POLYGON ((-180 -90, 180 -90, 180 90, -180 90, -180 -90))"),
-        (1, "yard", "POLYGON ((1 1, 1.00001 1, 1.00001 1.00001, 1 1))"),
-        (2, "speck", "POLYGON ((5 5, 5 5, 5 5, 5 5))"),
-        (3, "vast", "POLYGON ((-1e200 -1e200, 1e200 -1e200, 0 1e200, -1e200 -1e200))"),
+        "POLYGON ((-180 -90, 180 -90, 180 90, -180 90, -180 -90))",
+        "POLYGON ((1 1, 1.00001 1, 1.00001 1.00001, 1 1))",
+        "POLYGON ((5 5, 5 5, 5 5, 5 5))",
+        "POLYGON ((-1e200 -1e200, 1e200 -1e200, 0 1e200, -1e200 -1e200))",
     ]
-    index = ShapeIndex.build(spark.createDataFrame(shapes, "n int, s string, w string"), "n", "s", "w")
+    index = build_index(spark, shapes)
     assert index.cells.count() < 200
     assert sum(index.bytes_by_cell_size.values()) < joins.BROADCAST_LIMIT_BYTES

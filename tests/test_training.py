@@ -83,7 +83,8 @@ def test_groves_make_up_one_forest_of_distinct_trees(learning, three_groves):
 def test_a_loaded_forest_scores_as_the_fitted_one(spark, learning, three_groves, output):
     fitted = fit_forest(learning, replace(SMALL, dropped_features=("noise",)))
     fitted.save(output)
-    rows = [(colour, size, None, 1.0, None) for colour in ("2", "new", None) for size in (0.9, None)]
+    colours = ("2", "new", None)
+    rows = [(colour, size, None, 1.0, None) for colour in colours for size in (0.9, None)]
     new = spark.createDataFrame(rows, SCHEMA)
 
     answers = records(Forest.load(spark, output).predict(new))
@@ -148,5 +149,5 @@ def test_nothing_to_learn_from_is_an_error(spark, tmp_path):
 
 @pytest.mark.parametrize("cells", [16_000, 60_000_000])
 def test_rows_that_fill_the_cluster_are_fitted_whole_and_in_turn(cells):
-    sizing = Sizing.choose(rows=10**11, cores=8000, forests=6, histogram_cells=cells)
+    sizing = Sizing.choose(rows=10**12, cores=8000, forests=6, histogram_cells=cells)
     assert sizing.partitions >= 10**5 and (sizing.fits_at_once, sizing.groves) == (1, 1)

@@ -90,6 +90,7 @@ def test_category_job(spark, write, output):
         labelled("", 5),
         labelled("LOST", 5, day=2),
         "last night,LOST,,,,,,,",
+        labelled("LOST", 5) + ",extra",
     )
     test = write(
         "test.csv",
@@ -114,7 +115,7 @@ def test_category_job(spark, write, output):
     assert header == ["Id", "MISC. É/F", "NOISE, NIGHT", "e-SCAM"]
     assert sorted(lines) == [list("0010"), list("1001")]
     assert reasons(spark, f"{output}/incidents/status=quarantined") == {
-        "malformed_line": 1,
+        "malformed_line": 2,
         "no_date": 1,
         "no_sun_times": 1,
     }
@@ -141,13 +142,15 @@ def test_the_command_line_lists_and_runs_jobs(spark, tiny_dir, output, capsys):
     cli.main(["list"])
     assert "district_top_streets\n    The streets with the most" in capsys.readouterr().out
 
-    cli.main(["run", "passenger_csv_load", tiny_dir, "--output", output, "--save", f"{output}2"], spark)
+    paths = ["--output", output, "--save", f"{output}2"]
+    cli.main(["run", "passenger_csv_load", tiny_dir, *paths], spark)
     assert 0 < spark.read.parquet(f"{output}2").count() < spark.read.parquet(output).count()
 
 
 @pytest.mark.parametrize("feed, table", [("weather", "weather_pages"), ("sun", "sun_replies")])
 def test_the_command_line_builds_lookups(spark, tiny_dir, output, feed, table):
-    cli.main([f"{feed}-lookup", f"{tiny_dir}/{table}.parquet", "2003-01-01", "2015-05-14", output], spark)
+    downloads = f"{tiny_dir}/{table}.parquet"
+    cli.main([f"{feed}-lookup", downloads, "2003-01-01", "2015-05-14", output], spark)
     assert list(Path(output, "lookup").glob("station_id=*/part-*"))
 
 
