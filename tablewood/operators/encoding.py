@@ -26,6 +26,10 @@ class Encoder:
     vocabularies: Vocabularies
     fills: Mapping[str, float | str] = field(default_factory=dict)
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.vocabularies.table.sparkSession
+
     @property
     def slots(self) -> list[str]:
         """The encoded column behind each slot of the vector."""
@@ -64,10 +68,9 @@ class Encoder:
         return vectors.transform(marked).withColumns({c: F.col(c).cast("int") for c in sizes})
 
     def save(self, path: str) -> None:
-        table = self.vocabularies.table
-        table.write.parquet(f"{path}/vocabularies")
+        self.vocabularies.table.write.parquet(f"{path}/vocabularies")
         described = {name: getattr(self, name) for name in ("features", "categorical", "fills")}
-        Folder(table.sparkSession, path).write_json("encoder.json", described)
+        Folder(self.spark, path).write_json("encoder.json", described)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Encoder":

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tablewood.functions.arrays import array_sum, let
 from tablewood.operators.encoding import Encoder
 from tablewood.sources.filesystem import Folder
+from tablewood.sources.tables import small_table
+from tablewood.threads import in_threads
 
 
 @dataclass(frozen=True)
@@ -69,20 +71,23 @@ class Forest:
         summed = sum(shares)
         return dict(zip(self.encoder.features, (summed / (summed.sum() or 1.0)).tolist()))
 
+    def importance_table(self) -> DataFrame:
+        """The :meth:`importances` as rows of ``feature``, its ``slot`` and ``importance``."""
+        shares = self.importances()
+        rows = [(name, slot, shares[name]) for slot, name in enumerate(shares)]
+        return small_table(self.encoder.spark, rows, "feature string, slot int, importance double")
+
     def save(self, path: str) -> None:
         """Write everything that scoring needs to a new folder."""
+        spark, numbers = self.encoder.spark, range(len(self.groves))
         self.encoder.save(path)
-        for number, grove in enumerate(self.groves):
-            grove.save(f"{path}/groves/{number}")
+        in_threads(spark, lambda n: self.groves[n].save(f"{path}/groves/{n}"), numbers)
         described = {"labels": self.labels, "groves": len(self.groves)}
-        spark = self.encoder.vocabularies.table.sparkSession
         Folder(spark, path).write_json("forest.json", described)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         described = Folder(spark, path).read_json("forest.json")
-        groves = [
-            RandomForestClassificationModel.load(f"{path}/groves/{number}")
-            for number in range(described["groves"])
-        ]
+        folders = [f"{path}/groves/{number}" for number in range(described["groves"])]
+        groves = in_threads(spark, RandomForestClassificationModel.load, folders)
         return cls(Encoder.load(spark, path), described["labels"], groves)

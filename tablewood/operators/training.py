@@ -2,12 +2,10 @@
 
 import math
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from threading import Semaphore
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +15,16 @@ from tablewood.operators.encoding import Encoder, nominal
 from tablewood.operators.forest import Forest, ForestSettings
 from tablewood.sources.filesystem import Folder
 from tablewood.sources.tables import write_table
+from tablewood.threads import in_threads
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _FOLD_SEED = 20_030_101
 _PARTITION_ROWS = 100_000
-_LARGE_PARTITION_ROWS = 1_000_000
+_HEAVY_PARTITION_ROWS = 1_000_000
 _MAX_PARTITION_ROWS = 10_000_000
+_HEAVY_HISTOGRAM_CELLS = 1_000_000
+# In deeper trees, each row's node is remembered instead of found again on every pass.
 _CHEAP_TO_WALK_DEPTH = 8
 
 
@@ -99,8 +99,8 @@ class Sizing:
         idle cores each grow a share of the trees instead. Trees are independent, so the result is
         the same kind of forest. Once the rows fill the cluster, forests grow whole and in turn.
         """
-        is_heavy = histogram_cells > _LARGE_PARTITION_ROWS
-        by_size = math.ceil(rows / (_LARGE_PARTITION_ROWS if is_heavy else _PARTITION_ROWS))
+        is_heavy = histogram_cells > _HEAVY_HISTOGRAM_CELLS
+        by_size = math.ceil(rows / (_HEAVY_PARTITION_ROWS if is_heavy else _PARTITION_ROWS))
         partitions = max(min(by_size, cores), math.ceil(rows / _MAX_PARTITION_ROWS))
         if not is_heavy:
             # Short fits leave their cores idle between stages, so a few more overlap.
@@ -179,12 +179,12 @@ def fit_forests(
             with running:
                 return learner.fit(rows)
 
-        grown = _in_threads(spark, grow_grove, range(groves), groves)
+        grown = in_threads(spark, grow_grove, range(groves))
         return use(fit, Forest(encoder, learning.labels, grown))
 
     try:
         vectors.count()
-        return _in_threads(spark, grow, fits, sizing.fits_at_once // sizing.groves + 1)
+        return in_threads(spark, grow, fits, sizing.fits_at_once // sizing.groves + 1)
     finally:
         vectors.unpersist()
 
@@ -232,15 +232,3 @@ def _histogram_megabytes(spark: SparkSession) -> int:
     while executors.hasNext():
         total_bytes += executors.next()._1()
     return min(max(total_bytes // context.defaultParallelism // 4 // 2**20, 16), 1024)
-
-
-def _in_threads(
-    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item], threads: int
-) -> list[Result]:
-    """Map ``work`` over ``items`` in threads that inherit the caller's job group and pool."""
-    pool = ThreadPoolExecutor(threads)
-    try:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
-    finally:
-        pool.shutdown(cancel_futures=True)

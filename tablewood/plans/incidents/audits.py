@@ -19,6 +19,7 @@ from tablewood.plans.incidents.enrichment import (
     with_weather,
 )
 from tablewood.plans.period import STUDY_PERIOD
+from tablewood.sources.deliveries import parse_incident_lines
 from tablewood.sources.tables import read_pooled, read_table, spread
 
 SOURCES = ("train", "test")
@@ -60,6 +61,20 @@ def incident_input_audit(
     )
 
 
+def incident_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file and reason, how many lines are damaged and which is the first.
+
+    This is what to send back to whoever produces the files.
+    """
+    lines = parse_incident_lines(spread(read_table(spark, data_dir, "incident_lines")))
+    # Sound lines are dropped by their count, since a filter on the reason would parse them twice.
+    return (
+        lines.groupBy("file_name", "reason")
+        .agg(F.count("reason").alias("rejected_lines"), F.min("line_no").alias("first_line_no"))
+        .where(F.col("rejected_lines") > 0)
+    )
+
+
 def incident_lookup_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that lack sun times or weather, and how many incidents drop out because of it."""
     city = City.read(spark, data_dir)

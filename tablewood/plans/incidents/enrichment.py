@@ -94,9 +94,11 @@ def join_daily(rows: DataFrame, lookup: DataFrame, found: str, how: str) -> Data
 
     The lookup must list a day at most once, or that day's rows are multiplied.
     """
-    keyed = lookup.withColumns({"utc_date": times.iso_date(F.col("iso_date")), found: F.lit(True)})
-    joined = rows.join(broadcast_if_small(keyed.drop("iso_date")), "utc_date", how)
-    return joined.withColumn(found, F.isnotnull(found))
+    keyed = lookup.withColumn("_day", times.iso_date(F.col("iso_date")))
+    days = broadcast_if_small(keyed.where(F.isnotnull("_day")).drop("iso_date"))
+    # With a plain equality Spark would add a null filter that repeats the zone conversion.
+    joined = rows.join(days, F.col("utc_date").eqNullSafe(F.col("_day")), how)
+    return joined.withColumn(found, F.isnotnull("_day")).drop("_day")
 
 
 def with_containing_shapes(points: DataFrame, neighborhoods: DataFrame) -> DataFrame:

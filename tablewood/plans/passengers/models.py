@@ -94,6 +94,15 @@ def passenger_grid_search(
     return tuning.fold_report(learning, trials, "auc")
 
 
+def passenger_feature_importances(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = SURVIVAL_FOREST
+) -> DataFrame:
+    """Each feature's share of the impurity that the survival forest's splits remove."""
+    work = new_folder(spark, "passenger-learning")
+    learning = store_learning_set(read_derived(spark, data_dir), work)
+    return fit_forest(learning, settings).importance_table()
+
+
 def passenger_saved_model_scoring(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -62,6 +62,13 @@ def test_a_saved_survival_model_scores_deliveries(spark, request, tables):
     assert len(judged) < 200 or fmean(judged) > 0.72
 
 
+def test_sex_and_title_matter_most_to_the_survival_forest(spark, sample_dir):
+    report = records(passenger_models.passenger_feature_importances(spark, sample_dir))
+    shares = {row["feature"]: row["importance"] for row in report}
+    assert column(report, "slot") == list(range(9))
+    assert sum(shares.values()) == pytest.approx(1) and shares["sex"] + shares["title"] > 0.5
+
+
 def test_learned_ages_beat_the_mean(spark, sample_dir):
     ages = records(passenger_models.passenger_age_model(spark, sample_dir))
     known = [row for row in ages if row["known_age"] is not None]
