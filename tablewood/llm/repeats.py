@@ -27,7 +27,6 @@ from tablewood.workspace import stored
 _SPAN_COLUMNS = "doc_id bigint, start int, end int"
 _TEXT_BYTES_PER_BUCKET = 4 * MEGABYTE
 _SHARD_BYTES = 2**17
-_REQUEST_BYTES = 64
 
 
 def remove_repeats(
@@ -99,7 +98,6 @@ def _with_content(stretches: DataFrame, docs: DataFrame) -> DataFrame:
     """Each stretch's ``content``, reading a document once however many stretches it has."""
     wanted = F.collect_list(F.struct("anchor", "start", "end")).alias("wanted")
     requests = stretches.groupBy("doc_id").agg(wanted)
-    requests = broadcast_if_small(requests, stretches.count() * _REQUEST_BYTES)
     pieces = let(
         F.col("text").cast("binary"),
         lambda text: F.transform(
