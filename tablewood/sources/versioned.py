@@ -2,17 +2,20 @@
 
 Spark has no upsert for plain Parquet, and overwriting in place loses the table if the job stops.
 So a change writes new files, and then publishes a small JSON version that lists the current ones.
-Readers follow the latest version and never see a half-written change. Files that no version in
-use lists any more are left to the site's retention policy.
+Readers follow the latest version and never see a half-written change. A version also holds each
+file's range of every key column, so that a batch opens only the files that can match it. Files
+that no version in use lists any more are left to the site's retention policy.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
 
 from tablewood.operators.joins import broadcast_if_small, row_bytes
 from tablewood.sources.filesystem import Folder
@@ -20,6 +23,8 @@ from tablewood.workspace import checkpointed
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 MAX_SMALL_FILES = 64
+# Files are chosen by the very values of a batch up to this size, and by the range of a larger one.
+MAX_LISTED_KEY_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -36,7 +41,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
         self._spark, self._path, self._key = spark, path, list(key)
         self._versions = Folder(spark, f"{path}/versions")
-        self._version = {"number": 0, "batches": {}, "files": {}}
+        self._version = {"number": 0, "batches": {}, "files": {}, "ranges": {}}
         if names := self._versions.names():
             self._version = self._versions.read_json(names[-1])
 
@@ -79,9 +84,9 @@ class VersionedTable:
             self._publish(combine(changes).orderBy(self._key), [], batch)
             return
         changes = checkpointed(combine(changes))
-        keys, in_range = self._keys_of(changes)
-        hit = {name for (name,) in self._locate(keys, in_range).select("file").distinct().collect()}
-        touched = [file for file in self._version["files"] if file.rpartition("/")[2] in hit]
+        keys, nearby = self._keys_of(changes)
+        hit = {name for (name,) in self._locate(keys, nearby).select("file").distinct().collect()}
+        touched = [file for file in nearby if file.rpartition("/")[2] in hit]
         stored, is_changed = self._read(touched), self._is_among(keys)
         merged = combine(stored.join(keys, is_changed, "left_semi").unionByName(changes))
         unchanged = stored.join(keys, is_changed, "left_anti")
@@ -93,18 +98,23 @@ class VersionedTable:
         reader = self._spark.read.schema(StructType.fromJson(self._version["schema"]))
         return reader.parquet(*(f"{self._path}/{file}" for file in files))
 
-    def _keys_of(self, rows: DataFrame) -> tuple[DataFrame, Column]:
-        """The keys of ``rows``, and their range as a filter by which Parquet skips row groups."""
-        keys, leading = rows.select(self._key), F.col(self._key[0])
-        size, low, high = keys.agg(F.sum(row_bytes(keys)), F.min(leading), F.max(leading)).first()
+    def _keys_of(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The keys of ``rows``, and the files whose ranges admit some of them."""
+        keys = rows.select(self._key)
+        size, *bounds = keys.agg(F.zeroifnull(F.sum(row_bytes(keys))), *_ranges(keys)).first()
+        if size <= MAX_LISTED_KEY_BYTES:
+            can_match = _holds_any_of(keys.select(_comparable(keys)).collect())
+        else:
+            can_match = partial(_overlaps, bounds)
+        nearby = [file for file, ranges in self._version["ranges"].items() if can_match(ranges)]
         renamed = keys.toDF(*(f"_{name}" for name in self._key))
-        return broadcast_if_small(renamed, size or 0), leading.between(low, high) | leading.isNull()
+        return broadcast_if_small(renamed, size), nearby
 
     def _is_among(self, keys: DataFrame) -> list[Column]:
         return [F.col(own).eqNullSafe(F.col(other)) for own, other in zip(self._key, keys.columns)]
 
-    def _locate(self, keys: DataFrame, in_range: Column) -> DataFrame:
-        nearby = self.read().withColumn("file", F.col("_metadata.file_name")).where(in_range)
+    def _locate(self, keys: DataFrame, files: Collection[str]) -> DataFrame:
+        nearby = self._read(files).withColumn("file", F.col("_metadata.file_name"))
         return nearby.join(keys, self._is_among(keys), "left_semi")
 
     def _publish(self, rows: DataFrame, replaced: Collection[str], batch: Batch | None) -> None:
@@ -118,12 +128,66 @@ class VersionedTable:
 
         folder = f"data/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._path}/{folder}")
-        written = Folder(self._spark, f"{self._path}/{folder}").sizes()
+        sizes = Folder(self._spark, f"{self._path}/{folder}").sizes()
+        written = self._spark.read.schema(rows.schema).parquet(f"{self._path}/{folder}")
+        measured = written.groupBy("_metadata.file_name").agg(*_ranges(rows.select(self._key)))
+        ranges = {file: self._version["ranges"][file] for file in files}
+        for name, *columns in measured.collect():
+            files[f"{folder}/{name}"] = sizes[name]
+            ranges[f"{folder}/{name}"] = [column.asDict() for column in columns]
         version = {
             "number": self._version["number"] + 1,
             "batches": self._version["batches"] | ({batch.source: batch.number} if batch else {}),
-            "files": files | {f"{folder}/{name}": size for name, size in written.items()},
+            "files": files,
+            "ranges": ranges,
             "schema": rows.schema.jsonValue(),
         }
         self._versions.write_json(f"{version['number']:012}.json", version)
         self._version = version
+
+
+def _comparable(keys: DataFrame) -> list[Column]:
+    """The columns as values that JSON keeps and Python orders as Spark does.
+
+    A column of any other type counts as all null, which rules out no file.
+    """
+
+    def converted(field: StructField) -> Column:
+        if isinstance(field.dataType, DateType):
+            return F.unix_date(field.name)
+        is_plain = isinstance(field.dataType, IntegralType | StringType)
+        return F.col(field.name) if is_plain else F.lit(None).cast("int")
+
+    return [converted(field) for field in keys.schema]
+
+
+def _ranges(keys: DataFrame) -> list[Column]:
+    return [
+        F.struct(F.min(v).alias("low"), F.max(v).alias("high"), F.bool_or(v.isNull()).alias("nulls"))
+        for v in _comparable(keys)
+    ]
+
+
+def _overlaps(wanted: Sequence[Mapping], held: Sequence[Mapping]) -> bool:
+    def meet(a: Mapping, b: Mapping) -> bool:
+        have_values = a["low"] is not None and b["low"] is not None
+        in_range = have_values and a["low"] <= b["high"] and b["low"] <= a["high"]
+        return in_range or (a["nulls"] and b["nulls"])
+
+    return all(map(meet, wanted, held))
+
+
+def _holds_any_of(keys: Sequence[Sequence]) -> Callable[[Sequence[Mapping]], bool]:
+    """A test of a file's ranges, which looks only at the keys within its first column's range."""
+    points = [[{"low": v, "high": v, "nulls": v is None} for v in key] for key in set(keys)]
+    unordered = [point for point in points if point[0]["nulls"]]
+    ordered = sorted((p for p in points if not p[0]["nulls"]), key=lambda p: p[0]["low"])
+    leading = [point[0]["low"] for point in ordered]
+
+    def can_match(held: Sequence[Mapping]) -> bool:
+        near = []
+        if (low := held[0]["low"]) is not None:
+            near = ordered[bisect_left(leading, low) : bisect_right(leading, held[0]["high"])]
+        return any(_overlaps(point, held) for point in (*near, *unordered))
+
+    return can_match

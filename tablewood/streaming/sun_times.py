@@ -31,7 +31,7 @@ def start_sun_times(replies: DataFrame, output: str, every: str | None = None) -
         unusable = fresh.where(F.isnotnull("reason"))
         quarantine.append(unusable.select(*FETCH, "reason", "body"), batch)
         # Last, so that the replay of an interrupted batch finds the same fetches fresh.
-        seen.append(fresh.select("fetch_id"), batch)
+        seen.append(fresh.select("fetch_id").orderBy("fetch_id"), batch)
 
     return RunningJob(for_each_batch(replies, apply, output, every), days.read)
 
