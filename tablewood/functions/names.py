@@ -24,12 +24,15 @@ TITLES = {
 }
 
 # The lookahead turns away names of more than one line.
-_HONORIFIC = r"\A(?=.*+\z).*, ([^.]*+)\."
+_BEFORE_LAST_DOT = r"\A(?=.*+\z)(.*)\."
+_AFTER_LAST_COMMA = r"\A.*, ([^.]*+)"
 
 
 def honorific(name: Column) -> Column:
     """The text between the last ``", "`` that has a later dot and that dot, else null."""
-    return F.get(F.regexp_extract_all(name, F.lit(_HONORIFIC), 1), 0)
+    # One pattern for both steps would look for a dot after every comma, in quadratic time.
+    head = F.get(F.regexp_extract_all(name, F.lit(_BEFORE_LAST_DOT), 1), 0)
+    return F.get(F.regexp_extract_all(head, F.lit(_AFTER_LAST_COMMA), 1), 0)
 
 
 def title(honorific: Column, sex: Column, titles: Mapping[str, str] = TITLES) -> Column:

@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import random
+import time
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
@@ -183,3 +184,13 @@ def test_wkt_rings_may_be_long_but_not_infinite(evaluate):
     ring = ", ".join(f"{n} {n % 7}" for n in [*range(50_000), 0])
     cases = [(f"POLYGON (({ring}))", 50_000), ("POLYGON ((0 0, 1e999 0, 1 1, 0 0))", None)]
     check(evaluate, lambda text: wkt.shape_summary(wkt.shape_from_wkt(text))["edges"], cases)
+
+
+def test_a_name_of_many_commas_takes_linear_time(spark):
+    commas = F.repeat(F.lit(", x"), (F.col("id") + 100_000).cast("int"))
+    without_dot, with_early_dot = commas, F.concat(F.lit("Doe, Dr. A"), commas)
+    start = time.monotonic()
+    found = spark.range(1).select(names.honorific(without_dot), names.honorific(with_early_dot))
+    assert tuple(found.first()) == (None, "Dr")
+    # Quadratic matching would take minutes.
+    assert time.monotonic() - start < 20
