@@ -54,7 +54,8 @@ def publish_lookup(
     """
     in_period = period.contains(F.col("obs_date"))
     daily = write_table(latest_per_day(decoded.where(in_period), values), f"{output}/daily")
-    write_json_arrays(daily, "station_id", {"date": "obs_date", **members}, f"{output}/lookup")
+    station_ids = decoded.select("station_id").distinct()
+    write_json_arrays(daily, station_ids, {"date": "obs_date", **members}, f"{output}/lookup")
 
     # Each set holds at most the days of the period.
     stations = decoded.groupBy("station_id").agg(

@@ -11,6 +11,8 @@ from tablewood.sources.tables import read_table
 from tablewood.workspace import checkpointed, new_folder
 
 SUN_TIMES = ("sunrise", "sunset")
+# The members of a lookup file's records, and the columns that fill them.
+SUN_MEMBERS = {name: name for name in SUN_TIMES}
 
 
 def decode_replies(replies: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def build_sun_lookup(replies: DataFrame, period: DateRange, output: str) -> Data
     decoded = checkpointed(decode_replies(replies))
     unusable = decoded.where(period.contains(F.col("obs_date")) & F.isnotnull("reason"))
     unusable.drop(*SUN_TIMES).distinct().write.parquet(f"{output}/quarantine")
-    return publish_lookup(decoded, SUN_TIMES, {name: name for name in SUN_TIMES}, period, output)
+    return publish_lookup(decoded, SUN_TIMES, SUN_MEMBERS, period, output)
 
 
 def sun_times_job(

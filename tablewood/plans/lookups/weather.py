@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewood.functions.arrays import array_mode, array_sum
 from tablewood.operators.calendar import DateRange
+from tablewood.operators.grouping import one_row_per_key
 from tablewood.plans.lookups.fetches import STATION_DAY, check_build, latest_per_day, publish_lookup
 from tablewood.plans.period import STUDY_PERIOD
 from tablewood.sources.tables import read_table, spread
@@ -17,6 +18,8 @@ from tablewood.sources.versioned import VersionedTable
 from tablewood.workspace import checkpointed, new_folder
 
 DAILY_VALUES = ("temperature_c", "weather", "observations")
+# The members of a lookup file's records, and the columns that fill them.
+WEATHER_MEMBERS = {"temperatureC": "temperature_c", "weather": "weather"}
 
 # The layout of a page: two lines of header, then one line per reading, in which the second field
 # is the temperature as a plain decimal and the twelfth is the condition.
@@ -38,8 +41,7 @@ def page_lines(pages: DataFrame) -> DataFrame:
         .otherwise("short")
     )
     return (
-        pages.select(*page, "body")
-        .distinct()
+        one_row_per_key(pages.select(*page, "body"), "fetch_id")
         .select(*page, F.posexplode(lines).alias("position", "line"))
         .withColumns({"temperature_c": F.get(temperatures, 0), "weather": F.get(conditions, 0)})
         .withColumns({"line_no": F.col("position") + 3, "status": status})
@@ -78,8 +80,7 @@ def build_weather_lookup(pages: DataFrame, period: DateRange, output: str) -> Da
     lines = page_lines(decoded.where(F.isnotnull("body"))).drop("temperature_c", "weather")
     bad_lines = lines.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
     bad_lines.write.parquet(f"{output}/quarantine")
-    members = {"temperatureC": "temperature_c", "weather": "weather"}
-    return publish_lookup(decoded, DAILY_VALUES, members, period, output)
+    return publish_lookup(decoded, DAILY_VALUES, WEATHER_MEMBERS, period, output)
 
 
 def merge_pages(pages: DataFrame, path: str, period: DateRange = STUDY_PERIOD) -> DataFrame:

@@ -40,17 +40,29 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select("_metadata.file_path", "value").toDF("file_name", "body")
 
 
-def write_json_arrays(rows: DataFrame, by: str, members: Mapping[str, str], path: str) -> None:
-    """Write one JSON array per value of ``by``, ordered by its members, with nulls spelled out.
+def write_json_array(rows: DataFrame, members: Mapping[str, str], path: str) -> None:
+    """Write the rows as one JSON array, ordered by its members, with nulls spelled out.
 
     ``members`` maps member names to columns. An array is built in one piece, so callers must
     bound its length, as a date range does for daily rows.
     """
+    rows.agg(_array_text(members)).write.text(path)
+
+
+def write_json_arrays(
+    rows: DataFrame, groups: DataFrame, members: Mapping[str, str], path: str
+) -> None:
+    """Like :func:`write_json_array` for each key in ``groups``, also one that has no rows."""
+    arrays = rows.groupBy(groups.columns).agg(_array_text(members).alias("body"))
+    complete = groups.join(arrays, groups.columns, "left").fillna({"body": "[]"})
+    complete.write.partitionBy(groups.columns).text(path)
+
+
+def _array_text(members: Mapping[str, str]) -> Column:
     record = F.struct(*(F.col(column).alias(member) for member, column in members.items()))
     options = {"ignoreNullFields": "false"}
     lines = F.transform(F.sort_array(F.collect_list(record)), lambda r: F.to_json(r, options))
-    body = F.concat(F.lit("[\n"), F.array_join(lines, ",\n"), F.lit("\n]"))
-    rows.groupBy(by).agg(body.alias("body")).write.partitionBy(by).text(path)
+    return F.concat(F.lit("[\n"), F.array_join(lines, ",\n"), F.lit("\n]"))
 
 
 def _records(body: Column, members: Mapping[str, tuple]) -> Column:
