@@ -1,6 +1,7 @@
 """Reductions of an array within its own row, which need no shuffle."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """Plain or nested values as one constant, without a call into the JVM for each of them."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def array_sum(numbers: Column) -> Column:
     """The sum as a double; 0 for an empty array."""
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

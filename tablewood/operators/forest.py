@@ -15,10 +15,18 @@ from tablewood.sources.filesystem import Folder
 from tablewood.sources.tables import small_table
 from tablewood.threads import in_threads
 
+MAX_FIT_ROWS = 2_000_000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown. ``max_bins`` is raised if a category has more values than that."""
+    """How a forest is grown. With the rows, this fixes the model on any machine.
+
+    ``max_rows`` bounds the labelled rows that one fit learns from. More are sampled down to it by
+    a hash of their values, across the whole input; None lifts the bound. ``max_bins`` is raised,
+    with a warning, if a category has more values. The trees are grown as ``groves`` MLlib models,
+    which may run side by side, each with ``histogram_megabytes`` of split statistics per task.
+    """
 
     trees: int = 20
     max_depth: int = 5
@@ -26,6 +34,9 @@ class ForestSettings:
     impurity: str = "gini"
     dropped_features: tuple[str, ...] = ()
     seed: int = 7
+    max_rows: int | None = MAX_FIT_ROWS
+    groves: int = 1
+    histogram_megabytes: int = 64
 
 
 @dataclass(frozen=True)

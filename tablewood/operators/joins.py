@@ -1,14 +1,17 @@
 """Broadcasting behind a size check.
 
 A side that fails the check is left to a shuffle join, whose hot keys adaptive execution splits
-over many tasks.
+over many tasks. Stateful streams run without that, so :func:`left_join_lookup` salts as well.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+LOOKUP_SALTS = 32
 _BYTES_PER_FIELD = 16
 
 
@@ -28,3 +31,23 @@ def broadcast_if_small(rows: DataFrame, size_bytes: int | None = None) -> DataFr
     if size_bytes is None:
         size_bytes = rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
     return F.broadcast(rows) if size_bytes <= BROADCAST_LIMIT_BYTES else rows.hint("merge")
+
+
+def left_join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size_bytes: int
+) -> DataFrame:
+    """Left-join a lookup: by broadcast if it fits the limit, else in several copies.
+
+    A row picks its copy by a hash of its numbers and times, which deals out the rows of a hot key
+    and gives a retried task the same choice. Texts are not hashed, so they can still be pruned.
+    """
+    if size_bytes <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    plain = (
+        field.name
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, StringType)
+    )
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*keys, *plain), F.lit(LOOKUP_SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")

@@ -20,6 +20,18 @@ def for_each(results: DataFrame, name: str, values: Sequence[str]) -> DataFrame:
     return wanted.join(results, name, "left")
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """A SHA-256 that is equal for rows that grouping takes as equal; nulls keep their places."""
+    # Adding zero turns -0.0 into 0.0.
+    values = (
+        (F.col(name) + 0.0 if kind in ("float", "double") else F.col(name)).alias(name)
+        for name, kind in rows.dtypes
+    )
+    micros = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    formats = {"timestampNTZFormat": micros, "timestampFormat": f"{micros}XXX"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), formats), 256))
+
+
 def distinct_estimates(
     rows: DataFrame, features: Sequence[str], by: str, groups: Sequence[str], overall: str
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablewood.functions.arrays import array_sum
 from tablewood.functions.numbers import is_finite
 from tablewood.functions.wkt import shape_from_wkt
-from tablewood.operators.joins import broadcast_if_small, row_bytes
+from tablewood.operators.joins import left_join_lookup, row_bytes
 from tablewood.workspace import checkpointed
 
 # Cell sizes are powers of this number; a power of two keeps the division by them exact.
@@ -42,7 +42,8 @@ class ShapeIndex:
             F.col(name).alias("name"),
             shape_from_wkt(F.col(wkt)).alias("shape"),
         )
-        cells = checkpointed(_gather_cells(_lay_on_grid(_edges(parsed))))
+        edges = shape_edges(parsed.withColumn("cell_size", _cell_size(F.flatten("shape"))))
+        cells = checkpointed(_gather_cells(_lay_on_grid(edges)))
         sizes = cells.groupBy("cell_size").agg(F.sum(row_bytes(cells))).collect()
         return cls(cells, dict(sorted(sizes)))
 
@@ -61,9 +62,8 @@ class ShapeIndex:
                 F.col("row").alias("_row"),
                 F.col("shapes").alias(nearby[-1]),
             )
-            points = points.withColumns(
-                {"_column": F.floor(x / cell_size), "_row": F.floor(y / cell_size)}
-            ).join(broadcast_if_small(grid, total_bytes), ["_column", "_row"], "left")
+            cell = {"_column": F.floor(x / cell_size), "_row": F.floor(y / cell_size)}
+            points = left_join_lookup(points.withColumns(cell), grid, list(cell), total_bytes)
         candidates = F.flatten(F.array(*(F.coalesce(name, F.array()) for name in nearby)))
         containing = F.transform(
             F.filter(candidates, lambda shape: _contains(shape["rings"], x, y)),
@@ -73,8 +73,8 @@ class ShapeIndex:
         return points.withColumn(output, located).drop("_column", "_row", *nearby)
 
 
-def _edges(shapes: DataFrame) -> DataFrame:
-    """One row per edge, with the ring it belongs to and the cell size of its shape."""
+def shape_edges(shapes: DataFrame) -> DataFrame:
+    """One row per edge of each ``shape``, with its ``polygon``, ``ring`` and the other columns."""
 
     def edge(start: Column, end: Column) -> Column:
         ends = {"x1": start["x"], "y1": start["y"], "x2": end["x"], "y2": end["y"]}
@@ -82,11 +82,10 @@ def _edges(shapes: DataFrame) -> DataFrame:
 
     count = F.size("points") - 1
     edges = F.zip_with(F.slice("points", 1, count), F.slice("points", 2, count), edge)
-    kept = ["ordinal", "name", "cell_size"]
+    kept = shapes.drop("shape").columns
     return (
-        shapes.withColumn("cell_size", _cell_size(F.flatten("shape")))
         # A plain explode would add a null filter that parses the WKT a second time.
-        .select(*kept, F.posexplode_outer("shape").alias("polygon", "rings"))
+        shapes.select(*kept, F.posexplode_outer("shape").alias("polygon", "rings"))
         .select(*kept, "polygon", F.posexplode("rings").alias("ring", "points"))
         .select(*kept, "polygon", "ring", F.inline(edges))
     )

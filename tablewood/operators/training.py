@@ -1,5 +1,6 @@
 """Fitting many forests on one stored set of learning rows."""
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -19,21 +20,22 @@ from tablewood.threads import in_threads
 
 Result = TypeVar("Result")
 
-_FOLD_SEED = 20_030_101
-_PARTITION_ROWS = 100_000
-_HEAVY_PARTITION_ROWS = 1_000_000
-_MAX_PARTITION_ROWS = 10_000_000
-_HEAVY_HISTOGRAM_CELLS = 1_000_000
+_log = logging.getLogger(__name__)
+
+# Every partition sends a dense histogram per tree node, so small partitions only add work.
+PARTITION_ROWS = 250_000
+
+_DRAWS = 2**53
 # In deeper trees, each row's node is remembered instead of found again on every pass.
 _CHEAP_TO_WALK_DEPTH = 8
 
 
 @dataclass(frozen=True)
 class LearningSet:
-    """Stored, encoded rows, each with a ``label_index`` and a ``fold``.
+    """Stored, encoded rows, each with a ``label_index``, a ``fold`` and a ``draw`` below 1.
 
-    Folds are drawn at random while the rows are written. Every fit, every retried task and every
-    resumed search reads them back, so all see the same split.
+    Both are hashes of the row, so they do not depend on files, partitions or cores, and copies of
+    a row share a fold. A fit that may not use all rows takes those with the lowest draws.
     """
 
     rows: DataFrame
@@ -47,7 +49,12 @@ class LearningSet:
         cls, rows: DataFrame, encoder: Encoder, labels: Sequence[str], folds: int, path: str
     ) -> "LearningSet":
         """Write encoded rows whose ``label_index`` is a position in ``labels`` to a new folder."""
-        drawn = rows.withColumn("fold", (F.rand(_FOLD_SEED) * folds).cast("int"))
+        row_hash = F.xxhash64(*rows.columns)
+        drawn = rows.select(
+            "*",
+            (F.pmod(F.xxhash64(row_hash), F.lit(_DRAWS)) / _DRAWS).alias("draw"),
+            F.pmod(row_hash, F.lit(folds)).cast("int").alias("fold"),
+        )
         stored = write_table(drawn, f"{path}/rows", partition_by="fold")
         fold_rows, fold_classes = [0] * folds, [0] * folds
         for fold, _, count in stored.groupBy("fold", "label_index").count().collect():
@@ -81,32 +88,14 @@ class Fit:
     settings: ForestSettings
     held_out: int | None = None
 
+    def rows(self, learning: LearningSet) -> int:
+        """The number of rows that it learns from."""
+        return min(learning.rows_outside(self.held_out), self.settings.max_rows or math.inf)
 
-@dataclass(frozen=True)
-class Sizing:
-    """How many partitions a fit reads, how many fits run at once, and how many make a forest."""
-
-    partitions: int
-    fits_at_once: int
-    groves: int
-
-    @classmethod
-    def choose(cls, rows: int, cores: int, forests: int, histogram_cells: int) -> "Sizing":
-        """Partition by size, and give the cores that are left to further fits.
-
-        For every tree, each partition shuffles a dense histogram of nodes by bins by classes.
-        Where that outweighs its rows, more partitions only add work, so they are made larger and
-        idle cores each grow a share of the trees instead. Trees are independent, so the result is
-        the same kind of forest. Once the rows fill the cluster, forests grow whole and in turn.
-        """
-        is_heavy = histogram_cells > _HEAVY_HISTOGRAM_CELLS
-        by_size = math.ceil(rows / (_HEAVY_PARTITION_ROWS if is_heavy else _PARTITION_ROWS))
-        partitions = max(min(by_size, cores), math.ceil(rows / _MAX_PARTITION_ROWS))
-        if not is_heavy:
-            # Short fits leave their cores idle between stages, so a few more overlap.
-            return cls(partitions, math.ceil(1.5 * cores / partitions), 1)
-        at_once = math.ceil(cores / partitions)
-        return cls(partitions, at_once, at_once // math.gcd(at_once, forests))
+    def bins(self, learning: LearningSet) -> int:
+        """The number of bins that it uses: MLlib needs one for every value of a category."""
+        encoder = learning.encoder.without(self.settings.dropped_features)
+        return max(self.settings.max_bins, encoder.most_categories)
 
 
 class _Grove(RandomForestClassificationModel):
@@ -136,29 +125,31 @@ def fit_forests(
 ) -> list[Result]:
     """Grow the forests side by side and hand each to ``use`` as soon as it is ready.
 
-    Only what ``use`` returns is kept, so a large search does not pile up models.
+    Only what ``use`` returns is kept, so a large search does not pile up models. The cores decide
+    how many fits run at once, and nothing else.
     """
     if not fits:
         return []
-    if not all(learning.rows_outside(fit.held_out) for fit in fits):
+    if not all(fit.rows(learning) for fit in fits):
         raise ValueError("there are too few usable labelled rows to learn from")
+    for asked, used in sorted({(fit.settings.max_bins, fit.bins(learning)) for fit in fits}):
+        if used > asked:
+            _log.warning("Using %d bins instead of %d, to tell all categories apart", used, asked)
+
     spark = learning.rows.sparkSession
-    sizing = Sizing.choose(
-        rows=learning.rows_outside(None),
-        cores=spark.sparkContext.defaultParallelism,
-        forests=len(fits),
-        histogram_cells=max(_histogram_cells(learning, fit.settings) for fit in fits),
-    )
-    running, megabytes = Semaphore(sizing.fits_at_once), _histogram_megabytes(spark)
-    vectors = _vectors(learning, sizing.partitions).persist()
+    samples = list(dict.fromkeys(_sample_of(fit, learning) for fit in fits))
+    vectors = {sample: _vectors(learning, *sample).persist() for sample in samples}
+    # Fits leave their cores idle between stages, so a few more than fill the cores overlap.
+    partitions = _partitions(max(rows for _, rows in samples))
+    at_once = math.ceil(1.5 * spark.sparkContext.defaultParallelism / partitions)
+    running = Semaphore(at_once)
 
     def grow(fit: Fit) -> Result:
         settings = fit.settings
         encoder = learning.encoder.without(settings.dropped_features)
-        rows, sampling_rate = bootstrap_input(
-            _rows_for(fit, vectors, learning.encoder), learning.rows_outside(fit.held_out), encoder
-        )
-        groves = min(sizing.groves, settings.trees)
+        own = _rows_for(fit, vectors[_sample_of(fit, learning)], learning.encoder)
+        rows, sampling_rate = bootstrap_input(own, fit.rows(learning), encoder)
+        groves = min(settings.groves, settings.trees)
 
         def grow_grove(number: int) -> RandomForestClassificationModel:
             learner = _GroveLearner(
@@ -167,11 +158,11 @@ def fit_forests(
                 predictionCol="",
                 numTrees=len(range(number, settings.trees, groves)),
                 maxDepth=settings.max_depth,
-                maxBins=max(settings.max_bins, encoder.most_categories),
+                maxBins=fit.bins(learning),
                 impurity=settings.impurity,
                 featureSubsetStrategy="sqrt",
                 subsamplingRate=sampling_rate,
-                maxMemoryInMB=megabytes,
+                maxMemoryInMB=settings.histogram_megabytes,
                 cacheNodeIds=settings.max_depth > _CHEAP_TO_WALK_DEPTH,
                 # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
                 seed=settings.seed + (number << 32),
@@ -183,10 +174,12 @@ def fit_forests(
         return use(fit, Forest(encoder, learning.labels, grown))
 
     try:
-        vectors.count()
-        return in_threads(spark, grow, fits, sizing.fits_at_once // sizing.groves + 1)
+        in_threads(spark, lambda sample: vectors[sample].count(), samples)
+        fewest_groves = min(fit.settings.groves for fit in fits)
+        return in_threads(spark, grow, fits, math.ceil(at_once / fewest_groves) + 1)
     finally:
-        vectors.unpersist()
+        for table in vectors.values():
+            table.unpersist()
 
 
 def bootstrap_input(vectors: DataFrame, rows: int, encoder: Encoder) -> tuple[DataFrame, float]:
@@ -201,14 +194,39 @@ def bootstrap_input(vectors: DataFrame, rows: int, encoder: Encoder) -> tuple[Da
     return vectors, 1 / copies
 
 
-def _vectors(learning: LearningSet, partitions: int) -> DataFrame:
-    columns = [*learning.encoder.slots, "label_index", "fold"]
-    # Bootstrap draws follow row order. Sorting gives a recomputed partition its old order back.
-    arranged = learning.rows.select(columns).repartition(partitions).sortWithinPartitions(columns)
+def _sample_of(fit: Fit, learning: LearningSet) -> tuple[int | None, int]:
+    """The fold missing from a fit's cached table, and its rows. Unsampled fits share one table."""
+    if fit.rows(learning) < learning.rows_outside(fit.held_out):
+        return fit.held_out, fit.rows(learning)
+    return None, learning.rows_outside(None)
+
+
+def _partitions(rows: int) -> int:
+    return math.ceil(rows / PARTITION_ROWS)
+
+
+def _vectors(learning: LearningSet, held_out: int | None, count: int) -> DataFrame:
+    columns = ["draw", "fold", "label_index", *learning.encoder.slots]
+    rows = learning.rows.where(~F.col("fold").eqNullSafe(held_out)).select(columns)
+    if count < learning.rows_outside(held_out):
+        rows = _lowest_draws(rows, count, learning.rows_outside(held_out))
+    # Bootstrap draws follow row order, so both partition and order must follow from the values.
+    arranged = rows.repartition(_partitions(count), "draw").sortWithinPartitions(columns)
     label = nominal("label_index", max(2, len(learning.labels)))
     return learning.encoder.assemble(arranged).select("fold", "features", label)
 
 
+def _lowest_draws(rows: DataFrame, count: int, total: int) -> DataFrame:
+    """``count`` rows with low draws. Copies come last, so that no row can crowd out the others."""
+    ceiling = 2 * count / total
+    while ceiling < 1 and rows.where(F.col("draw") < ceiling).count() < count:
+        ceiling *= 2
+    distinct = rows.where(F.col("draw") < ceiling).groupBy(rows.columns).count()
+    copy = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(count)))).alias("_copy")
+    ranked = distinct.select(copy, *rows.columns).orderBy("_copy", *rows.columns)
+    return ranked.limit(count).drop("_copy")
+
+
 def _rows_for(fit: Fit, vectors: DataFrame, encoder: Encoder) -> DataFrame:
     if fit.held_out is not None:
         vectors = vectors.where(F.col("fold") != fit.held_out)
@@ -217,18 +235,3 @@ def _rows_for(fit: Fit, vectors: DataFrame, encoder: Encoder) -> DataFrame:
         slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=kept)
         vectors = slicer.transform(vectors.withColumnRenamed("features", "all_features"))
     return vectors
-
-
-def _histogram_cells(learning: LearningSet, settings: ForestSettings) -> int:
-    bins = max(settings.max_bins, learning.encoder.most_categories)
-    return 2**settings.max_depth * bins * len(learning.labels)
-
-
-def _histogram_megabytes(spark: SparkSession) -> int:
-    """A quarter of a core's memory. The more histograms a task holds, the fewer passes it takes."""
-    context = spark.sparkContext
-    executors = context._jsc.sc().getExecutorMemoryStatus().valuesIterator()
-    total_bytes = 0
-    while executors.hasNext():
-        total_bytes += executors.next()._1()
-    return min(max(total_bytes // context.defaultParallelism // 4 // 2**20, 16), 1024)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewood.functions.arrays import constant_array
 from tablewood.operators.joins import broadcast_if_small, row_bytes
 from tablewood.operators.ranking import with_position
 from tablewood.workspace import checkpointed
@@ -16,6 +17,9 @@ from tablewood.workspace import checkpointed
 VOCABULARY_SCHEMA = "feature string, feature_value string, frequency bigint, value_index int"
 # Labels become model classes and output columns, so their list must fit in one process.
 MAX_LABELS = 10_000
+# A vocabulary of so few and so short values is searched in the plan itself, without a join.
+MAX_INLINE_VALUES = 256
+_MAX_INLINE_BYTES = 1024
 
 
 def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -59,11 +63,11 @@ def index_new_values(stored: DataFrame, frequencies: DataFrame) -> DataFrame:
     return looked_up.where(index.isNotNull()).unionByName(new)
 
 
-def collect_labels(labels: DataFrame, order: Column) -> list[str]:
-    """The first column as a list in ``order``, refusing more values than labels can have."""
-    found = labels.orderBy(order).limit(MAX_LABELS + 1).collect()
-    if len(found) > MAX_LABELS:
-        raise ValueError(f"a label may have at most {MAX_LABELS} values")
+def collect_labels(labels: DataFrame, order: Column, max_labels: int = MAX_LABELS) -> list[str]:
+    """The first column as a list in ``order``; more than ``max_labels`` values are an error."""
+    found = labels.orderBy(order).limit(max_labels + 1).collect()
+    if len(found) > max_labels:
+        raise ValueError(f"a label may have at most {max_labels} values")
     return [row[0] for row in found]
 
 
@@ -74,40 +78,66 @@ def index_column(feature: str) -> str:
 
 @dataclass(frozen=True)
 class Vocabularies:
-    """A stored vocabulary table with the size of each feature's part."""
+    """A stored vocabulary table, the size of each feature's part, and the small parts' values."""
 
     table: DataFrame
     value_counts: Mapping[str, int]
     byte_counts: Mapping[str, int]
+    inline_values: Mapping[str, Sequence[str]]
 
     @classmethod
     def of(cls, table: DataFrame) -> "Vocabularies":
-        sizes = table.groupBy("feature").agg(F.count("*"), F.sum(row_bytes(table))).collect()
-        return cls(table, {row[0]: row[1] for row in sizes}, {row[0]: row[2] for row in sizes})
+        is_short = F.octet_length("feature_value") <= _MAX_INLINE_BYTES
+        is_listed = is_short & (F.col("value_index") < MAX_INLINE_VALUES)
+        listed = F.collect_list(F.when(is_listed, F.struct("value_index", "feature_value")))
+        parts = table.groupBy("feature").agg(
+            F.count("*").alias("size"),
+            F.sum(row_bytes(table)).alias("bytes"),
+            F.sort_array(listed)["feature_value"].alias("listed"),
+        )
+        parts = parts.collect()
+        return cls(
+            table,
+            {part.feature: part.size for part in parts},
+            {part.feature: part.bytes for part in parts},
+            {part.feature: part.listed for part in parts if len(part.listed) == part.size},
+        )
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Vocabularies":
-        return cls.of(checkpointed(fit_vocabularies(rows, features)))
+        return cls.of(fit_vocabularies(rows, features))
 
     def size(self, feature: str) -> int:
         return self.value_counts.get(feature, 0)
 
-    def labels(self, feature: str) -> list[str]:
+    def labels(self, feature: str, max_labels: int = MAX_LABELS) -> list[str]:
         """The feature's values in index order, which decodes a predicted index."""
-        return collect_labels(self._entries(feature), F.asc("value_index"))
+        if feature in self.inline_values and self.size(feature) <= max_labels:
+            return list(self.inline_values[feature])
+        return collect_labels(self._entries(feature), F.asc("value_index"), max_labels)
 
     def encode(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add ``<feature>_index``; null and unseen values share the index after the last."""
-        for feature in features:
-            rows = self._look_up(rows, feature, index_column(feature))
+        indexed = self._look_up(rows, {feature: index_column(feature) for feature in features})
         spare = {index_column(feature): self.size(feature) for feature in features}
-        return rows.fillna(spare) if spare else rows
+        return indexed.fillna(spare) if spare else indexed
 
     def encode_label(self, rows: DataFrame, label: str) -> DataFrame:
         """Add ``label_index``, which is null for a null or unseen label."""
-        return self._look_up(rows, label, "label_index")
-
-    def _look_up(self, rows: DataFrame, feature: str, index: str) -> DataFrame:
+        return self._look_up(rows, {label: "label_index"})
+
+    def _look_up(self, rows: DataFrame, indexes: Mapping[str, str]) -> DataFrame:
+        types, positions = dict(rows.dtypes), {}
+        for feature, index in indexes.items():
+            if feature in self.inline_values:
+                values = constant_array(self.inline_values[feature], "string")
+                found = F.array_position(values.cast(f"array<{types[feature]}>"), F.col(feature))
+                positions[index] = F.nullifzero(found).cast("int") - 1
+            else:
+                rows = self._join(rows, feature, index)
+        return rows.withColumns(positions)
+
+    def _join(self, rows: DataFrame, feature: str, index: str) -> DataFrame:
         value = F.col("feature_value").cast(rows.schema[feature].dataType).alias("_value")
         entries = self._entries(feature).select(value, F.col("value_index").alias(index))
         lookup = broadcast_if_small(entries, self.byte_counts.get(feature, 0))

@@ -11,6 +11,7 @@ from tablewood.plans.incidents.enrichment import (
     NUMERIC_FEATURES,
     City,
     enriched_rows,
+    index_neighborhoods,
     join_daily,
     read_enrichment_inputs,
     with_address_features,
@@ -44,13 +45,18 @@ def row_checks(period: DateRange) -> dict[str, Column]:
 def incident_input_audit(
     spark: SparkSession, data_dir: str, period: DateRange = STUDY_PERIOD
 ) -> DataFrame:
-    """Per source, how many rows fail each check, including rows that repeat another."""
-    incidents = read_pooled(spark, data_dir, "incidents").drop("id")
+    """Per source, how many rows fail each check, including rows that repeat another.
+
+    Rows are checked where they are read, so only their digests and verdicts are shuffled.
+    """
+    incidents, checks = read_pooled(spark, data_dir, "incidents").drop("id"), row_checks(period)
+    verdicts = (check.alias(name) for name, check in checks.items())
+    checked = incidents.select("source", profiling.row_digest(incidents).alias("digest"), *verdicts)
     copies = F.col("count")
-    failing = {name: F.when(check, copies) for name, check in row_checks(period).items()}
+    failing = {name: F.when(F.col(name), copies) for name in checks}
     failing["repeated_row"] = copies - 1
     return (
-        incidents.groupBy(incidents.columns)
+        checked.groupBy(checked.columns)
         .count()
         .groupBy("source")
         .agg(F.sum(copies).alias("total_rows"), *(F.sum(n).alias(c) for c, n in failing.items()))
@@ -92,17 +98,20 @@ def incident_lookup_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighborhood_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shape, the incidents it contains, those it wins, and those it shares with another.
 
-    This exposes empty, repeated and overlapping shapes in the polygon file.
+    This exposes empty, repeated and overlapping shapes in the polygon file. Most incidents repeat
+    a point, so each distinct one is located once.
     """
     neighborhoods = read_table(spark, data_dir, "neighborhoods")
+    points = read_pooled(spark, data_dir, "incidents").groupBy("x", "y").count()
     tallies = {
-        "contained_rows": F.count("*"),
-        "assigned_rows": F.count_if(F.col("position") == 0),
-        "overlap_rows": F.count_if("is_shared"),
+        "contained_rows": F.sum("count"),
+        "assigned_rows": F.sum(F.when(F.col("position") == 0, F.col("count"))),
+        "overlap_rows": F.sum(F.when(F.col("is_shared"), F.col("count"))),
     }
     counts = (
-        with_containing_shapes(spread(read_pooled(spark, data_dir, "incidents")), neighborhoods)
+        with_containing_shapes(points, index_neighborhoods(neighborhoods))
         .select(
+            "count",
             (F.size("shapes") > 1).alias("is_shared"),
             F.posexplode("shapes.ordinal").alias("position", "ordinal"),
         )

@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewood.operators import tuning
-from tablewood.operators.forest import ForestSettings
+from tablewood.operators.forest import MAX_FIT_ROWS, ForestSettings
 from tablewood.operators.ranking import with_position
-from tablewood.plans.incidents.enrichment import City, store_enriched
+from tablewood.operators.training import LearningSet
+from tablewood.plans.incidents.enrichment import City, enrich
 from tablewood.plans.incidents.models import CATEGORY_GRID, predict_test_rows, store_learning_set
 from tablewood.plans.incidents.vectors import FOLDS
 from tablewood.sources import schemas
 from tablewood.sources.csv_files import read_csv, write_one_hot
 from tablewood.sources.filesystem import require_absent
 from tablewood.sources.json_files import daily_records, polygon_records, read_whole_files
+from tablewood.sources.quarantine import accepted, write_screened
 from tablewood.sources.tables import pool, spread
 from tablewood.workspace import checkpointed
 
@@ -34,10 +36,12 @@ def predict_categories(
     csv_options: Mapping[str, str] | None = None,
     grid: Sequence[ForestSettings] = CATEGORY_GRID,
     folds: int = FOLDS,
+    max_rows: int | None = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Enrich the ``train`` and ``test`` CSVs, tune a forest by weighted F1, and predict ``test``.
 
-    The new folder ``output`` receives
+    The search learns from as many rows as the ``grid`` allows, and the final forest from up to
+    ``max_rows``. The new folder ``output`` receives
 
     * ``predictions``: CSV with ``Id`` and a 0/1 column per training label, in sorted order;
     * ``incidents``: the feature table, which quarantines malformed records and those without a
@@ -49,33 +53,75 @@ def predict_categories(
     Returns ``id``, the predicted ``category``, its one-hot ``cells`` and the winner's ``cv_f1``.
     """
     require_absent(spark, output)
-    city = City(
-        read_daily_lookup(spark, sun).select(*schemas.TABLES["city_sun"]),
-        read_daily_lookup(spark, weather).select(*schemas.TABLES["city_weather"]),
-        read_neighborhoods(spark, polygons),
-    )
+    city = read_city(spark, sun, weather, polygons)
+    enriched = accepted(load_incidents(spark, train, test, city, output, csv_options))
+    learning = prepare_learning(enriched, output, folds)
+    return tune_and_predict(enriched, learning, output, single_file, grid, max_rows)
+
+
+def load_incidents(
+    spark: SparkSession,
+    train: str,
+    test: str,
+    city: City,
+    output: str,
+    csv_options: Mapping[str, str] | None,
+) -> DataFrame:
+    """Write the feature table of both CSVs, and return its rows, the quarantined ones too."""
     records = pool(
         read_csv(spark, train, schemas.INCIDENT_TRAIN, csv_options),
         read_csv(spark, test, schemas.INCIDENT_TEST, csv_options),
     )
-    enriched = store_enriched(spread(records), city, f"{output}/incidents")
+    features = enrich(spread(records).drop("descript", "resolution"), city)
+    return write_screened(features, f"{output}/incidents")
+
 
+def prepare_learning(enriched: DataFrame, output: str, folds: int) -> LearningSet:
+    """Store the incidents that can be learned from, and those that lack a number or a label."""
     learning = store_learning_set(enriched, f"{output}/learning", folds)
     no_label = F.when((F.col("source") == "train") & F.isnull("category"), "no_category")
     screened = learning.encoder.screen(enriched.withColumn("reason", no_label))
     screened.where(F.isnotnull("reason")).write.parquet(f"{output}/incomplete")
+    return learning
 
-    forest, best = tuning.tune(learning, grid, tuning.fold_f1, output)
+
+def tune_and_predict(
+    enriched: DataFrame,
+    learning: LearningSet,
+    output: str,
+    single_file: bool,
+    grid: Sequence[ForestSettings],
+    max_rows: int | None,
+) -> DataFrame:
+    """Search the grid, refit its winner, and write and return its predictions for the test rows."""
+    forest, best = tuning.tune(learning, grid, tuning.fold_f1, output, max_rows)
     predictions = predict_test_rows(forest, enriched)
     written = write_one_hot(predictions, forest.labels, f"{output}/predictions", single_file)
     return written.withColumn("cv_f1", F.lit(best.mean).cast("double"))
 
 
+def read_city(spark: SparkSession, sun: str, weather: str, polygons: str) -> City:
+    """A city's lookups from their JSON files."""
+    return City(
+        read_daily_lookup(spark, sun).select(*schemas.TABLES["city_sun"]),
+        read_daily_lookup(spark, weather).select(*schemas.TABLES["city_weather"]),
+        read_neighborhoods(spark, polygons),
+    )
+
+
 def read_daily_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a weather or sun file. A broken one is an error: it would cost every row."""
+    """The records of a weather or sun file.
+
+    A broken file is an error, since it would cost every incident. So is a day listed twice, as in
+    a folder of several stations' files, since it would multiply that day's incidents.
+    """
     broken = F.raise_error(F.concat("file_name", F.lit(" is not a JSON array of objects")))
     records = F.coalesce(daily_records(F.col("body")), broken)
-    return checkpointed(read_whole_files(spark, path).select(F.inline(records)))
+    days = checkpointed(read_whole_files(spark, path).select(F.inline(records)))
+    listings = days.groupBy("iso_date").agg(F.count("iso_date").alias("times"))
+    if repeated := listings.where("times > 1").first():
+        raise ValueError(f"{path} lists the day {repeated.iso_date} more than once")
+    return days
 
 
 def read_neighborhoods(spark: SparkSession, path: str) -> DataFrame:
@@ -87,4 +133,5 @@ def read_neighborhoods(spark: SparkSession, path: str) -> DataFrame:
         _log.error("%s holds a polygon file that cannot be decoded; taking it as empty", path)
     shapes = files.select("file_name", F.posexplode("records").alias("position", "shape"))
     order = [F.asc("file_name"), F.asc("position")]
-    return with_position(shapes, "ordinal", [], order).select("ordinal", "shape.*")
+    ordinals = with_position(shapes.drop("shape"), "ordinal", [], order)
+    return shapes.join(ordinals, ["file_name", "position"]).select("ordinal", "shape.*")

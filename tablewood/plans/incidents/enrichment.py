@@ -5,6 +5,7 @@ lookups fit a broadcast, and the same code serves tables and streams.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,16 @@ class City:
         names = ("city_sun", "city_weather", "neighborhoods")
         return cls(*(read_table(spark, data_dir, name) for name in names))
 
+    @cached_property
+    def shapes(self) -> ShapeIndex:
+        """The index of the neighborhoods, built when first needed."""
+        return index_neighborhoods(self.neighborhoods)
+
+
+def index_neighborhoods(neighborhoods: DataFrame) -> ShapeIndex:
+    """Lay a table of neighborhoods on a grid, for joining points to them."""
+    return ShapeIndex.build(neighborhoods, "ordinal", "neighborhood", "wkt")
+
 
 def with_time_features(incidents: DataFrame, zone: str = CITY_ZONE) -> DataFrame:
     """Add the local hour, month and year, the weekend flag, and the UTC time and date."""
@@ -101,14 +112,13 @@ def join_daily(rows: DataFrame, lookup: DataFrame, found: str, how: str) -> Data
     return joined.withColumn(found, F.isnotnull("_day")).drop("_day")
 
 
-def with_containing_shapes(points: DataFrame, neighborhoods: DataFrame) -> DataFrame:
+def with_containing_shapes(points: DataFrame, neighborhoods: ShapeIndex) -> DataFrame:
     """Add ``shapes``: ordinal and name of every neighborhood around ``(x, y)``, in file order."""
-    index = ShapeIndex.build(neighborhoods, "ordinal", "neighborhood", "wkt")
-    return index.with_containing(points, F.col("x"), F.col("y"), "shapes")
+    return neighborhoods.with_containing(points, F.col("x"), F.col("y"), "shapes")
 
 
 def with_neighborhood(
-    incidents: DataFrame, neighborhoods: DataFrame, at_large: str = CITY_AT_LARGE
+    incidents: DataFrame, neighborhoods: ShapeIndex, at_large: str = CITY_AT_LARGE
 ) -> DataFrame:
     """Add the first ``neighborhood`` around the point, else ``at_large``; null without a point."""
     first = F.array_append(F.col("shapes.name"), at_large)[0]
@@ -127,7 +137,7 @@ def enrich(incidents: DataFrame, city: City) -> DataFrame:
         .transform(with_address_features)
         .transform(with_daylight, city.sun, "left")
         .transform(with_weather, city.weather, "left")
-        .transform(with_neighborhood, city.neighborhoods, city.at_large)
+        .transform(with_neighborhood, city.shapes, city.at_large)
     )
     kept = dict.fromkeys([*incidents.columns, "utc_date", *FEATURES, "reason"])
     return with_reason(enriched, _lookup_fault()).select(*kept)
@@ -212,7 +222,8 @@ def incident_weather_carried_forward(spark: SparkSession, data_dir: str) -> Data
 def incident_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first neighborhood, in file order, whose shape contains each incident's point."""
     incidents = spread(read_pooled(spark, data_dir, "incidents"))
-    located = with_neighborhood(incidents, read_table(spark, data_dir, "neighborhoods"))
+    shapes = index_neighborhoods(read_table(spark, data_dir, "neighborhoods"))
+    located = with_neighborhood(incidents, shapes)
     return located.select("source", "id", "x", "y", "neighborhood")
 
 

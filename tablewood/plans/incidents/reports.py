@@ -14,6 +14,7 @@ from tablewood.plans.incidents.enrichment import (
     CATEGORICAL_FEATURES,
     City,
     enriched_rows,
+    index_neighborhoods,
     with_address_features,
     with_daylight,
     with_neighborhood,
@@ -39,10 +40,10 @@ def incident_daylight_weather_counts(spark: SparkSession, data_dir: str) -> Data
 
 def neighborhood_top_categories(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """Each neighborhood's commonest categories, with their local share and lift over the city."""
-    located = with_neighborhood(
-        spread(_read_labelled(spark, data_dir)), read_table(spark, data_dir, "neighborhoods")
-    )
-    counted = located.groupBy("neighborhood", "category").agg(F.count("*").alias("incidents"))
+    shapes = index_neighborhoods(read_table(spark, data_dir, "neighborhoods"))
+    points = _read_labelled(spark, data_dir).groupBy("x", "y", "category").count()
+    located = with_neighborhood(points, shapes)
+    counted = located.groupBy("neighborhood", "category").agg(F.sum("count").alias("incidents"))
     counts = checkpointed(counted).where(F.isnotnull("neighborhood"))
     order = [F.desc("incidents"), F.asc("category")]
     local_share = F.col("incidents") / F.col("neighborhood_rows")

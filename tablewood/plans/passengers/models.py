@@ -1,5 +1,7 @@
 """Forests that predict survival, and a model that fills missing ages."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +79,10 @@ def passenger_forest_out_of_fold(
 
 
 def passenger_grid_search(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    grid: Sequence[ForestSettings] = SURVIVAL_GRID,
 ) -> DataFrame:
     """The area under ROC of 18 forest settings on each of 10 folds, with the best one marked.
 
@@ -87,10 +92,11 @@ def passenger_grid_search(
     stored = build_once(
         spark,
         f"{output}/learning",
+        data_dir,
         lambda path: store_learning_set(read_derived(spark, data_dir), path),
     )
     learning = LearningSet.load(spark, stored)
-    trials = tuning.cross_validate(learning, SURVIVAL_GRID, tuning.fold_auc, f"{output}/scores")
+    trials = tuning.cross_validate(learning, grid, tuning.fold_auc, f"{output}/scores")
     return tuning.fold_report(learning, trials, "auc")
 
 

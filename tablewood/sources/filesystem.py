@@ -62,14 +62,18 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"the output path {path} already exists")
 
 
-def build_once(spark: SparkSession, path: str, build: Callable[[str], object]) -> str:
+def build_once(spark: SparkSession, path: str, source: str, build: Callable[[str], object]) -> str:
     """The subfolder of ``path`` that ``build`` filled, calling it unless an earlier run finished.
 
+    ``source`` is the folder that it builds from; what was built from another one is refused.
     Every attempt gets a subfolder of its own, so a half-written one is never read or in the way.
     """
-    folder, marker = Folder(spark, path), "finished.json"
+    folder, marker, source = Folder(spark, path), "finished.json", Folder(spark, source).uri
     if marker not in folder.names():
         attempt = f"attempt-{uuid.uuid4().hex}"
         build(f"{path}/{attempt}")
-        folder.write_json(marker, attempt)
-    return f"{path}/{folder.read_json(marker)}"
+        folder.write_json(marker, {"attempt": attempt, "source": source})
+    finished = folder.read_json(marker)
+    if finished["source"] != source:
+        raise ValueError(f"{path} was built from {finished['source']}, not from {source}")
+    return f"{path}/{finished['attempt']}"

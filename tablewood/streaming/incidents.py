@@ -66,7 +66,7 @@ def start_weekly_counts(
     totals = (
         with_time_features(incidents.where(F.isnotnull("dates")), city.zone)
         .transform(with_daylight, city.sun, "left")
-        .transform(with_neighborhood, city.neighborhoods, city.at_large)
+        .transform(with_neighborhood, city.shapes, city.at_large)
         .withColumn("week_start", F.trunc(F.col("dates").cast("date"), "week"))
         .groupBy(key)
         .agg(*(tally.alias(name) for name, tally in tallies.items()))
@@ -134,7 +134,10 @@ def incident_stream_scoring(
     city = City.read(spark, data_dir)
     labelled = spread(read_table(spark, data_dir, "incidents_train"))
     model_path = build_once(
-        spark, f"{output}/model", lambda path: train_category_model(labelled, city, path, settings)
+        spark,
+        f"{output}/model",
+        data_dir,
+        lambda path: train_category_model(labelled, city, path, settings),
     )
     lines = stream_table(spark, data_dir, "incident_lines")
     stored = start_scoring(lines, city, model_path, output).finish()

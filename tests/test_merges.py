@@ -92,9 +92,34 @@ def test_an_unfinished_build_is_tried_again_and_a_finished_one_is_not(spark, out
         raise KeyboardInterrupt
 
     with pytest.raises(KeyboardInterrupt):
-        build_once(spark, output, fail)
-    built = build_once(spark, output, lambda path: Path(path).mkdir())
-    assert build_once(spark, output, fail) == built
+        build_once(spark, output, "data", fail)
+    built = build_once(spark, output, "data", lambda path: Path(path).mkdir())
+    assert build_once(spark, output, "./data/", fail) == built
+    with pytest.raises(ValueError, match="was built from"):
+        build_once(spark, output, "other data", fail)
+
+
+def test_a_small_batch_opens_only_the_files_that_can_match(spark, output, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "100"})
+    day = "date_add(DATE '2003-01-01', CAST(id % 400 AS INT)) AS day"
+    rows = spark.range(0, 4000, 1, 1).selectExpr("id DIV 400 AS station", day, "id")
+    VersionedTable(spark, output, ["station", "day"]).append(rows, Batch("history"))
+    table, scattered = VersionedTable(spark, output, ["station", "day"]), [3, 1850, 3999]
+
+    found = table.matching(rows.where(F.col("id").isin(scattered)))
+
+    assert sorted(row.id for row in found.collect()) == scattered
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (3, 40)
+
+
+def test_a_large_batch_is_matched_by_its_range(spark, output, counts, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_LISTED_KEY_BYTES", 0)
+    table = VersionedTable(spark, output, ["name"])
+    for number, name in enumerate(["a", "m", "z", None]):
+        table.append(counts({name: 1}), Batch("feed", number))
+    assert len(table.matching(counts({"b": 1, "z": 1})).inputFiles()) == 2
+    table.merge(counts({"z": 1, None: 1}), add_up)
+    assert stored(spark, output) == {"a": 1, "m": 1, "z": 2, None: 2}
 
 
 def test_pages_merge_in_any_order_and_any_number_of_times(spark, awkward_dir, output):

@@ -1,7 +1,11 @@
-"""The forests with their real settings, judged on rows that they did not learn from."""
+"""The forests, judged on rows that they did not learn from.
+
+The costly ones run with small settings by default, and with their real ones under ``-m slow``.
+"""
 
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 from statistics import fmean, pstdev
 
 import pytest
@@ -23,6 +27,15 @@ from tests.support import (
     write_tables,
 )
 
+SMALL_FOREST = replace(incident_models.CATEGORY_FOREST, trees=6, max_depth=4, groves=2)
+SMALL_SEARCH = replace(SMALL_FOREST, max_rows=3000, groves=1)
+
+
+def small_and_full(**small):
+    """Runs a test with the ``small`` arguments, and slowly with the job's own defaults."""
+    full = pytest.param({}, marks=pytest.mark.slow, id="full")
+    return pytest.mark.parametrize("options", [pytest.param(small, id="small"), full])
+
 
 def column(rows, name):
     return [row[name] for row in rows]
@@ -91,39 +104,59 @@ def test_ages_with_next_to_nothing_known(spark, tmp_path, known, filled):
     assert ages.first().filled_age == pytest.approx(filled)
 
 
-@pytest.mark.slow
-def test_survival_grid_search(spark, sample_dir, empty_dir, output):
-    report = records(passenger_models.passenger_grid_search(spark, sample_dir, output))
+def assert_resumes_without_fitting(search, report, sample_dir, empty_dir, monkeypatch):
+    monkeypatch.delattr("tablewood.operators.training._GroveLearner")
+    assert records(search(sample_dir)) == report
+    with pytest.raises(ValueError, match="was built from"):
+        search(empty_dir)
+
+
+@small_and_full(grid=passenger_models.SURVIVAL_GRID[:2])
+def test_survival_grid_search(spark, sample_dir, empty_dir, output, monkeypatch, options):
+    def search(folder):
+        return passenger_models.passenger_grid_search(spark, folder, output, **options)
+
+    report = records(search(sample_dir))
 
-    means = set(column(report, "mean_auc"))
-    assert len(report) == 180 and len(means) > 1 and 0.7 < min(means) < max(means) < 0.96
+    means, settings = set(column(report, "mean_auc")), 2 if options else 18
+    keys = {(row["max_bins"], row["max_depth"], row["impurity"], row["fold"]) for row in report}
+    assert list(report[0])[4:] == ["validation_rows", "auc", "mean_auc", "is_best"]
+    assert len(report) == len(keys) == 10 * settings and 0.7 < min(means) < max(means) < 0.96
     assert [row["mean_auc"] for row in report if row["is_best"]] == [max(means)] * 10
-    assert sum(column(report, "validation_rows")) == 18 * len(learnable_passengers(sample_dir))
-    assert records(passenger_models.passenger_grid_search(spark, empty_dir, output)) == report
+    assert sum(column(report, "validation_rows")) == settings * len(learnable_passengers(sample_dir))
+    assert_resumes_without_fitting(search, report, sample_dir, empty_dir, monkeypatch)
 
 
-@pytest.mark.slow
-def test_category_out_of_fold(spark, sample_dir):
-    scored = records(incident_models.incident_forest_out_of_fold(spark, sample_dir))
+@small_and_full(settings=SMALL_FOREST)
+def test_category_out_of_fold(spark, sample_dir, options):
+    scored = records(incident_models.incident_forest_out_of_fold(spark, sample_dir, **options))
+    assert list(scored[0])[:5] == ["dates", "pd_district", "address", "category", "fold"]
+    assert all(0.3 < n / len(scored) < 0.37 for n in Counter(column(scored, "fold")).values())
     truths, guesses = column(scored, "category"), column(scored, "predicted_category")
     assert Counter(truths) == Counter(column(learnable_incidents(sample_dir), "category"))
     assert set(guesses) <= set(truths) and 0.25 < weighted_f1(truths, guesses) < 0.7
 
 
-@pytest.mark.slow
-def test_category_grid_search(spark, sample_dir, empty_dir, output):
-    report = records(incident_models.incident_grid_search(spark, sample_dir, output))
+@small_and_full(grid=tuning.settings_grid(SMALL_SEARCH, impurity=("entropy", "gini")))
+def test_category_grid_search(spark, sample_dir, empty_dir, output, monkeypatch, options):
+    def search(folder):
+        return incident_models.incident_grid_search(spark, folder, output, **options)
 
+    report = records(search(sample_dir))
+
+    assert list(report[0]) == ["impurity", "fold", "validation_rows", "f1", "mean_f1", "is_best"]
+    assert len({(row["impurity"], row["fold"]) for row in report}) == 6
+    assert report[0]["mean_f1"] == pytest.approx(fmean(column(report[:3], "f1")))
     means = column(report, "mean_f1")
     assert len(report) == 6 and 0.25 < min(means) <= max(means) < 0.7
     assert [row["mean_f1"] for row in report if row["is_best"]] == [max(means)] * 3
     assert sum(column(report, "validation_rows")) == 2 * len(learnable_incidents(sample_dir))
-    assert records(incident_models.incident_grid_search(spark, empty_dir, output)) == report
+    assert_resumes_without_fitting(search, report, sample_dir, empty_dir, monkeypatch)
 
 
-@pytest.mark.slow
-def test_place_matters_most_to_the_category_forest(spark, sample_dir):
-    report = records(incident_models.incident_feature_importances(spark, sample_dir))
+@small_and_full(settings=SMALL_FOREST)
+def test_place_matters_most_to_the_category_forest(spark, sample_dir, options):
+    report = records(incident_models.incident_feature_importances(spark, sample_dir, **options))
     shares = {row["feature"]: row["importance"] for row in report}
     assert [(row["slot"], row["feature"]) for row in report] == list(enumerate(FEATURES))
     assert sum(shares.values()) == pytest.approx(1)
@@ -131,10 +164,10 @@ def test_place_matters_most_to_the_category_forest(spark, sample_dir):
     assert shares["pd_district"] > shares["weekend"]
 
 
-@pytest.mark.slow
-def test_category_probabilities(spark, sample_dir, output):
+@small_and_full(settings=SMALL_FOREST)
+def test_category_probabilities(spark, sample_dir, output, options):
     job = incident_models.incident_category_probabilities
-    scored = records(job(spark, sample_dir, output, single_file=True))
+    scored = records(job(spark, sample_dir, output, single_file=True, **options))
 
     labels = sorted(run_sql(sample_dir, INCIDENT_LABELS)["category"].to_pylist())
     learned = Counter(column(learnable_incidents(sample_dir), "category"))
@@ -156,9 +189,10 @@ def test_category_probabilities(spark, sample_dir, output):
     }
 
 
-@pytest.mark.slow
-def test_ablation(spark, sample_dir):
-    report = records(incident_models.incident_enrichment_ablation(spark, sample_dir))
+@small_and_full(settings=SMALL_SEARCH)
+def test_ablation(spark, sample_dir, options):
+    report = records(incident_models.incident_enrichment_ablation(spark, sample_dir, **options))
+    assert column(report, "feature_set") == ["all", "no_daylight", "no_weather", "no_neighborhood"]
     means = column(report, "mean_f1")
     assert column(report, "feature_count") == [14, 13, 12, 13]
     assert set(column(report, "learning_rows")) == {len(learnable_incidents(sample_dir))}
@@ -166,9 +200,9 @@ def test_ablation(spark, sample_dir):
     assert column(report, "f1_loss") == [means[0] - mean for mean in means]
 
 
-@pytest.mark.slow
-def test_backward_elimination(spark, sample_dir):
-    steps = records(incident_models.incident_backward_elimination(spark, sample_dir))
+@small_and_full(settings=SMALL_SEARCH)
+def test_backward_elimination(spark, sample_dir, options):
+    steps = records(incident_models.incident_backward_elimination(spark, sample_dir, **options))
     [selected] = [step for step in steps if step["is_selected"]]
     assert column(steps, "feature_count") == list(range(14, 14 - len(steps), -1))
     assert all(column(steps[:-1], "holds")) and selected["step"] >= len(steps) - 2

@@ -46,10 +46,9 @@ def test_vocabulary_ties_sort_as_text_and_unknown_values_share_the_spare_index(s
     assert dict(encoded.collect()) == {7: 0, 10: 1, 2: 2, 99: 3, None: 3}
 
 
-def test_too_many_labels_are_refused_not_cut(spark, monkeypatch):
-    monkeypatch.setattr(vocabulary, "MAX_LABELS", 5)
+def test_too_many_labels_are_refused_not_cut(spark):
     with pytest.raises(ValueError, match="at most 5"):
-        vocabulary.collect_labels(spark.range(6), F.asc("id"))
+        vocabulary.collect_labels(spark.range(6), F.asc("id"), max_labels=5)
 
 
 @pytest.mark.parametrize(

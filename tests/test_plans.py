@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tablewood import workspace
 from tablewood.operators import ranking
 from tablewood.operators.vocabulary import Vocabularies
-from tablewood.plans.incidents import enrichment, reports, sql, vectors
+from tablewood.plans.incidents import audits, enrichment, reports, sql, vectors
 from tablewood.plans.lookups.fetches import latest_per_day
-from tablewood.plans.lookups.weather import DAILY_VALUES, decode_pages
+from tablewood.plans.lookups.weather import DAILY_VALUES, decode_pages, weather_observations
 from tablewood.sources.deliveries import parse_incident_lines
 from tablewood.sources.tables import read_table, spread
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, write_tables
 
 
 @pytest.fixture
@@ -53,6 +53,31 @@ def test_pages_are_parsed_once_and_never_shuffled(spark, tiny_dir, plan):
     assert (text.count("regexp_replace"), text.count("regexp_extract_all")) == (1, 2)
 
 
+def shuffled_columns(frame, capsys):
+    """The input columns of each shuffle in the plan."""
+    frame.explain("formatted")
+    return re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+
+
+def test_the_audit_shuffles_digests_and_no_text(spark, tiny_dir, capsys):
+    shuffles = shuffled_columns(audits.incident_input_audit(spark, tiny_dir), capsys)
+    assert any("digest" in columns for columns in shuffles)
+    assert not any(re.search(r"\b(descript|resolution|address)#", columns) for columns in shuffles)
+
+
+@pytest.mark.parametrize("fetch_ids, shuffles", [([1, 2, 3], 0), ([1, 2, 2], 1)])
+def test_only_the_bodies_of_repeated_fetches_are_shuffled(
+    spark, tmp_path, plan, capsys, fetch_ids, shuffles
+):
+    pages = [{"fetch_id": n, "body": "\nheader\nline"} for n in fetch_ids]
+    lines = weather_observations(spark, write_tables(tmp_path, weather_pages=pages))
+    wide = [names for names in shuffled_columns(lines, capsys) if re.search("body|max", names)]
+    assert len(wide) == shuffles
+    picked = re.findall(r"partial_max\(struct.*\n.*Sort.*\n.*BroadcastHashJoin.*LeftSemi", plan(lines))
+    assert len(picked) == shuffles
+    assert lines.count() == len(set(fetch_ids))
+
+
 def test_lines_are_split_once(spark, tiny_dir, plan):
     text = plan(parse_incident_lines(read_table(spark, tiny_dir, "incident_lines")))
     assert text.count("regexp_extract_all") == 1

@@ -97,3 +97,14 @@ def test_index_grows_with_the_edges_not_with_the_area(spark):
     index = build_index(spark, shapes)
     assert index.cells.count() < 200
     assert sum(index.bytes_by_cell_size.values()) < joins.BROADCAST_LIMIT_BYTES
+
+
+def test_a_hot_cell_is_split_without_adaptive_execution(spark, no_broadcasts, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    index = build_index(spark, ["POLYGON ((0 0, 9 0, 9 9, 0 9, 0 0))"])
+    points = spark.range(8000).withColumns({"x": F.col("id") * 0 + 4.0, "y": F.lit(4.0)})
+
+    located = index.with_containing(points, F.col("x"), F.col("y"), "shapes")
+
+    tasks = located.groupBy(F.spark_partition_id()).agg(F.sum(F.size("shapes"))).collect()
+    assert sum(rows for _, rows in tasks) == 8000 and max(rows for _, rows in tasks) < 2000

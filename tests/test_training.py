@@ -1,20 +1,23 @@
 """How forests are grown, tuned, resumed and saved, on a small table with a planted rule."""
 
+import json
 import random
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tablewood.operators import training, tuning
 from tablewood.operators.encoding import Encoder
 from tablewood.operators.forest import Forest, ForestSettings
-from tablewood.operators.training import LearningSet, Sizing, fit_forest
+from tablewood.operators.training import Fit, LearningSet, fit_forest
 from tablewood.operators.vocabulary import Vocabularies
 from tests.support import pairwise_auc, records, weighted_f1
 
 SMALL = ForestSettings(trees=7, max_depth=3)
+IN_GROVES = replace(SMALL, groves=3)
 SCHEMA = "colour string, size double, noise double, flat double, label_index int"
 
 
@@ -36,9 +39,12 @@ def learning(spark, tmp_path_factory):
     return learning_set(spark, rows, tmp_path_factory.mktemp("learning"))
 
 
-@pytest.fixture
-def three_groves(monkeypatch):
-    monkeypatch.setattr(Sizing, "choose", lambda **_: Sizing(2, 4, 3))
+def noisy_rows(count):
+    draw = random.Random(12)
+    return [
+        (str(draw.randrange(300)), size, draw.random(), 1.0, int(draw.random() < size))
+        for size in (draw.random() for _ in range(count))
+    ]
 
 
 def test_metrics_agree_with_out_of_fold_predictions(learning, output):
@@ -65,8 +71,8 @@ def test_a_held_out_label_does_not_leak(spark, tmp_path):
     assert 0.4 < area < 0.6
 
 
-def test_groves_make_up_one_forest_of_distinct_trees(learning, three_groves):
-    forest = fit_forest(learning, SMALL)
+def test_groves_make_up_one_forest_of_distinct_trees(learning):
+    forest = fit_forest(learning, IN_GROVES)
 
     trees = [tree for grove in forest.groves for tree in grove.trees]
     shapes = {tree.toDebugString.split("\n", 1)[1] for tree in trees}
@@ -80,8 +86,8 @@ def test_groves_make_up_one_forest_of_distinct_trees(learning, three_groves):
     assert shares["colour"] > shares["size"] > shares["noise"] > shares["flat"] == 0
 
 
-def test_a_loaded_forest_scores_as_the_fitted_one(spark, learning, three_groves, output):
-    fitted = fit_forest(learning, replace(SMALL, dropped_features=("noise",)))
+def test_a_loaded_forest_scores_as_the_fitted_one(spark, learning, output):
+    fitted = fit_forest(learning, replace(IN_GROVES, dropped_features=("noise",)))
     fitted.save(output)
     colours = ("2", "new", None)
     rows = [(colour, size, None, 1.0, None) for colour in colours for size in (0.9, None)]
@@ -147,7 +153,49 @@ def test_nothing_to_learn_from_is_an_error(spark, tmp_path):
         fit_forest(learning_set(spark, [("red", 1.0, 1.0, 1.0, None)], tmp_path), SMALL)
 
 
-@pytest.mark.parametrize("cells", [16_000, 60_000_000])
-def test_rows_that_fill_the_cluster_are_fitted_whole_and_in_turn(cells):
-    sizing = Sizing.choose(rows=10**12, cores=8000, forests=6, histogram_cells=cells)
-    assert sizing.partitions >= 10**5 and (sizing.fits_at_once, sizing.groves) == (1, 1)
+@pytest.mark.parametrize("max_rows", [None, 300])
+def test_scores_depend_on_neither_company_nor_stops_nor_cores_nor_layout(
+    spark, tmp_path, monkeypatch, max_rows
+):
+    monkeypatch.setattr(training, "PARTITION_ROWS", 250)
+    deep = ForestSettings(trees=4, max_depth=10, max_bins=2089, groves=2, max_rows=max_rows)
+    rows = noisy_rows(700)
+    learning = learning_set(spark, rows, tmp_path / "rows", folds=2)
+
+    def scores(learning, grid, name):
+        return tuning.cross_validate(learning, grid, tuning.fold_auc, str(tmp_path / name))[-1].scores
+
+    def score(fit, forest):
+        return tuning.fold_auc(forest, learning, fit.held_out)
+
+    alone = [training.fit_forests(learning, [Fit(deep, n)], score)[0] for n in learning.folds]
+    assert scores(learning, [SMALL, deep], "search") == pytest.approx(alone, abs=1e-12)
+    for file in (tmp_path / "search").glob("fit-*"):
+        if json.loads(file.read_text())["held_out"] == 1:
+            file.unlink()
+    assert scores(learning, [deep], "search") == pytest.approx(alone, abs=1e-12)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    relaid = learning_set(spark, rows[::-1], tmp_path / "reversed", folds=2)
+    assert scores(relaid, [deep], "two cores") == pytest.approx(alone, abs=1e-12)
+    assert all(0.5 < area < 0.95 for area in alone)
+
+
+def test_a_bounded_fit_learns_from_so_many_rows_and_says_so(spark, tmp_path, output, monkeypatch):
+    fitted, fit = [], training._GroveLearner.fit
+
+    def noting_fit(learner, rows):
+        drawn = round(rows.count() * learner.getSubsamplingRate())
+        fitted.append((drawn, {row.fold for row in rows.collect()}))
+        return fit(learner, rows)
+
+    monkeypatch.setattr(training._GroveLearner, "fit", noting_fit)
+    learning = learning_set(spark, noisy_rows(400) + noisy_rows(1) * 900, tmp_path / "rows")
+    tuning.cross_validate(learning, [replace(SMALL, max_rows=100)], tuning.fold_f1, output)
+
+    assert sorted((rows, *({0, 1, 2} - folds)) for rows, folds in fitted) == [
+        (100, held_out) for held_out in range(3)
+    ]
+    for file in Path(output).glob("fit-*"):
+        stored = json.loads(file.read_text())
+        assert stored["rows_used"] == 100
+        assert stored["bins_used"] == learning.encoder.most_categories > SMALL.max_bins

@@ -3,6 +3,7 @@
 import json
 import random
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -11,9 +12,9 @@ from tablewood import cli
 from tablewood.operators.forest import ForestSettings
 from tablewood.operators.tuning import settings_grid
 from tablewood.plans.incidents import category_job
-from tablewood.plans.incidents.enrichment import FEATURES, with_neighborhood
+from tablewood.plans.incidents.enrichment import FEATURES, index_neighborhoods, with_neighborhood
 from tablewood.plans.passengers.survival_job import predict_survival
-from tests.support import csv_rows
+from tests.support import csv_rows, write_tables
 
 GRID = settings_grid(ForestSettings(trees=15), max_depth=(0, 4))
 
@@ -128,7 +129,7 @@ def test_category_job(spark, write, output):
 
 def test_an_undecodable_polygon_file_is_reported_and_taken_as_empty(spark, write, caplog):
     shapes = category_job.read_neighborhoods(spark, write("cut.json", '[{"name": "A", "poly'))
-    located = with_neighborhood(spark.sql("SELECT 1d AS x, 1d AS y"), shapes)
+    located = with_neighborhood(spark.sql("SELECT 1d AS x, 1d AS y"), index_neighborhoods(shapes))
     assert located.first().neighborhood == "SF"
     assert "cut.json" in caplog.text
 
@@ -138,6 +139,23 @@ def test_an_undecodable_daily_lookup_stops_the_job(spark, write):
         category_job.read_daily_lookup(spark, write("cut.json", '[{"date": "2003-01-01"},'))
 
 
+def test_a_lookup_that_repeats_a_day_stops_the_job(spark, write, tmp_path):
+    for station in "ab":
+        write(f"{station}.json", '[{"date": "2003-01-01"}, {"date": null}]')
+    assert category_job.read_daily_lookup(spark, str(tmp_path / "a.json")).count() == 2
+    with pytest.raises(ValueError, match="2003-01-01 more than once"):
+        category_job.read_daily_lookup(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("feed, table", [("weather", "weather_pages"), ("sun", "sun_replies")])
+def test_a_station_without_a_usable_day_gets_an_empty_array(spark, tmp_path, output, feed, table):
+    failed = {"fetch_id": 1, "station_id": 7, "obs_date": date(2003, 1, 1), "body": None}
+    downloads = f"{write_tables(tmp_path / 'data', **{table: [failed]})}/{table}.parquet"
+    cli.main([f"{feed}-lookup", downloads, "2003-01-01", "2003-01-02", output], spark)
+    [file] = Path(output, "lookup", "station_id=7").glob("part-*")
+    assert json.loads(file.read_text()) == []
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, tiny_dir, output, capsys):
     cli.main(["list"])
     assert "district_top_streets\n    The streets with the most" in capsys.readouterr().out
