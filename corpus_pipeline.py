@@ -88,7 +88,10 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         table = build_once(
-            spark, f"{output}/{name}", lambda path: stage(spark, docs, sf_dir).write.parquet(path)
+            spark,
+            f"{output}/{name}",
+            sf_dir,
+            lambda path: stage(spark, docs, sf_dir).write.parquet(path),
         )
         docs = spark.read.parquet(table)
     return docs
