@@ -26,9 +26,9 @@ def thread_messages(messages: DataFrame, min_characters: int = 12) -> DataFrame:
     ``messages`` has ``message_id``, ``sent_at`` (of any ordered type), ``author`` and ``text``.
     Passages of fewer than ``min_characters`` letters and digits link nothing. A passage's original
     is the earliest message that has it outside quotes, and only later messages can reply to that.
-    Each passage votes for its original with its length, divided by the number of messages that
-    wrote it, so boilerplate counts for little. The best supported original of the shallowest level
-    is the parent; deeper levels bridge a message that the archive lacks. Ties take the latest.
+    The parent is an original of the shallowest level that has one; deeper levels bridge a message
+    that the archive lacks. Among several, the one whose passage the fewest messages wrote wins, so
+    boilerplate decides nothing, then the one most quoted from, then the latest.
 
     Returns per message its four columns, ``text`` without quotes and the lines that introduce
     them, and ``parent_id``, the ``quote_level`` that gave it, ``conversation_id`` (the first
@@ -137,9 +137,9 @@ def _parents(passages: DataFrame) -> DataFrame:
     support = (
         traced.where(~is_own & (F.col("original") < place))
         .groupBy("message_id", "level", "original")
-        .agg(F.sum((F.col("length") / F.col("writers")).cast("decimal(24, 12)")).alias("votes"))
+        .agg((-F.min("writers")).alias("rarity"), F.sum("length").alias("quoted"))
     )
-    best = F.max(F.struct((-F.col("level")).alias("height"), "votes", "original"))
+    best = F.max(F.struct((-F.col("level")).alias("height"), "rarity", "quoted", "original"))
     return support.groupBy("message_id").agg(
         best["original"]["message_id"].alias("parent_id"), (-best["height"]).alias("quote_level")
     )
