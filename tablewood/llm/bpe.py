@@ -63,7 +63,8 @@ class BytePairCodec:
 
         There are no special tokens. Of two equally ranked pairs the left one merges first. A null
         or empty text has no tokens, and a long one is encoded whole. Rows are independent, so
-        repeated rows and null ids pass through, and no rows give no rows. Other columns are ignored.
+        repeated rows and null ids pass through, and no rows give no rows. Other columns are
+        ignored.
         """
         columns = "doc_id bigint, ids array<int>, offsets array<int>"
         return id_and_text(docs).mapInArrow(self._encode_batches, columns)
@@ -75,7 +76,8 @@ class BytePairCodec:
         Rows are independent and other columns are ignored, as in :meth:`encode`.
         """
         rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").try_cast("array<int>"))
-        return rows.mapInArrow(self._decode_batches, "doc_id bigint, ids array<int>, decoded binary")
+        columns = "doc_id bigint, ids array<int>, decoded binary"
+        return rows.mapInArrow(self._decode_batches, columns)
 
     def _encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = PieceCache(self._encode_pieces, capacity=32 * MEGABYTE)
@@ -90,10 +92,10 @@ class BytePairCodec:
 
     def _decode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, "ids", MEGABYTE):
-            ids, lengths = batch["ids"].flatten().fill_null(-1).to_numpy(), list_lengths(batch["ids"])
+            ids = batch["ids"].flatten().fill_null(-1).to_numpy()
             tokens = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
             data, token_offsets = flat_bytes(tokens)
-            bounds = offsets_of(lengths)
+            bounds = offsets_of(list_lengths(batch["ids"]))
             unknown = np.diff(offsets_of(tokens.is_null().to_numpy(zero_copy_only=False))[bounds])
             decoded = pc.if_else(unknown == 0, binary_array(data, token_offsets[bounds]), None)
             yield batch.append_column("decoded", decoded)
@@ -124,7 +126,8 @@ class BytePairCodec:
             ranks = np.full(len(active), _NO_MERGE)
             ranks[:-1] = self._merged[self._pairs.get_indexer(current[:-1] << 32 | current[1:])]
             ranks[:-1][is_head[1:]] = _NO_MERGE
-            best = np.minimum.reduceat(ranks << 32 | np.arange(len(active)), np.flatnonzero(is_head))
+            rank_and_place = ranks << 32 | np.arange(len(active))
+            best = np.minimum.reduceat(rank_and_place, np.flatnonzero(is_head))
             can_merge = best >> 32 != _NO_MERGE
             left = best[can_merge] & 0xFFFFFFFF
             ids[active[left]] = ranks[left]

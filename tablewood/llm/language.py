@@ -90,8 +90,8 @@ class LanguageModel:
             votes = np.zeros((len(batch), len(self.languages)))
             np.add.at(votes, text, self.network.probabilities(windows) * share[:, None])
             score = np.minimum(votes.max(axis=1), 1.0)
-            language = names.take(np.where(score > 0, votes.argmax(axis=1), len(self.languages)))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": language, "score": score})
+            best = names.take(np.where(score > 0, votes.argmax(axis=1), len(self.languages)))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": best, "score": score})
 
 
 def _has_letter(text: Column) -> Column:

@@ -39,7 +39,7 @@ def scan_licenses(
     takes its best template if that reaches ``threshold``; a tie takes the first licence by name.
     The templates become part of the plan and may hold ``MAX_TEMPLATE_CHARACTERS`` in all.
 
-    Returns per row ``doc_id``, the distinct ``licenses`` found in sorted order, the ``best_license``
+    Returns per row ``doc_id``, the distinct ``licenses`` in sorted order, the ``best_license``
     with its ``dice`` (null if there is none), and all distinct ``matches``, best first.
 
     A null or empty text matches nothing. Rows are independent, so repeated rows and null ids pass

@@ -161,7 +161,9 @@ class MinHash:
         return buckets.view(np.int64)
 
 
-def near_duplicates(docs: DataFrame, method: MinHash = MinHash(), block_rows: int = 512) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, method: MinHash = MinHash(), block_rows: int = 512
+) -> DataFrame:
     """Group documents that are connected by chains of near copies.
 
     Documents with equal sets are folded into their first. The others are linked in two passes:

@@ -17,7 +17,9 @@ from tablewood.llm.batches import offsets_of, owners, ranges
 BLOCK_VALUES = 128
 
 _PLANE_BYTES = BLOCK_VALUES // 8
-_HEADER = np.dtype([("minimum", "<u4"), ("width", "u1"), ("exceptions", "u1"), ("high_bytes", "u1")])
+_HEADER = np.dtype(
+    [("minimum", "<u4"), ("width", "u1"), ("exceptions", "u1"), ("high_bytes", "u1")]
+)
 
 
 def pack_blocks(values: np.ndarray, percentile: float = 90) -> tuple[np.ndarray, np.ndarray]:

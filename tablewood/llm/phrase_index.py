@@ -20,8 +20,8 @@ _CANDIDATE_BYTES = 64
 
 def words_of(text: Column) -> Column:
     """The words of a text with A-Z lower-cased; null has none."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(WORD), 0)
 
 
 @dataclass(frozen=True)

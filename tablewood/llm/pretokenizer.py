@@ -48,9 +48,8 @@ class Pretokenizer:
         functions = list(_transition_functions())
         number = {function: place for place, function in enumerate(functions)}
         self._function_of = np.array([number[_function_of(kind)] for kind in CLASSES], np.int32)
-        self._composed = np.array(
-            [[number[_then(first, second)] for second in functions] for first in functions], np.int32
-        )
+        composed = [[number[_then(first, second)] for second in functions] for first in functions]
+        self._composed = np.array(composed, np.int32)
         self._state_of = np.array([function[IDLE] for function in functions], np.int32)
         self._starts = np.array([_starts_piece(*three) for three in product(STATES, repeat=3)])
 

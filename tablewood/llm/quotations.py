@@ -79,7 +79,8 @@ def _lines(text: Column) -> Column:
 
     def parsed(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("text"))
+        unmarked = F.regexp_replace(line, _QUOTE_MARKS, "")
+        return F.struct(level.alias("level"), unmarked.alias("text"))
 
     def without_attributions(lines: Column) -> Column:
         def is_content(line: Column, at: Column) -> Column:
@@ -111,7 +112,8 @@ def _passages(messages: DataFrame, min_characters: int) -> DataFrame:
 
         return F.transform(F.array_distinct(lines.getField("level")), at_level)
 
-    levels = messages.select("message_id", "sent_at", F.inline(let(_lines(F.col("text")), by_level)))
+    texts = let(_lines(F.col("text")), by_level)
+    levels = messages.select("message_id", "sent_at", F.inline(texts))
     sentences = F.split(F.lower("text"), _SENTENCE_END)
     normalised = F.transform(sentences, lambda it: F.regexp_replace(it, _NOT_A_WORD, ""))
     passages = levels.withColumn("text", F.explode(F.array_distinct(normalised))).select(
@@ -146,7 +148,7 @@ def _parents(passages: DataFrame) -> DataFrame:
 
 
 def _ancestry(parents: DataFrame) -> DataFrame:
-    """Each reply's first ``ancestor`` and its ``depth`` below it, doubling the reach at each step."""
+    """Each reply's first ``ancestor`` and ``depth`` below it; every step doubles the reach."""
     reach = parents.select(
         "message_id",
         F.col("parent_id").alias("ancestor"),

@@ -46,8 +46,8 @@ def top_inner_products(
     """
     if k < 1 or tile_values < 1 or fan_in < 2:
         raise ValueError("k and tile_values must be at least 1, and fan_in at least 2")
-    element_types = (side.schema["embedding"].dataType.elementType for side in (queries, candidates))
-    is_exact = all(isinstance(element, IntegralType) for element in element_types)
+    vector_types = (side.schema["embedding"].dataType for side in (queries, candidates))
+    is_exact = all(isinstance(vector.elementType, IntegralType) for vector in vector_types)
     number = "bigint" if is_exact else "double"
     queries, blocks = _in_blocks(queries, number, tile_values, "block")
     candidates, shards = _in_blocks(candidates, number, tile_values, "shard")
@@ -60,16 +60,15 @@ def top_inner_products(
         return rows.withColumn(name, numbers).groupBy("block", "shard")
 
     tiles = for_every(queries, "shard", shards).cogroup(for_every(candidates, "block", blocks))
-    lists = tiles.applyInArrow(
-        search_tile, f"query_id bigint, shard int, best array<struct<cost: {number}, vec_id: bigint>>"
-    )
+    entry = f"struct<cost: {number}, vec_id: bigint>"
+    lists = tiles.applyInArrow(search_tile, f"query_id bigint, shard int, best array<{entry}>")
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
     while shards > 1:
         parent = F.floor(F.col("shard") / fan_in).alias("shard")
         lists, shards = lists.groupBy("query_id", parent).agg(merged), math.ceil(shards / fan_in)
-    return lists.select("query_id", F.posexplode(F.sort_array("best"))).select(
-        "query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", (-F.col("col.cost")).alias("score")
-    )
+    ranked = lists.select("query_id", F.posexplode(F.sort_array("best")).alias("place", "entry"))
+    rank, score = F.col("place") + 1, -F.col("entry.cost")
+    return ranked.select("query_id", rank.alias("rank"), "entry.vec_id", score.alias("score"))
 
 
 def _in_blocks(rows: DataFrame, number: str, values: int, name: str) -> tuple[DataFrame, int]:

@@ -56,7 +56,8 @@ def table(spark, rows, columns):
 
 
 def documents(spark, rows):
-    return table(spark, rows.items() if isinstance(rows, dict) else rows, "doc_id long, text string")
+    pairs = rows.items() if isinstance(rows, dict) else rows
+    return table(spark, pairs, "doc_id long, text string")
 
 
 def texts_in(folder):

@@ -65,7 +65,8 @@ def test_without_examples_nothing_is_determined(spark):
 
 
 def test_held_out_accuracy_on_the_whole_table(spark, sample_dir):
-    predicted, docs = by_id(document_languages(spark, sample_dir)), table_rows(sample_dir, "documents")
+    predicted = by_id(document_languages(spark, sample_dir))
+    docs = table_rows(sample_dir, "documents")
     held_out = [doc for doc in docs if zlib.crc32(str(doc["doc_id"]).encode()) % 3 == 1]
     assert len(predicted) == len(docs)
     assert {n for n, row in predicted.items() if row["held_out"]} == {d["doc_id"] for d in held_out}

@@ -4,7 +4,16 @@ from tablewood.llm.license_templates import TEMPLATES
 from tablewood.llm.licenses import scan_licenses
 from tablewood.llm.queries import document_licenses
 from tests.llm import brute_force
-from tests.llm.samples import LONG_TEXT, ODD_ROWS, by_id, documents, edited, prose, runs_python, texts_in
+from tests.llm.samples import (
+    LONG_TEXT,
+    ODD_ROWS,
+    by_id,
+    documents,
+    edited,
+    prose,
+    runs_python,
+    texts_in,
+)
 
 NOTICES = {
     "Released under the MIT License": "MIT",
@@ -30,7 +39,8 @@ def test_the_score_is_the_dice_coefficient_and_the_threshold_decides(spark):
     template = prose(1, 120)
     first, second, *middle, before_last, last = template.split()
     texts = {
-        n: f"{first} {second} {edited(' '.join(middle), n, n)} {before_last} {last}" for n in range(20)
+        n: f"{first} {second} {edited(' '.join(middle), n, n)} {before_last} {last}"
+        for n in range(20)
     }
     texts[20] = " ".join(middle[:60])
     found = by_id(scan_licenses(documents(spark, texts), [("Made-Up", template)], max_gap=30))

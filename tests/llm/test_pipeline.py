@@ -28,8 +28,9 @@ PLANTED = {
 def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     texts = [*ODD_ROWS, *(CLEAN | TOXIC | PLANTED).items()]
+    docs = [(n, text, None, "web", len(text) if text else None) for n, text in texts]
     tables = {
-        "documents": ([(n, text, None, "web", text and len(text) or None) for n, text in texts], COLUMNS),
+        "documents": (docs, COLUMNS),
         "labels": ([(n, int(n in TOXIC)) for n in [*CLEAN, *TOXIC][:-2]], "doc_id long, toxic int"),
         "benchmark": ([(1, LEAK)], "item_id long, text string"),
     }
@@ -52,7 +53,7 @@ def test_each_stage_removes_its_planted_cases_and_a_rerun_repeats_none(spark, fo
         written = spark.read.parquet(f"{output}/{stage}/attempt-*")
         assert written.dtypes == table(spark, [], COLUMNS).dtypes[:5]
         assert {n: tuple(row.values())[1:] for n, row in by_id(written).items()} == {
-            n: (text, None, "web", text and len(text) or None) for n, text in expected.items()
+            n: (text, None, "web", len(text) if text else None) for n, text in expected.items()
         }
     library = brute_force.tiktoken_encoding(tokenizer_file(RANK_FILE))
     assert {n: row["ids"] for n, row in encoded.items()} == {

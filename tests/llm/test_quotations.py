@@ -19,10 +19,11 @@ def places(threaded):
 
 
 def test_nested_rewrapped_and_partial_quotes_make_a_conversation(spark):
+    rewrapped = "> HOW do I prune an\r\n> apple tree in winter?"
     rows = [
         ("other", 0, "cy", f"Tomatoes need more sun.\n\n{FOOTER}"),
         ("ask", 1, "al", f"{QUESTION}\n\n{FOOTER}"),
-        ("answer", 2, "bo", f"al wrote:\r\n> HOW do I prune an\r\n> apple tree in winter?\r\n\r\n{ANSWER}"),
+        ("answer", 2, "bo", f"al wrote:\r\n{rewrapped}\r\n\r\n{ANSWER}"),
         ("thanks", 3, "al", f"Thanks!\n\nbo wrote:\n\n> al wrote:\n> > {QUESTION}\n>\n> {ANSWER}"),
         ("aside", 4, "di", f"> Mine is ten years old.\nSo is mine.\n> {FOOTER}\nI wrote: 2 > 1."),
         ("bridge", 5, "ed", f">> {ANSWER}\n> A reply that the archive has lost.\nAgreed."),
@@ -50,7 +51,7 @@ def test_a_long_chain_and_a_much_quoted_message(spark, monkeypatch):
     crowd = [(f"r{n}", n, "bo", f"> {prose(11, 8)}\n+1") for n in range(12, 200)]
     found = places(thread_messages(messages(spark, chain + crowd)))
     assert [found[f"c{n}"][:3] for n in range(12)] == [("c0", n, n) for n in range(12)]
-    assert [found[f"r{n}"] for n in range(12, 200)] == [("c0", n, 12, "c11", 1) for n in range(12, 200)]
+    assert all(found[f"r{n}"] == ("c0", n, 12, "c11", 1) for n in range(12, 200))
 
 
 def test_odd_rows_and_no_rows(spark):

@@ -10,7 +10,16 @@ from tablewood.llm.bwt import bounded_common_prefixes, repeated_windows, suffix_
 from tablewood.llm.queries import repeated_passages
 from tablewood.llm.repeats import remove_repeats
 from tests.llm import brute_force
-from tests.llm.samples import ODD_ROWS, ODD_TEXTS, as_pairs, by_id, documents, edited, prose, texts_in
+from tests.llm.samples import (
+    ODD_ROWS,
+    ODD_TEXTS,
+    as_pairs,
+    by_id,
+    documents,
+    edited,
+    prose,
+    texts_in,
+)
 
 
 def spans_and_bytes(frame):

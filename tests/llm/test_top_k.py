@@ -43,7 +43,8 @@ def test_odd_rows_and_empty_tables(spark):
     first = side.where("vec_id = 1 OR vec_id > 4")
     assert rows_of(top_inner_products(first, side)) == [(1, 1, 3, 4), (1, 2, 2, 1.5), (1, 3, 4, 0)]
     assert rows_of(top_inner_products(first, side, 1, skip_same_id=False)) == [(1, 1, 1, 5)]
-    assert top_inner_products(nothing, side).count() == top_inner_products(side, nothing).count() == 0
+    assert top_inner_products(nothing, side).count() == 0
+    assert top_inner_products(side, nothing).count() == 0
 
 
 def test_the_whole_table(spark, sample_dir):
