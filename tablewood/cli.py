@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewood.catalog import table_jobs
 from tablewood.operators.calendar import DateRange
 from tablewood.plans.incidents.category_job import predict_categories
+from tablewood.plans.incidents.download_job import predict_from_downloads
+from tablewood.plans.incidents.models import CATEGORY_GRID, SEARCH_FOREST
 from tablewood.plans.lookups.sun import build_sun_lookup
 from tablewood.plans.lookups.weather import build_weather_lookup
 from tablewood.plans.passengers.models import score_deliveries
@@ -56,9 +59,19 @@ def _survival(spark: SparkSession, csv_option: list[list[str]], **arguments: str
     predict_survival(spark, csv_options=dict(csv_option), **arguments)
 
 
-def _categories(spark: SparkSession, csv_option: list[list[str]], **arguments: str | bool) -> None:
+def _categories(spark: SparkSession, **arguments) -> None:
     """Enrich incident CSVs, tune a category forest and write its one-hot predictions."""
-    predict_categories(spark, csv_options=dict(csv_option), **arguments)
+    predict_categories(spark, **_category_options(**arguments))
+
+
+def _categories_from_downloads(spark: SparkSession, **arguments) -> None:
+    """Build the lookups from Parquet tables of stored downloads, then do as categories does."""
+    predict_from_downloads(spark, **_category_options(**arguments))
+
+
+def _category_options(csv_option: list[list[str]], search_rows: int, **arguments) -> dict:
+    grid = [replace(settings, max_rows=search_rows or None) for settings in CATEGORY_GRID]
+    return {"csv_options": dict(csv_option), "grid": grid, **arguments}
 
 
 def _weather_lookup(spark: SparkSession, pages: str, first: date, last: date, output: str) -> None:
@@ -103,10 +116,18 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(argument, type=date.fromisoformat if is_day else str)
         return added
 
-    for whole_job in (
-        add(_survival, "train", "test", "output"),
+    category_jobs = (
         add(_categories, "train", "test", "sun", "weather", "polygons", "output"),
-    ):
+        add(_categories_from_downloads, "pages", "replies", "train", "test", "polygons", "output"),
+    )
+    for category_job in category_jobs:
+        category_job.add_argument(
+            "--search-rows",
+            type=int,
+            default=SEARCH_FOREST.max_rows,
+            help="rows per forest of the search; 0 for all (default: %(default)s)",
+        )
+    for whole_job in (add(_survival, "train", "test", "output"), *category_jobs):
         whole_job.add_argument("--single-file", action="store_true", help="write one CSV file")
         whole_job.add_argument(
             "--csv-option",

@@ -62,3 +62,12 @@ def top_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
+
+
+def lower_medians(rows: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Per group the exact ``median`` of ``value``, the lower of two, and the ``total`` weight."""
+    counts = checkpointed(rows.groupBy(*by, value).agg(F.sum(weight).alias(weight)))
+    ranked = running_totals(counts, by, [F.asc(value)], {"_up_to": F.col(weight)})
+    totals = counts.groupBy(*by).agg(F.sum(weight).alias("total"))
+    upper_half = ranked.join(totals, list(by)).where(2 * F.col("_up_to") >= F.col("total"))
+    return upper_half.groupBy(*by, "total").agg(F.min(value).alias("median"))

@@ -454,3 +454,28 @@ INCIDENT_VOCABULARY_EXTENSION = statement(
         frequency, in_train = 0 AS is_new
     FROM counts""",
 )
+
+INCIDENT_POINT_REPAIR = statement(
+    DERIVED,
+    """judged AS (
+        SELECT *, coalesce(abs(x) <= 180 AND abs(y) < 90 AND (x <> 0 OR y <> 0), false) AS is_good
+        FROM derived
+    ),
+    medians AS (
+        SELECT repair, place, {
+            'x': quantile_disc(x, 0.5), 'y': quantile_disc(y, 0.5),
+            'repair': repair, 'basis_rows': count(*)
+        } AS point
+        FROM (UNPIVOT judged ON address, street INTO NAME repair VALUE place)
+        WHERE is_good AND place <> '' GROUP BY repair, place
+    )""",
+    """SELECT source, id, address, unnest(coalesce(
+        if(is_good, {'x': x, 'y': y, 'repair': 'kept', 'basis_rows': 0}, NULL),
+        by_address.point,
+        by_street.point,
+        {'x': NULL, 'y': NULL, 'repair': 'unresolved', 'basis_rows': 0}
+    ))
+    FROM judged
+    LEFT JOIN medians by_address ON by_address.repair = 'address' AND by_address.place = address
+    LEFT JOIN medians by_street ON by_street.repair = 'street' AND by_street.place = street""",
+)

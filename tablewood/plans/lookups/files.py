@@ -7,11 +7,12 @@ from tablewood.functions.json_text import closed_object_array, object_array
 from tablewood.functions.times import iso_date
 from tablewood.functions.wkt import shape_from_wkt, shape_summary
 from tablewood.operators.calendar import DateRange
+from tablewood.operators.overlaps import overlapping_pairs
 from tablewood.plans.period import STUDY_PERIOD
 from tablewood.sources.json_files import daily_records, polygon_records
 from tablewood.sources.quarantine import accepted, write_screened
 from tablewood.sources.tables import read_table, spread, write_table
-from tablewood.workspace import new_folder
+from tablewood.workspace import new_folder, stored
 
 DAILY_KINDS = ("weather", "sun")
 BROKEN_FILE = "broken_file"
@@ -63,6 +64,23 @@ def polygon_json_load(spark: SparkSession, data_dir: str, output: str | None = N
     return shapes.select("file_id", "ordinal", "neighborhood", is_valid, *summary)
 
 
+def polygon_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shapes of a polygon file that overlap, where file order alone names a point's place.
+
+    ``is_hidden`` marks a later shape that the earlier one covers, so that it can never win.
+    """
+    records = unpack_files(_read_files(spark, data_dir, "polygons"), polygon_records(F.col("body")))
+    shape = shape_from_wkt(F.col("wkt")).alias("shape")
+    shapes = stored(records.select("file_id", "ordinal", "neighborhood", shape), "shapes")
+    pairs = overlapping_pairs(shapes, "file_id")
+    for side in ("first", "second"):
+        key = ["file_id", f"{side}_ordinal"]
+        pairs = pairs.join(shapes.drop("shape").toDF(*key, f"{side}_name"), key)
+    return pairs.select(
+        "file_id", "first_ordinal", "second_ordinal", "first_name", "second_name", "is_hidden"
+    )
+
+
 def lookup_json_salvage(
     spark: SparkSession, data_dir: str, output: str | None = None, period: DateRange = STUDY_PERIOD
 ) -> DataFrame:

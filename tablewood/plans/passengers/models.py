@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewood.functions.numbers import finite_or_null
-from tablewood.operators import tuning
+from tablewood.operators import metrics, tuning
 from tablewood.operators.encoding import Encoder
+from tablewood.operators.explanation import explain
 from tablewood.operators.forest import Forest, ForestSettings
 from tablewood.operators.training import LearningSet, bootstrap_input, fit_forest
 from tablewood.operators.vocabulary import Vocabularies
@@ -78,6 +79,30 @@ def passenger_forest_out_of_fold(
     return scored.select("passenger_id", survived, "fold", "score", "predicted")
 
 
+def passenger_forest_calibration(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = SURVIVAL_FOREST, bands: int = 10
+) -> DataFrame:
+    """Observed survival per band of out-of-fold scores: can scores be read as probabilities?"""
+    scored = passenger_forest_out_of_fold(spark, data_dir, settings)
+    report = metrics.calibration(scored.withColumn("positive", F.col("survived") == 1), bands)
+    return report.toDF(
+        "band", "passengers", "survivors", "mean_score", "survival_rate", "calibration_error"
+    )
+
+
+def passenger_score_explanations(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = SURVIVAL_FOREST
+) -> DataFrame:
+    """Each test passenger's survival score as a base rate plus one contribution per feature."""
+    passengers = read_derived(spark, data_dir)
+    learning = store_learning_set(passengers, new_folder(spark, "passenger-learning"))
+    forest = fit_forest(learning, settings)
+    encoded = forest.encoder.encode(passengers.where(F.col("source") == "test"))
+    explained = explain(forest, encoded.where(F.isnull("reason")), LABELS[1])
+    scored = _with_survival_score(forest.score(explained))
+    return scored.select("passenger_id", "score", "base_score", "contributions")
+
+
 def passenger_grid_search(
     spark: SparkSession,
     data_dir: str,

@@ -162,10 +162,11 @@ def _comparable(keys: DataFrame) -> list[Column]:
 
 
 def _ranges(keys: DataFrame) -> list[Column]:
-    return [
-        F.struct(F.min(v).alias("low"), F.max(v).alias("high"), F.bool_or(v.isNull()).alias("nulls"))
-        for v in _comparable(keys)
-    ]
+    def summary(value: Column) -> Column:
+        parts = {"low": F.min(value), "high": F.max(value), "nulls": F.bool_or(value.isNull())}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+    return [summary(value) for value in _comparable(keys)]
 
 
 def _overlaps(wanted: Sequence[Mapping], held: Sequence[Mapping]) -> bool:

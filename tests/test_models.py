@@ -13,8 +13,13 @@ import pytest
 from tablewood.operators import tuning
 from tablewood.plans.incidents import models as incident_models
 from tablewood.plans.incidents.enrichment import FEATURES
-from tablewood.plans.incidents.sql import INCIDENT_FEATURE_VECTORS, INCIDENT_LABELS
+from tablewood.plans.incidents.sql import (
+    INCIDENT_ENRICHMENT,
+    INCIDENT_FEATURE_VECTORS,
+    INCIDENT_LABELS,
+)
 from tablewood.plans.passengers import models as passenger_models
+from tablewood.plans.passengers.features import FEATURES as PASSENGER_FEATURES
 from tablewood.plans.passengers.sql import PASSENGER_CSV_LOAD
 from tablewood.streaming.incidents import incident_stream_scoring
 from tests.support import (
@@ -123,7 +128,8 @@ def test_survival_grid_search(spark, sample_dir, empty_dir, output, monkeypatch,
     assert list(report[0])[4:] == ["validation_rows", "auc", "mean_auc", "is_best"]
     assert len(report) == len(keys) == 10 * settings and 0.7 < min(means) < max(means) < 0.96
     assert [row["mean_auc"] for row in report if row["is_best"]] == [max(means)] * 10
-    assert sum(column(report, "validation_rows")) == settings * len(learnable_passengers(sample_dir))
+    validated = sum(column(report, "validation_rows"))
+    assert validated == settings * len(learnable_passengers(sample_dir))
     assert_resumes_without_fitting(search, report, sample_dir, empty_dir, monkeypatch)
 
 
@@ -222,3 +228,67 @@ def test_the_grids_list_their_settings_in_the_order_that_breaks_ties():
     assert passenger == sorted(set(passenger)) and len(passenger) == 18
     tied = [tuning.Trial(settings, [0.5], {}) for settings in incident_models.CATEGORY_GRID]
     assert tuning.best_trial(tied).settings.impurity == "entropy"
+
+
+def test_calibration_covers_every_band_and_passenger(spark, sample_dir):
+    report = records(passenger_models.passenger_forest_calibration(spark, sample_dir))
+    learnable, filled = learnable_passengers(sample_dir), [b for b in report if b["passengers"]]
+    gaps = [abs(band["survival_rate"] - band["mean_score"]) for band in filled]
+    [error] = set(column(report, "calibration_error"))
+    assert sorted(column(report, "band")) == list(range(10)) and len(filled) >= 6
+    assert sum(column(report, "passengers")) == len(learnable)
+    assert sum(column(report, "survivors")) == sum(column(learnable, "survived"))
+    assert all(band["band"] == int(band["mean_score"] * 10) for band in filled)
+    assert error == pytest.approx(fmean(gaps, column(filled, "passengers"))) and error < 0.12
+
+
+@pytest.mark.parametrize("groves", [1, 3])
+def test_contributions_add_up_to_the_score(spark, sample_dir, groves):
+    settings = replace(passenger_models.SURVIVAL_FOREST, groves=groves)
+    explained = records(passenger_models.passenger_score_explanations(spark, sample_dir, settings))
+
+    test = table_rows(sample_dir, "passengers_test")
+    sexes = {p["passenger_id"]: p["sex"] for p in test if None not in (p["sib_sp"], p["parch"])}
+    rate = fmean(column(learnable_passengers(sample_dir), "survived"))
+    assert sorted(column(explained, "passenger_id")) == sorted(sexes)
+    helped = defaultdict(list)
+    for row in explained:
+        credits = dict(zip(PASSENGER_FEATURES, row["contributions"], strict=True))
+        assert row["base_score"] == pytest.approx(rate, abs=0.03)
+        assert row["base_score"] + sum(credits.values()) == pytest.approx(row["score"], abs=1e-9)
+        helped[sexes[row["passenger_id"]]].append(credits["sex"] + credits["title"] > 0)
+    assert fmean(helped["female"]) > 0.85 and fmean(helped["male"]) < 0.2
+
+
+@small_and_full(settings=SMALL_FOREST)
+def test_log_loss_beats_the_prior(spark, sample_dir, options):
+    report = records(incident_models.incident_forest_log_loss(spark, sample_dir, **options))
+    learned = Counter(column(learnable_incidents(sample_dir), "category"))
+    [overall] = set(column(report, "overall_log_loss"))
+    assert {row["category"]: row["support"] for row in report} == learned
+    for row in report:
+        assert row["prior_loss"] == pytest.approx(-math.log(row["support"] / learned.total()))
+    assert overall == pytest.approx(fmean(column(report, "log_loss"), column(report, "support")))
+    assert 1.3 < overall < fmean(column(report, "prior_loss"), column(report, "support"))
+
+
+@small_and_full(settings=SMALL_FOREST, cutoffs=(1900, 2009))
+def test_the_backtest_learns_from_the_past_alone(spark, sample_dir, options):
+    report = records(incident_models.incident_forest_backtest(spark, sample_dir, **options))
+
+    rows = [
+        (row["calendar_year"], row["street"])
+        for row in run_sql(sample_dir, INCIDENT_ENRICHMENT).to_pylist()
+        if row["category"] is not None
+        and all(row[name] is not None and math.isfinite(row[name]) for name in FEATURES[-3:])
+    ]
+    cutoffs = options.get("cutoffs", (2006, 2009, 2012))
+    years = sorted({year for year, _ in rows if year >= cutoffs[0]})
+    assert sorted(column(report, "calendar_year")) == years
+    for row in report:
+        cutoff = max(year for year in cutoffs if year <= row["calendar_year"])
+        past = [street for year, street in rows if year < cutoff]
+        now = Counter(street for year, street in rows if year == row["calendar_year"])
+        unseen = sum(now[street] for street in now.keys() - {*past, None})
+        assert tuple(row.values())[1:5] == (cutoff, len(past), now.total(), unseen)
+        assert 0.25 < row["f1"] < 0.7 if past else row["f1"] is None

@@ -73,8 +73,8 @@ def test_only_the_bodies_of_repeated_fetches_are_shuffled(
     lines = weather_observations(spark, write_tables(tmp_path, weather_pages=pages))
     wide = [names for names in shuffled_columns(lines, capsys) if re.search("body|max", names)]
     assert len(wide) == shuffles
-    picked = re.findall(r"partial_max\(struct.*\n.*Sort.*\n.*BroadcastHashJoin.*LeftSemi", plan(lines))
-    assert len(picked) == shuffles
+    of_repeated_only = r"partial_max\(struct.*\n.*Sort.*\n.*BroadcastHashJoin.*LeftSemi"
+    assert len(re.findall(of_repeated_only, plan(lines))) == shuffles
     assert lines.count() == len(set(fetch_ids))
 
 

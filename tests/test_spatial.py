@@ -2,12 +2,14 @@
 
 import random
 from fractions import Fraction
-from itertools import pairwise, product
+from itertools import combinations, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
+from tablewood.functions.wkt import shape_from_wkt
 from tablewood.operators import joins
+from tablewood.operators.overlaps import overlapping_pairs
 from tablewood.operators.spatial import ShapeIndex
 
 
@@ -108,3 +110,32 @@ def test_a_hot_cell_is_split_without_adaptive_execution(spark, no_broadcasts, co
 
     tasks = located.groupBy(F.spark_partition_id()).agg(F.sum(F.size("shapes"))).collect()
     assert sum(rows for _, rows in tasks) == 8000 and max(rows for _, rows in tasks) < 2000
+
+
+def test_triangles_overlap_exactly_if_no_edge_separates_them(spark):
+    def turn(a, b, c):
+        return (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
+
+    def separates(ring, other):
+        return any(all(turn(*edge, point) <= 0 for point in other) for edge in pairwise(ring))
+
+    def covers(ring, other):
+        return all(turn(*edge, point) >= 0 for edge in pairwise(ring) for point in other)
+
+    draw = random.Random(5)
+    corners = ([(draw.randrange(7), draw.randrange(7)) for _ in range(3)] for _ in range(70))
+    rings = [[*three, three[0]] for three in corners if turn(*three) > 0]
+    rings.insert(9, [(0, 0), (6, 0), (6, 6), (0, 0)])
+    shapes = spark.createDataFrame(
+        [(0, n, as_wkt([[ring]], 0.1)) for n, ring in enumerate(rings)], ["file", "ordinal", "wkt"]
+    )
+
+    found = overlapping_pairs(shapes.withColumn("shape", shape_from_wkt(F.col("wkt"))), "file")
+
+    expected = [
+        (0, m, n, covers(first, second))
+        for (m, first), (n, second) in combinations(enumerate(rings), 2)
+        if not separates(first, second) and not separates(second, first)
+    ]
+    assert sorted(map(tuple, found.collect())) == expected
+    assert any(is_hidden for *_, is_hidden in expected)

@@ -163,7 +163,8 @@ def test_scores_depend_on_neither_company_nor_stops_nor_cores_nor_layout(
     learning = learning_set(spark, rows, tmp_path / "rows", folds=2)
 
     def scores(learning, grid, name):
-        return tuning.cross_validate(learning, grid, tuning.fold_auc, str(tmp_path / name))[-1].scores
+        trials = tuning.cross_validate(learning, grid, tuning.fold_auc, str(tmp_path / name))
+        return trials[-1].scores
 
     def score(fit, forest):
         return tuning.fold_auc(forest, learning, fit.held_out)

@@ -12,6 +12,7 @@ from tablewood import cli
 from tablewood.operators.forest import ForestSettings
 from tablewood.operators.tuning import settings_grid
 from tablewood.plans.incidents import category_job
+from tablewood.plans.incidents.download_job import predict_from_downloads
 from tablewood.plans.incidents.enrichment import FEATURES, index_neighborhoods, with_neighborhood
 from tablewood.plans.passengers.survival_job import predict_survival
 from tests.support import csv_rows, write_tables
@@ -127,6 +128,53 @@ def test_category_job(spark, write, output):
         cli.main(["categories", train, test, *paths, output], spark)
 
 
+@pytest.mark.parametrize("learning_rows", [120, 0])
+def test_built_lookups_feed_the_category_job(spark, write, tmp_path, output, learning_rows):
+    def fetch(station, day, body):
+        where = {"station_id": station, "obs_date": date(2003, 1, day)}
+        return {"fetch_id": 10 * station + day, **where, "body": body}
+
+    def page(station, day, degrees, condition):
+        return fetch(station, day, f"\nheader\n1:00 AM,{degrees},,,,,,,,,,{condition}")
+
+    reply = json.dumps({"results": {"sunrise": "3:00:00 PM", "sunset": "1:00:00 AM"}})
+    folder = write_tables(
+        tmp_path / "data",
+        weather_pages=[page(1, 1, 9, "Fog"), page(2, 1, 30, "Hot"), page(2, 2, 5, "Rain")],
+        sun_replies=[fetch(1, 1, reply), fetch(1, 2, None), fetch(3, 2, reply), fetch(1, 3, reply)],
+    )
+    train = write(
+        "train.csv",
+        "Dates,Category,Descript,DayOfWeek,PdDistrict,Resolution,Address,X,Y",
+        *(
+            f"2003-01-0{1 + n % 2} 08:00:{n // 2:02},{'AB'[n % 2]},,Friday,EAST,,ELM,1,1"
+            for n in range(learning_rows)
+        ),
+    )
+    test = write(
+        "test.csv",
+        "Id,Dates,DayOfWeek,PdDistrict,Address,X,Y",
+        *(f"{day},2003-01-0{day} 08:00:00,Friday,EAST,ELM,1,1" for day in (1, 2, 3)),
+        "4,2003-01-01 01:00:00,Friday,EAST,ELM,,1",
+    )
+    downloads = (f"{folder}/{table}.parquet" for table in ("weather_pages", "sun_replies"))
+
+    result = predict_from_downloads(
+        spark, *downloads, train, test, write("polygons.json", "[]"), output, True, grid=GRID
+    )
+
+    a, b, score = ("A", "B", 1) if learning_rows else (None, None, None)
+    assert sorted(map(tuple, result.collect())) == [
+        (1, "usable", 9, "Fog", "Day", a, learning_rows, score),
+        (2, "usable", 5, "Rain", "Day", b, learning_rows, score),
+        (3, "no_lookup", None, None, None, None, learning_rows, score),
+        (4, "no_number", 9, "Fog", "Night", None, learning_rows, score),
+    ]
+    [file] = Path(output, "weather", "city").glob("part-*")
+    assert [day["date"] for day in json.loads(file.read_text())] == ["2003-01-01", "2003-01-02"]
+    assert len(csv_rows(f"{output}/predictions")) == (3 if learning_rows else 1)
+
+
 def test_an_undecodable_polygon_file_is_reported_and_taken_as_empty(spark, write, caplog):
     shapes = category_job.read_neighborhoods(spark, write("cut.json", '[{"name": "A", "poly'))
     located = with_neighborhood(spark.sql("SELECT 1d AS x, 1d AS y"), index_neighborhoods(shapes))

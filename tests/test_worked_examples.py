@@ -1,12 +1,14 @@
 """Jobs on a few made-up rows each, against values worked out by hand."""
 
+import json
 import math
 from datetime import date, datetime
 
 import pytest
 from pytest import approx
 
-from tablewood.plans.incidents import audits, baselines, enrichment, reports
+from tablewood.plans.incidents import audits, baselines, enrichment, repair, reports
+from tablewood.plans.lookups.files import polygon_overlaps
 from tablewood.plans.passengers import features
 from tablewood.plans.passengers.reports import passenger_baseline_roc
 from tests.support import write_tables
@@ -105,7 +107,8 @@ def test_feature_gains(run):
 def test_feature_drift(run):
     train = [incident(1, pd_district=name) for name in ("EAST", "EAST", "EAST", None)]
     test = [incident(1, id=n, pd_district=name) for n, name in enumerate(["EAST", "east", "east"])]
-    found = run(audits.incident_feature_drift, incidents_train=train, incidents_test=test, **city(1))
+    tables = {"incidents_train": train, "incidents_test": test, **city(1)}
+    found = run(audits.incident_feature_drift, **tables)
     distance = ((3 / 4 - 1 / 3) + 2 / 3 + 1 / 4) / 2
     assert len(found) == 11
     assert ("pd_district", 1, 2, 1, 2, approx(distance)) in found
@@ -174,6 +177,53 @@ def test_neighborhood_coverage(run):
     ) == [(0, "N", 3, 3, 3), (1, "N", 4, 2, 2), (2, "N", 3, 0, 3), (3, "N", 0, 0, 0)]
 
 
+def test_point_repair_takes_lower_medians_by_address_then_street(run):
+    first, second = "1 Block of ELM", "ELM / OAK"
+    good = [(first, 1.0, 8.0), (first, 3.0, 2.0), *[(second, 9.0, 9.0)] * 3, ("", 5.0, 5.0)]
+    bad = [(first, None, 1.0), ("7 Block of ELM", 0.0, 0.0), ("", 1.0, 90.0), (None, None, None)]
+    rows = [dict(zip(("address", "x", "y"), row), id=n) for n, row in enumerate(good + bad)]
+    found = run(repair.incident_point_repair, incidents_train=rows[:1], incidents_test=rows[1:])
+    assert [row[2:] for row in found] == [
+        *((*row, "kept", 0) for row in good[1:]),
+        (first, 1, 2, "address", 2),
+        ("7 Block of ELM", 9, 9, "street", 5),
+        ("", None, None, "unresolved", 0),
+        (None, None, None, "unresolved", 0),
+        (*good[0], "kept", 0),
+    ]
+
+
+def test_polygon_overlaps(run):
+    hole = "(1 1, 3 1, 3 3, 1 3, 1 1)"
+    files = [
+        # Two that only touch, a square's reversed copy, and a malformed shape.
+        [SQUARE, "POLYGON ((4 1, 8 1, 4 3, 4 1))", "POLYGON ((4 4, 4 0, 0 0, 0 4, 4 4))", "POINT"],
+        # A shape with a hole, what fills the hole, and the square over both.
+        [f"{SQUARE[:-1]}, {hole})", f"POLYGON ({hole})", SQUARE],
+        # Thin slanted bars that cross far from any vertex and from the middle between them.
+        ["POLYGON ((0 0, 99 99, 99 100, 0 1, 0 0))", "POLYGON ((0 9, 99 0, 99 1, 0 10, 0 9))"],
+        # Two triangles on one slanted edge, and two parts of which one lies in the other.
+        [
+            "POLYGON ((0 0, 3 1, 0 1, 0 0))",
+            "POLYGON ((0 0, 3 0, 3 1, 1.5 0.5, 0 0))",
+            f"MULTIPOLYGON ({SQUARE[8:]}, ({hole}))",
+            f"POLYGON ({hole})",
+        ],
+    ]
+    bodies = [json.dumps([{"name": "N", "polygon": wkt} for wkt in file]) for file in files]
+    bodies.append(None)
+    rows = [{"file_id": n, "kind": "polygons", "body": body} for n, body in enumerate(bodies)]
+    assert run(polygon_overlaps, lookup_files=rows) == [
+        (0, 0, 2, "N", "N", True),
+        (1, 0, 2, "N", "N", False),
+        (1, 1, 2, "N", "N", False),
+        (2, 0, 1, "N", "N", False),
+        (3, 0, 2, "N", "N", False),
+        (3, 1, 2, "N", "N", False),
+        (3, 2, 3, "N", "N", True),
+    ]
+
+
 def test_baseline_roc(run):
     # The two first-class survivors each see one of two others survive, the third passenger two of
     # two. Ids 4 and 14 share a fold and so see only 5, who in turn sees one of two.
