@@ -15,7 +15,7 @@ class PieceCache:
     The cache starts afresh when it outgrows ``capacity`` bytes, which changes no result.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = 64 * MEGABYTE):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = 48 * MEGABYTE):
         self._encode, self._capacity = encode, capacity
         self._clear()
 
@@ -41,6 +41,8 @@ class PieceCache:
             rows[missing] = len(self._pieces) + np.arange(len(missing))
             self._ids = pa.concat_arrays([self._ids, self._encode(new)])
             self._pieces = pa.concat_arrays([self._pieces, new])
+            # The pool would keep every outgrown copy, though none is large enough to be used again.
+            pa.default_memory_pool().release_unused()
         return self._ids.take(rows)
 
     def _clear(self) -> None:

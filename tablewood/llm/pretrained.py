@@ -1,17 +1,19 @@
 """Encoding with a tokenizer of the ``tokenizers`` library, asking it once per distinct word."""
 
 import json
+import re
 import string
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tablewood.llm.batches import flat_bytes
 from tablewood.llm.piece_cache import PieceCache
 
 _WORD_ENDS = " \n.,"
-_TEXTS_AT_ONCE = 4096
+# Latin letters after at most one space, which byte-level splitting leaves in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 class PretrainedTokenizer:
@@ -25,13 +27,14 @@ class PretrainedTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        can_cut = _keeps_words_apart(json.loads(definition))
-        self._cache = PieceCache(self._ask_library) if can_cut else None
+        self._can_cut = _keeps_words_apart(json.loads(definition))
+        self._model, self._byte_spelling = self._tokenizer.model, normalizers.ByteLevel()
+        self._cache = PieceCache(self._ask_library)
         self._is_cut = _cuts_between_bytes()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; null has none, and broken UTF-8 is read as U+FFFD."""
-        if self._cache is None:
+        if not self._can_cut:
             return self._ask_library(texts.cast(pa.binary()).fill_null(b""))
         data, offsets = flat_bytes(texts)
         starts_piece = np.zeros(len(data) + 1, bool)
@@ -40,21 +43,24 @@ class PretrainedTokenizer:
         return self._cache.encode_texts(data, offsets, np.flatnonzero(starts_piece[:-1]))
 
     def _ask_library(self, texts: pa.Array) -> pa.ListArray:
-        ids = []
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = texts[start : start + _TEXTS_AT_ONCE].to_pylist()
-            decoded = [text.decode(errors="replace") for text in some]
-            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            ids.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-        return pa.concat_arrays(ids)
+        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
+        return pa.array([self._ids_of(text) for text in decoded], pa.list_(pa.int32()))
+
+    def _ids_of(self, text: str) -> list[int]:
+        # Most of the library's time goes into splitting and offsets, which a word does not need.
+        if self._can_cut and _PLAIN_WORD.fullmatch(text):
+            tokens = self._model.tokenize(self._byte_spelling.normalize_str(text))
+            return [token.id for token in tokens]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _keeps_words_apart(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
 
-    def spans_words(token: dict) -> bool:
+    def touches_words(token: dict) -> bool:
         looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return looks_around or any(end in token["content"] for end in _WORD_ENDS)
+        content = token["content"]
+        return looks_around or content.isalpha() or any(end in content for end in _WORD_ENDS)
 
     return (
         splitter.get("type") == "ByteLevel"
@@ -62,7 +68,7 @@ def _keeps_words_apart(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
-        and not any(spans_words(token) for token in definition.get("added_tokens", []))
+        and not any(touches_words(token) for token in definition.get("added_tokens", []))
     )
 
 

@@ -43,6 +43,7 @@ from tablewood.workspace import stored
 
 _MAGIC = b"TWPFOR01"
 _FOOTER_BYTES = 24
+_VALUES_AT_ONCE = 1024 * BLOCK_VALUES
 _FILE_COLUMNS = (
     "file string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, "
     "n_bytes bigint"
@@ -79,7 +80,7 @@ def write_token_files(
         return batch["doc_id"].to_numpy().copy(), lengths + 1, ended
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = map(encoded, sized_batches(batches, "text", 4 * MEGABYTE))
+        parts = map(encoded, sized_batches(batches, "text", 2 * MEGABYTE))
         if first := next(parts, None):
             entry = _write_file(folder, chain([first], parts), percentile)
             yield pa.RecordBatch.from_pylist([entry])
@@ -101,7 +102,7 @@ def read_token_files(spark: SparkSession, path: str, as_bytes: bool = False) ->
     def read(entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in entries):
             with TokenFile(f"{folder}/{entry['file']}") as file:
-                for low, high in cuts(np.diff(file.doc_offsets), MEGABYTE):
+                for low, high in cuts(np.diff(file.doc_offsets), _VALUES_AT_ONCE):
                     offsets = file.doc_offsets[low : high + 1]
                     values, bounds = file.read(offsets[0], offsets[-1]), offsets - offsets[0]
                     if as_bytes:
@@ -161,9 +162,10 @@ def _write_file(
     with files.open_output_stream(f"{directory}/{name}") as file:
 
         def write_blocks(values: np.ndarray) -> None:
-            packed, sizes = pack_blocks(values, percentile)
-            file.write(packed)
-            block_sizes.append(sizes)
+            for start in range(0, len(values), _VALUES_AT_ONCE):
+                packed, sizes = pack_blocks(values[start : start + _VALUES_AT_ONCE], percentile)
+                file.write(packed)
+                block_sizes.append(sizes)
 
         for part_ids, part_lengths, tokens in parts:
             doc_ids.append(part_ids)
