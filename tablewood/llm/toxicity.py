@@ -34,6 +34,7 @@ from tablewood.workspace import stored
 _SEPARATORS = bytes(value for value in range(128) if not chr(value).isalnum())
 _STEM_LENGTHS = (4, 5, 6, 7)
 _MIN_SUPPORT = 3
+_MIN_ODDS_RATIO = 2
 _PENALTY = 0.05
 _STEPS = 600
 
@@ -61,13 +62,13 @@ class SeverityModel:
     ) -> "SeverityModel":
         """Learn from the ``docs`` that have an integer ``grade`` in ``labels``; higher is worse.
 
-        At most ``max_examples`` labelled documents are used, chosen by a hash of their ids. Their
-        whole texts are searched on the cluster for the ``max_features`` features that best tell
-        higher grades from the lowest, and only the values of those are collected for the fit.
+        At most ``max_examples`` distinct labelled texts are used, chosen by their hash. They are
+        searched whole, on the cluster, for the ``max_features`` features that best tell higher
+        grades from the lowest, and only the values of those are collected for the fit.
 
         Labels with a null id or grade, or without a document, are ignored. Of several labels for
-        one id the highest counts, and of several texts the greatest. With one grade among the
-        examples the model always predicts it, and with no example it always predicts 0.
+        one text the highest counts, and of several texts for one id the greatest. With one grade
+        among the examples the model always predicts it, and with no example it always predicts 0.
         """
         examples = stored(_examples(docs, labels, grade, max_examples), "severity-examples")
         support = dict(examples.groupBy("grade").count().collect())
@@ -137,16 +138,20 @@ def _readable(docs: DataFrame) -> DataFrame:
 def _examples(docs: DataFrame, labels: DataFrame, grade: str, most: int) -> DataFrame:
     docs = _readable(identified(docs))
     graded = labels.select(F.col("doc_id").cast("bigint"), F.col(grade).cast("int").alias("grade"))
-    graded = graded.dropna().groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    present = graded.join(docs, "doc_id", "left_semi")
-    chosen = stored(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most), "severity-labels")
+    texts = (
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
+        .join(graded.dropna(), "doc_id")
+        .groupBy("text_hash")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("grade").alias("grade"))
+    )
+    chosen = stored(texts.orderBy("text_hash").limit(most).drop("text_hash"), "severity-labels")
     return docs.join(broadcast_if_small(chosen), "doc_id")
 
 
 def _telling_features(
     examples: DataFrame, lowest: int, support: dict[int, int], most: int
 ) -> list[str]:
-    """The features that lean to the higher grades by more than chance explains among so many."""
+    """The features that lean clearly to the higher grades, and by more than chance explains."""
     marked = examples.select("text", (F.col("grade") > lowest).alias("is_raised"))
     tallies = marked.mapInArrow(_tally_features, "feature string, texts bigint, raised bigint")
     counts = tallies.groupBy("feature").agg(*(F.sum(n).alias(n) for n in ("texts", "raised")))
@@ -160,7 +165,8 @@ def _telling_features(
     )
     # However many features are tested, only a handful reach this log-likelihood ratio by chance.
     enough = math.log1p(counts.count() / 50)
-    telling = counts.where((raised > texts * usual) & (evidence > enough))
+    leans_up = raised * (1 - usual) >= _MIN_ODDS_RATIO * (texts - raised) * usual
+    telling = counts.where(leans_up & (evidence > enough))
     strongest = telling.orderBy(evidence.desc(), "feature").limit(most)
     return [row.feature for row in strongest.collect()]
 

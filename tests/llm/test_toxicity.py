@@ -1,6 +1,7 @@
 """The severity model. ``grr`` and the words on the stem ``zork`` are made-up insults."""
 
 import random
+from pathlib import Path
 from statistics import fmean
 
 import pytest
@@ -60,8 +61,15 @@ def test_without_evidence_the_median_grade_is_predicted(spark, rows, grade):
     assert {row.grade for row in scored.collect()} == {grade}
 
 
+def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
+    texts = {n: graded_text(n) for n in range(100)}
+    texts |= dict.fromkeys(range(101, 400, 4), graded_text(1))
+    model = SeverityModel.fit(documents(spark, texts), labels(spark, [(n, n % 4) for n in texts]))
+    assert "grr" in model.features and len(model.features) < 10
+
+
 def test_held_out_accuracy_on_the_labelled_corpus(spark, sample_dir):
-    folder = sample_dir.replace("sf0.01", "sf0.1")
+    folder = str(Path(sample_dir).with_name("sf0.1"))
     docs, known = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
     scored = by_id(SeverityModel.fit(docs, known.where("doc_id % 4 > 0")).score(docs))
     held_out = [row for row in table_rows(folder, "labels") if row["doc_id"] % 4 == 0]
