@@ -70,6 +70,8 @@ def sized_batches(
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         for start, stop in cuts(measure(values).fill_null(0).to_numpy(), limit):
             yield batch.slice(start, stop - start)
+    # A worker outlives its task, and what its pool keeps is lost to the rest of the executor.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

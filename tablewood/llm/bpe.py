@@ -79,6 +79,13 @@ class BytePairCodec:
         columns = "doc_id bigint, ids array<int>, decoded binary"
         return rows.mapInArrow(self._decode_batches, columns)
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """The columns of :meth:`encode` and ``decoded``, with one Python worker per task."""
+        return id_and_text(docs).mapInArrow(
+            lambda batches: self._decode_batches(self._encode_batches(batches)),
+            "doc_id bigint, ids array<int>, offsets array<int>, decoded binary",
+        )
+
     def _encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = PieceCache(self._encode_pieces, capacity=32 * MEGABYTE)
         token_bytes = pc.binary_length(self._tokens).fill_null(0).to_numpy()

@@ -62,10 +62,10 @@ def test_odd_rows_get_the_ids_of_tiktoken_and_decode_to_their_bytes(spark, name)
         expected.append({"doc_id": doc_id, "ids": ids, "offsets": offsets})
     encoded = codec.encode(documents(spark, rows))
     assert_same_rows(records(encoded), expected)
-    assert_same_rows(
-        records(codec.decode(encoded).drop("ids")),
-        [{"doc_id": doc_id, "decoded": (text or "").encode()} for doc_id, text in rows],
-    )
+    decoded = [{"doc_id": doc_id, "decoded": (text or "").encode()} for doc_id, text in rows]
+    assert_same_rows(records(codec.decode(encoded).drop("ids")), decoded)
+    both = [first | second for first, second in zip(expected, decoded)]
+    assert_same_rows(records(codec.round_trip(documents(spark, rows))), both)
 
 
 def test_unknown_ids_broken_text_and_no_rows(spark):
