@@ -59,9 +59,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ``ids``, their number, and the bytes that they decode to, counted."""
+    """Each document's token ``ids``, their number, and the size and digest of their bytes."""
     codec = BytePairCodec.from_file(tokenizer_file(RANK_FILE))
-    return codec.decode(codec.encode(_documents(docs))).select(
+    return codec.round_trip(_documents(docs)).select(
         "doc_id",
         "ids",
         F.size("ids").cast("bigint").alias("n_tokens"),
