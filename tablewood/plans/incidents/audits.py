@@ -47,11 +47,11 @@ def incident_input_audit(
 ) -> DataFrame:
     """Per source, how many rows fail each check, including rows that repeat another.
 
-    Rows are checked where they are read, so only their digests and verdicts are shuffled.
+    Rows are checked where they are read, so only their digests and outcomes are shuffled.
     """
     incidents, checks = read_pooled(spark, data_dir, "incidents").drop("id"), row_checks(period)
-    verdicts = (check.alias(name) for name, check in checks.items())
-    checked = incidents.select("source", profiling.row_digest(incidents).alias("digest"), *verdicts)
+    outcomes = (check.alias(name) for name, check in checks.items())
+    checked = incidents.select("source", profiling.row_digest(incidents).alias("digest"), *outcomes)
     copies = F.col("count")
     failing = {name: F.when(F.col(name), copies) for name in checks}
     failing["repeated_row"] = copies - 1

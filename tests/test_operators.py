@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tablewood.operators import metrics, ranking, vocabulary
+from tablewood.operators import grouping, metrics, ranking, vocabulary
 from tablewood.operators.calendar import DateRange, with_every_day
 from tablewood.plans.incidents.baselines import SELECTION_CANDIDATES, incident_forward_selection
 from tablewood.plans.incidents.sql import DERIVED
@@ -130,3 +130,20 @@ def test_forward_selection_matches_brute_force(spark, request, tables):
     folder = request.getfixturevalue(tables)
     steps = [tuple(row.values()) for row in records(incident_forward_selection(spark, folder))]
     assert steps == select_by_brute_force(folder)
+
+
+def test_group_totals_reach_every_row_and_spread_a_hot_key(spark, no_broadcasts, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(4000).withColumn("key", F.when(F.col("id") > 0, F.least("id", F.lit(2))))
+    totals = grouping.with_group_totals(rows, "key", "id", first=F.min("id"), size=F.count("*"))
+    found = totals.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.key, row.first, row.size) for row in found) == {
+        (1, 1, 1): 1,
+        (2, 2, 3998): 3998,
+    }
+    assert max(Counter(row.task for row in found).values()) < 1000
+
+
+def test_one_row_per_key_keeps_the_greatest_and_drops_null_keys(spark):
+    rows = spark.sql("VALUES ('a', 1), ('b', 1), (NULL, 1), (NULL, 2), ('c', NULL) AS t(text, key)")
+    assert set(grouping.one_row_per_key(rows, "key").collect()) == {("b", 1), (None, 2)}
