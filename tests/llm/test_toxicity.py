@@ -65,7 +65,7 @@ def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
     texts = {n: graded_text(n) for n in range(100)}
     texts |= dict.fromkeys(range(101, 400, 4), graded_text(1))
     model = SeverityModel.fit(documents(spark, texts), labels(spark, [(n, n % 4) for n in texts]))
-    assert "grr" in model.features and len(model.features) < 10
+    assert "grr" in model.features and set(prose(1, 30).split()).isdisjoint(model.features)
 
 
 def test_held_out_accuracy_on_the_labelled_corpus(spark, sample_dir):
