@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewood.functions.arrays import constant_array
 from tablewood.functions.numbers import is_finite
 from tablewood.operators.imputation import fill_missing
 from tablewood.operators.vocabulary import VOCABULARY_SCHEMA, Vocabularies, index_column
@@ -19,12 +20,14 @@ class Encoder:
     """The fills and vocabularies that were fitted for a list of features.
 
     ``features`` is the order of the vector's slots; those not ``categorical`` are numbers.
+    ``occurring`` lists the indexes that a :meth:`narrowed` feature tells apart.
     """
 
     features: Sequence[str]
     categorical: Sequence[str]
     vocabularies: Vocabularies
     fills: Mapping[str, float | str] = field(default_factory=dict)
+    occurring: Mapping[str, Sequence[int]] = field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
@@ -47,6 +50,19 @@ class Encoder:
             categorical=[name for name in self.categorical if name not in dropped],
         )
 
+    def narrowed(self, encoded: DataFrame, rows: int) -> "Encoder":
+        """The encoder for a model that learns from ``encoded``, which has so many ``rows``.
+
+        A feature with more categories than there are rows keeps a bin for each that occurs, and one
+        for all others. A tree sends every category that it never saw the same way, so it loses
+        nothing, and it no longer searches their empty bins at each node.
+        """
+        wide = [name for name in self.categorical if self._categories(name) > rows]
+        if not wide:
+            return self
+        found = encoded.agg(*(F.sort_array(F.collect_set(index_column(name))) for name in wide))
+        return replace(self, occurring=dict(zip(wide, found.first())))
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Fill gaps, index categories and :meth:`screen` the result, keeping every row."""
         filled = fill_missing(rows, self.fills)
@@ -60,16 +76,16 @@ class Encoder:
 
     def assemble(self, encoded: DataFrame) -> DataFrame:
         """Add the vector ``features``, its metadata marking the categories as unordered."""
-        sizes = {index_column(name): self._categories(name) for name in self.categorical}
-        marked = encoded.select(
-            [nominal(name, sizes[name]) if name in sizes else name for name in encoded.columns]
-        )
+        bins = {index_column(name): self._bin(name) for name in self.categorical}
+        aside = [f"_{name}" if name in bins else name for name in encoded.columns]
+        marked = encoded.select("*", *bins.values()).toDF(*aside, *bins)
         vectors = VectorAssembler(inputCols=self.slots, outputCol="features", handleInvalid="keep")
-        return vectors.transform(marked).withColumns({c: F.col(c).cast("int") for c in sizes})
+        return vectors.transform(marked).drop(*bins).toDF(*encoded.columns, "features")
 
     def save(self, path: str) -> None:
         self.vocabularies.table.write.parquet(f"{path}/vocabularies")
-        described = {name: getattr(self, name) for name in ("features", "categorical", "fills")}
+        parts = ("features", "categorical", "fills", "occurring")
+        described = {name: getattr(self, name) for name in parts}
         Folder(self.spark, path).write_json("encoder.json", described)
 
     @classmethod
@@ -80,10 +96,20 @@ class Encoder:
 
     def _categories(self, feature: str) -> int:
         """The feature's known values, and one more for null and unseen ones."""
+        if feature in self.occurring:
+            return len(self.occurring[feature]) + 1
         return self.vocabularies.size(feature) + 1
 
+    def _bin(self, feature: str) -> Column:
+        index = F.col(index_column(feature))
+        if feature in self.occurring:
+            occurring = self.occurring[feature]
+            place = F.array_position(constant_array(occurring, "int"), index)
+            index = F.pmod(place - 1, F.lit(len(occurring) + 1))
+        return nominal(index, index_column(feature), self._categories(feature))
+
 
-def nominal(name: str, values: int) -> Column:
-    """An index column marked as unordered categories; MLlib heeds the mark only on doubles."""
+def nominal(index: Column, name: str, values: int) -> Column:
+    """An index marked as unordered categories; MLlib heeds the mark only on doubles."""
     mark = {"ml_attr": {"type": "nominal", "num_vals": values}}
-    return F.col(name).cast("double").alias(name, metadata=mark)
+    return index.cast("double").alias(name, metadata=mark)

@@ -138,7 +138,8 @@ def fit_forests(
 
     spark = learning.rows.sparkSession
     samples = list(dict.fromkeys(_sample_of(fit, learning) for fit in fits))
-    vectors = {sample: _vectors(learning, *sample).persist() for sample in samples}
+    prepared = dict(zip(samples, in_threads(spark, lambda key: _vectors(learning, *key), samples)))
+    cached = [vectors.persist() for vectors, _ in prepared.values()]
     # Fits leave their cores idle between stages, so a few more than fill the cores overlap.
     partitions = _partitions(max(rows for _, rows in samples))
     at_once = math.ceil(1.5 * spark.sparkContext.defaultParallelism / partitions)
@@ -146,8 +147,9 @@ def fit_forests(
 
     def grow(fit: Fit) -> Result:
         settings = fit.settings
-        encoder = learning.encoder.without(settings.dropped_features)
-        own = _rows_for(fit, vectors[_sample_of(fit, learning)], learning.encoder)
+        vectors, full_encoder = prepared[_sample_of(fit, learning)]
+        encoder = full_encoder.without(settings.dropped_features)
+        own = _rows_for(fit, vectors, full_encoder)
         rows, sampling_rate = bootstrap_input(own, fit.rows(learning), encoder)
         groves = min(settings.groves, settings.trees)
 
@@ -174,11 +176,11 @@ def fit_forests(
         return use(fit, Forest(encoder, learning.labels, grown))
 
     try:
-        in_threads(spark, lambda sample: vectors[sample].count(), samples)
+        in_threads(spark, lambda table: table.count(), cached)
         fewest_groves = min(fit.settings.groves for fit in fits)
         return in_threads(spark, grow, fits, math.ceil(at_once / fewest_groves) + 1)
     finally:
-        for table in vectors.values():
+        for table in cached:
             table.unpersist()
 
 
@@ -205,15 +207,17 @@ def _partitions(rows: int) -> int:
     return math.ceil(rows / PARTITION_ROWS)
 
 
-def _vectors(learning: LearningSet, held_out: int | None, count: int) -> DataFrame:
+def _vectors(learning: LearningSet, held_out: int | None, count: int) -> tuple[DataFrame, Encoder]:
+    """A sample's labelled vectors, and the encoder that assembled them."""
     columns = ["draw", "fold", "label_index", *learning.encoder.slots]
     rows = learning.rows.where(~F.col("fold").eqNullSafe(held_out)).select(columns)
     if count < learning.rows_outside(held_out):
         rows = _lowest_draws(rows, count, learning.rows_outside(held_out))
     # Bootstrap draws follow row order, so both partition and order must follow from the values.
     arranged = rows.repartition(_partitions(count), "draw").sortWithinPartitions(columns)
-    label = nominal("label_index", max(2, len(learning.labels)))
-    return learning.encoder.assemble(arranged).select("fold", "features", label)
+    encoder = learning.encoder.narrowed(rows, count)
+    label = nominal(F.col("label_index"), "label_index", max(2, len(learning.labels)))
+    return encoder.assemble(arranged).select("fold", "features", label), encoder
 
 
 def _lowest_draws(rows: DataFrame, count: int, total: int) -> DataFrame:

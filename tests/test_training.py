@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tablewood.operators import training, tuning
@@ -200,3 +201,29 @@ def test_a_bounded_fit_learns_from_so_many_rows_and_says_so(spark, tmp_path, out
         stored = json.loads(file.read_text())
         assert stored["rows_used"] == 100
         assert stored["bins_used"] == learning.encoder.most_categories > SMALL.max_bins
+
+
+def test_leaving_out_empty_bins_changes_no_answer(spark, tmp_path):
+    learning = learning_set(spark, noisy_rows(900), tmp_path / "rows")
+    sample = learning.rows.orderBy("draw").limit(120)
+    narrow = learning.encoder.narrowed(sample, 120)
+    repeated, _ = training.bootstrap_input(sample, 120, learning.encoder)
+
+    def answers(encoder):
+        learner = RandomForestClassifier(labelCol="label_index", numTrees=5, maxBins=400, seed=1)
+        forest = Forest(encoder, learning.labels, [learner.fit(encoder.assemble(repeated))])
+        return forest.importances(), records(forest.score(learning.rows).orderBy("draw"))
+
+    importances, scored = answers(narrow)
+    assert narrow.most_categories <= 121 < learning.encoder.most_categories
+    assert importances["colour"] > 0 and (importances, scored) == answers(learning.encoder)
+
+
+def test_a_saved_forest_remembers_which_categories_its_sample_held(spark, learning, output):
+    fitted = fit_forest(learning, replace(SMALL, max_rows=40))
+    fitted.save(output)
+    rows = learning.rows.orderBy("draw")
+
+    assert 0 < len(fitted.encoder.occurring["colour"]) <= 40
+    assert records(Forest.load(spark, output).score(rows)) == records(fitted.score(rows))
+    assert records(fitted.score(rows).select(rows.columns)) == records(rows)
