@@ -11,7 +11,12 @@ from tablewood.operators.forest import MAX_FIT_ROWS, ForestSettings
 from tablewood.operators.ranking import with_position
 from tablewood.operators.training import LearningSet
 from tablewood.plans.incidents.enrichment import City, enrich
-from tablewood.plans.incidents.models import CATEGORY_GRID, predict_test_rows, store_learning_set
+from tablewood.plans.incidents.models import (
+    CATEGORY_GRID,
+    FULL_SIZE,
+    predict_test_rows,
+    store_learning_set,
+)
 from tablewood.plans.incidents.vectors import FOLDS
 from tablewood.sources import schemas
 from tablewood.sources.csv_files import read_csv, write_one_hot
@@ -94,7 +99,7 @@ def tune_and_predict(
     max_rows: int | None,
 ) -> DataFrame:
     """Search the grid, refit its winner, and write and return its predictions for the test rows."""
-    forest, best = tuning.tune(learning, grid, tuning.fold_f1, output, max_rows)
+    forest, best = tuning.tune(learning, grid, tuning.fold_f1, output, max_rows, **FULL_SIZE)
     predictions = predict_test_rows(forest, enriched)
     written = write_one_hot(predictions, forest.labels, f"{output}/predictions", single_file)
     return written.withColumn("cv_f1", F.lit(best.mean).cast("double"))

@@ -14,6 +14,7 @@ from tablewood.operators.tuning import settings_grid
 from tablewood.plans.incidents import category_job
 from tablewood.plans.incidents.download_job import predict_from_downloads
 from tablewood.plans.incidents.enrichment import FEATURES, index_neighborhoods, with_neighborhood
+from tablewood.plans.incidents.models import FULL_SIZE
 from tablewood.plans.passengers.survival_job import predict_survival
 from tests.support import csv_rows, write_tables
 
@@ -124,6 +125,7 @@ def test_category_job(spark, write, output):
     assert reasons(spark, f"{output}/incomplete") == {"no_x": 2, "no_category": 1}
     report = json.loads(Path(output, "report.json").read_text())
     assert report["settings"]["max_depth"] == 4 and tuple(report["importances"]) == FEATURES
+    assert report["settings"].items() >= FULL_SIZE.items()
     with pytest.raises(FileExistsError):
         cli.main(["categories", train, test, *paths, output], spark)
 
