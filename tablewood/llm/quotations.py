@@ -13,7 +13,7 @@ from tablewood.operators.grouping import one_row_per_key, with_group_totals
 from tablewood.operators.ranking import with_position
 from tablewood.workspace import stored
 
-_QUOTE_MARKS = r"^[ \t]*+>[> \t]*+"
+_QUOTE_MARKS = "> \t"
 # The line with which mail programs introduce a quote, in English, German, French and Spanish.
 _ATTRIBUTION = r"(?iu)^(?=.{0,200}$).*\b(wrote|writes|said|schrieb|a écrit|escribió)[^:]*:\s*$"
 _SENTENCE_END = r"[.!?]\s|\n\n"
@@ -78,9 +78,11 @@ def _lines(text: Column) -> Column:
     """The ``level`` and unmarked ``text`` of each line that does not just introduce a quote."""
 
     def parsed(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        unmarked = F.regexp_replace(line, _QUOTE_MARKS, "")
-        return F.struct(level.alias("level"), unmarked.alias("text"))
+        unmarked = F.ltrim(line, F.lit(_QUOTE_MARKS))
+        marks = F.left(line, F.octet_length(line) - F.octet_length(unmarked))
+        level = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
+        text = F.when(marks.contains(">"), unmarked).otherwise(line)
+        return F.struct(level.alias("level"), text.alias("text"))
 
     def without_attributions(lines: Column) -> Column:
         def is_content(line: Column, at: Column) -> Column:
@@ -112,10 +114,14 @@ def _passages(messages: DataFrame, min_characters: int) -> DataFrame:
 
         return F.transform(F.array_distinct(lines.getField("level")), at_level)
 
+    def letters_and_digits(sentence: Column) -> Column:
+        # Spaces go first and cheaply, which leaves the pattern a few matches instead of one a word.
+        return F.regexp_replace(F.replace(sentence, F.lit(" ")), _NOT_A_WORD, "")
+
     texts = let(_lines(F.col("text")), by_level)
     levels = messages.select("message_id", "sent_at", F.inline(texts))
     sentences = F.split(F.lower("text"), _SENTENCE_END)
-    normalised = F.transform(sentences, lambda it: F.regexp_replace(it, _NOT_A_WORD, ""))
+    normalised = F.transform(sentences, letters_and_digits)
     passages = levels.withColumn("text", F.explode(F.array_distinct(normalised))).select(
         "message_id",
         "sent_at",

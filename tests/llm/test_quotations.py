@@ -45,6 +45,14 @@ def test_nested_rewrapped_and_partial_quotes_make_a_conversation(spark):
     assert not runs_python(threaded)
 
 
+def test_indented_marks_quote_and_other_indents_stay(spark):
+    reply = f" \t> >\t> {ANSWER} 2 > 1\nLike this:\n    coupé -> fruit"
+    rows = [("tip", 1, "al", ANSWER), ("reply", 2, "bo", reply)]
+    found = by_id(thread_messages(messages(spark, rows)), "message_id")["reply"]
+    assert (found["parent_id"], found["quote_level"]) == ("tip", 3)
+    assert found["text"] == "Like this:\n    coupé -> fruit"
+
+
 def test_a_long_chain_and_a_much_quoted_message(spark, monkeypatch):
     monkeypatch.setattr(ranking, "ROWS_PER_SLICE", 50)
     chain = [(f"c{n}", n, "al", f"> {prose(n - 1, 8)}\n{prose(n, 8)}") for n in range(12)]
