@@ -12,12 +12,17 @@ ROWS_PER_SLICE = 1_000_000
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column], totals: Mapping[str, Column]
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    totals: Mapping[str, Column],
+    min_slices: int = 1,
 ) -> DataFrame:
     """Add each of ``totals``, summed over a row and those before it in its ``by`` group.
 
-    ``order`` must not tie within a group. A table of more than ``ROWS_PER_SLICE`` rows is cut
-    into ordered slices that are summed side by side and then shifted by what precedes them.
+    ``order`` must not tie within a group. The table is cut into ordered slices of about
+    ``ROWS_PER_SLICE`` rows, and at least ``min_slices``. They are summed side by side and then
+    shifted by what precedes them.
     """
 
     def summed(table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,7 +30,7 @@ def running_totals(
         return table.withColumns({name: F.sum(term).over(so_far) for name, term in totals.items()})
 
     rows = checkpointed(rows)
-    slices = math.ceil(rows.count() / ROWS_PER_SLICE)
+    slices = max(min_slices, math.ceil(rows.count() / ROWS_PER_SLICE))
     if slices <= 1:
         return summed(rows, by)
 
@@ -46,10 +51,10 @@ def running_totals(
 
 
 def with_position(
-    rows: DataFrame, name: str, by: Sequence[str], order: Sequence[Column]
+    rows: DataFrame, name: str, by: Sequence[str], order: Sequence[Column], min_slices: int = 1
 ) -> DataFrame:
     """Number the rows of each group from 0, without gaps."""
-    numbered = running_totals(rows, by, order, {name: F.lit(1)})
+    numbered = running_totals(rows, by, order, {name: F.lit(1)}, min_slices)
     return numbered.withColumn(name, (F.col(name) - 1).cast("int"))
 
 

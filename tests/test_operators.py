@@ -147,3 +147,11 @@ def test_group_totals_reach_every_row_and_spread_a_hot_key(spark, no_broadcasts,
 def test_one_row_per_key_keeps_the_greatest_and_drops_null_keys(spark):
     rows = spark.sql("VALUES ('a', 1), ('b', 1), (NULL, 1), (NULL, 2), ('c', NULL) AS t(text, key)")
     assert set(grouping.one_row_per_key(rows, "key").collect()) == {("b", 1), (None, 2)}
+
+
+def test_a_small_table_in_several_slices_is_numbered_without_gaps(spark):
+    rows = spark.range(90).selectExpr("id", "least(id, 3) AS part")
+    numbered = ranking.with_position(rows, "place", ["part"], [F.asc("id")], min_slices=7)
+    assert {row.id: row.place for row in numbered.collect()} == {
+        n: max(n - 3, 0) for n in range(90)
+    }
