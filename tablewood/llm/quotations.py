@@ -51,8 +51,9 @@ def thread_messages(messages: DataFrame, min_characters: int = 12) -> DataFrame:
         F.zeroifnull("depth").alias("depth"),
     )
     order = [F.asc("depth"), F.asc("sent_at"), F.asc("message_id")]
+    cores = messages.sparkSession.sparkContext.defaultParallelism
     return (
-        with_position(placed, "position", ["conversation_id"], order)
+        with_position(placed, "position", ["conversation_id"], order, min_slices=cores)
         .join(parents, "message_id", "left")
         .join(messages.select("message_id", "author", own_text), "message_id")
         .select(
