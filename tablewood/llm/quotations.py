@@ -5,7 +5,7 @@ behind one ``>`` per level of quoting. Sentences are the passages that link a qu
 original: they survive re-wrapping, and they match when only a part of a message is quoted.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewood.functions.arrays import let
@@ -18,6 +18,8 @@ _QUOTE_MARKS = "> \t"
 _ATTRIBUTION = r"(?iu)^(?=.{0,200}$).*\b(wrote|writes|said|schrieb|a écrit|escribió)[^:]*:\s*$"
 _SENTENCE_END = r"[.!?]\s|\n\n"
 _NOT_A_WORD = r"[^\p{L}\p{N}]+"
+# What a link rests on, weakest first.
+_EARLIEST_WRITER, _SAME_CONTEXT, _SOLE_WRITER = range(3)
 
 
 def thread_messages(messages: DataFrame, min_characters: int = 12) -> DataFrame:
@@ -25,10 +27,15 @@ def thread_messages(messages: DataFrame, min_characters: int = 12) -> DataFrame:
 
     ``messages`` has ``message_id``, ``sent_at`` (of any ordered type), ``author`` and ``text``.
     Passages of fewer than ``min_characters`` letters and digits link nothing. A passage's original
-    is the earliest message that has it outside quotes, and only later messages can reply to that.
-    The parent is an original of the shallowest level that has one; deeper levels bridge a message
-    that the archive lacks. Among several, the one whose passage the fewest messages wrote wins, so
-    boilerplate decides nothing, then the one most quoted from, then the latest.
+    is an earlier message that has it outside quotes. Several writers are told apart by context:
+    what the reply quotes below the passage, its original must have quoted too. The earliest is
+    taken only of writers that no context tells apart.
+
+    Sure links go first: those whose passage, context or pair of both a single message wrote. Then
+    the shallowest level wins; deeper levels bridge a message that the archive lacks. Within a
+    level, a sole writer beats a match of context, and that a mere earliest writer. Then the link
+    that fits the fewest messages wins, so boilerplate decides nothing, then the original most
+    quoted from, then the latest.
 
     Returns per message its four columns, ``text`` without quotes and the lines that introduce
     them, and ``parent_id``, the ``quote_level`` that gave it, ``conversation_id`` (the first
@@ -135,25 +142,75 @@ def _passages(messages: DataFrame, min_characters: int) -> DataFrame:
 
 def _parents(passages: DataFrame) -> DataFrame:
     """``parent_id`` and ``quote_level`` of each message that quotes an earlier one."""
-    is_own, place = F.col("level") == 0, F.struct("sent_at", "message_id")
-    traced = with_group_totals(
-        passages,
-        "passage",
-        "message_id",
-        original=F.min(F.when(is_own, place)),
-        writers=F.count_if(is_own),
+    bundles = _bundles(passages)
+    is_sure = F.col("writers") == 1
+    quotes = bundles.where(_quotes_earlier()).withColumns(
+        {"is_sure": is_sure, "evidence": F.when(is_sure, _SOLE_WRITER).otherwise(_EARLIEST_WRITER)}
     )
+    sure_level = F.min(F.when(F.col("is_sure"), F.col("level")))
+    doubtful = quotes.withColumn("sure_level", sure_level.over(Window.partitionBy("message_id")))
+    doubtful = doubtful.where(F.isnull("sure_level") | (F.col("level") < F.col("sure_level")))
+    in_context = _links_in_context(doubtful, bundles).withColumn("evidence", F.lit(_SAME_CONTEXT))
     support = (
-        traced.where(~is_own & (F.col("original") < place))
-        .groupBy("message_id", "level", "original")
-        .agg((-F.min("writers")).alias("rarity"), F.sum("length").alias("quoted"))
+        in_context.unionByName(quotes.select(in_context.columns))
+        .groupBy("message_id", "level", "original", "is_sure", "evidence")
+        .agg((-F.min("writers")).alias("rarity"), F.sum("quoted").alias("quoted"))
     )
-    best = F.max(F.struct((-F.col("level")).alias("height"), "rarity", "quoted", "original"))
+    height = (-F.col("level")).alias("height")
+    best = F.max(F.struct("is_sure", height, "evidence", "rarity", "quoted", "original"))
     return support.groupBy("message_id").agg(
         best["original"]["message_id"].alias("parent_id"), (-best["height"]).alias("quote_level")
     )
 
 
+def _with_writers(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """Add how many ``writers`` have each ``key`` outside quotes, and the earliest, ``original``."""
+    is_own = F.col("level") == 0
+    original = F.min(F.when(is_own, F.struct("sent_at", "message_id")))
+    return with_group_totals(
+        rows, key, "message_id", original=original, writers=F.count_if(is_own), **totals
+    )
+
+
+def _quotes_earlier() -> Column:
+    return (F.col("level") > 0) & (F.col("original") < F.struct("sent_at", "message_id"))
+
+
+def _bundles(passages: DataFrame) -> DataFrame:
+    """One row per message, level and ``bundle``: passages that occur in just the same places.
+
+    Such passages all say the same about a link. As one row, a long copied text and a long quote
+    below it make one pair, and not one for every two of their sentences.
+    """
+    places = F.bit_xor(F.xxhash64("message_id", "level"))
+    bundles = (
+        _with_writers(passages, "passage", bundle=places)
+        .groupBy("message_id", "sent_at", "level", "bundle", "original", "writers")
+        .agg(F.sum("length").alias("quoted"))
+    )
+    return stored(bundles, "quoted-bundles")
+
+
+def _links_in_context(quotes: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Link ``quotes`` to writers that quote the same as the reply does, equally far below them."""
+    columns = ("message_id", "sent_at", "level", "bundle", "quoted")
+    quotes = stored(quotes.select(*columns), "doubtful-quotes")
+    written = bundles.where("level = 0").join(quotes.select("bundle").distinct(), "bundle", "semi")
+    context = F.struct("level", "bundle", "writers", "quoted").alias("context")
+    distance = (F.col("context.level") - F.col("level")).alias("distance")
+    pairs = (
+        quotes.unionByName(written.select(*columns))
+        .join(bundles.where("level > 0").select("message_id", context), "message_id")
+        .where(F.col("context.level") > F.col("level"))
+        .withColumn("pair", F.struct("bundle", F.col("context.bundle").alias("below"), distance))
+    )
+    return _with_writers(pairs, "pair").where(_quotes_earlier()).select(
+        *("message_id", "level", "original", "writers"),
+        (F.col("quoted") + F.col("context.quoted")).alias("quoted"),
+        ((F.col("writers") == 1) | (F.col("context.writers") == 1)).alias("is_sure"),
+    )
+
+
 def _ancestry(parents: DataFrame) -> DataFrame:
     """Each reply's first ``ancestor`` and ``depth`` below it; every step doubles the reach."""
     reach = parents.select(

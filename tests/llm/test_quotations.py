@@ -53,6 +53,28 @@ def test_indented_marks_quote_and_other_indents_stay(spark):
     assert found["text"] == "Like this:\n    coupé -> fruit"
 
 
+def test_quoted_context_tells_the_writers_of_a_stock_answer_apart(spark):
+    # Made-up threads that all get the same answer and the same thanks.
+    thanks, asks = "Thank you very much indeed.", [prose(n, 8) for n in range(4)]
+    rows = [(f"ask{n}", n, "al", ask) for n, ask in enumerate(asks)]
+    for n, ask in enumerate(asks[:3]):
+        rows += [
+            (f"stock{n}", 10 + n, "bo", f"> {ask}\n{ANSWER}"),
+            (f"thanks{n}", 20 + n, "al", f">> {ask}\n> {ANSWER}\n{thanks}"),
+            (f"end{n}", 30 + n, "bo", f">>> {ask}\n>> {ANSWER}\n> {thanks}\nGlad to help."),
+        ]
+    rows += [
+        ("bridge", 40, "cy", f">> {asks[3]}\n> {ANSWER}\nThe archive has lost my copy."),
+        ("unknown", 41, "di", f">> {prose(9, 8)}\n> {ANSWER}\nNobody wrote my context."),
+    ]
+    found = places(thread_messages(messages(spark, rows)))
+    for n in range(3):
+        assert found[f"thanks{n}"] == (f"ask{n}", 2, 2, f"stock{n}", 1)
+        assert found[f"end{n}"][2:] == (3, f"thanks{n}", 1)
+    assert found["bridge"] == ("ask3", 1, 1, "ask3", 2)
+    assert found["unknown"][3:] == ("stock0", 1)
+
+
 def test_a_long_chain_and_a_much_quoted_message(spark, monkeypatch):
     monkeypatch.setattr(ranking, "ROWS_PER_SLICE", 50)
     chain = [(f"c{n}", n, "al", f"> {prose(n - 1, 8)}\n{prose(n, 8)}") for n in range(12)]
