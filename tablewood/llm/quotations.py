@@ -2,7 +2,8 @@
 
 Mail and forum archives often lose their reply headers, but a reply still carries what it answers,
 behind one ``>`` per level of quoting. Sentences are the passages that link a quote to its
-original: they survive re-wrapping, and they match when only a part of a message is quoted.
+original: they survive re-wrapping, and they match when only a part of a message is quoted. The
+whole text of a level is a passage too, since it can be unique where none of its sentences is.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,24 +20,26 @@ _ATTRIBUTION = r"(?iu)^(?=.{0,200}$).*\b(wrote|writes|said|schrieb|a écrit|escr
 _SENTENCE_END = r"[.!?]\s|\n\n"
 _NOT_A_WORD = r"[^\p{L}\p{N}]+"
 # What a link rests on, weakest first.
-_EARLIEST_WRITER, _SAME_CONTEXT, _SOLE_WRITER = range(3)
+_SHORT_PASSAGE, _EARLIEST_WRITER, _SAME_CONTEXT, _SOLE_WRITER = range(4)
 
 
 def thread_messages(messages: DataFrame, min_characters: int = 12) -> DataFrame:
     """Link each message to the one that it quotes, and order every conversation by its replies.
 
     ``messages`` has ``message_id``, ``sent_at`` (of any ordered type), ``author`` and ``text``.
-    Passages of fewer than ``min_characters`` letters and digits link nothing. A passage's original
-    is an earlier message that has it outside quotes. Several writers are told apart by context:
-    what the reply quotes below the passage, its original must have quoted too. The earliest is
-    taken only of writers that no context tells apart.
+    A passage's original is an earlier message that has it outside quotes. Several writers are told
+    apart by context: what the reply quotes below the passage, its original must have quoted too.
+    The earliest is taken only of writers that no context tells apart.
 
     Sure links go first: those whose passage, context or pair of both a single message wrote. Then
     the shallowest level wins; deeper levels bridge a message that the archive lacks. Within a
-    level, a sole writer beats a match of context, and that a mere earliest writer. Then the link
+    level, a sentence's sole writer beats a match of context, and that any other link. Then the link
     that fits the fewest messages wins, so boilerplate decides nothing, then the original most
     quoted from, then the latest.
 
+    A passage of fewer than ``min_characters`` letters and digits may match by chance. It links
+    through its context, or, as the weakest link and never a sure one, to its only writer.
+
     Returns per message its four columns, ``text`` without quotes and the lines that introduce
     them, and ``parent_id``, the ``quote_level`` that gave it, ``conversation_id`` (the first
     message's id), ``depth`` and ``position``. Positions count from 0 by depth, time and id.
@@ -48,7 +51,7 @@ def thread_messages(messages: DataFrame, min_characters: int = 12) -> DataFrame:
     """
     columns = messages.select("message_id", "sent_at", "author", F.col("text").cast("string"))
     messages = one_row_per_key(columns, "message_id")
-    parents = stored(_parents(_passages(messages, min_characters)), "quoted-parents")
+    parents = stored(_parents(_passages(messages), min_characters), "quoted-parents")
     own_text = let(_lines(F.col("text")), _without_quotes).alias("text")
 
     placed = messages.join(_ancestry(parents), "message_id", "left").select(
@@ -111,8 +114,8 @@ def _without_quotes(lines: Column) -> Column:
     return F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit(" \t\n"))
 
 
-def _passages(messages: DataFrame, min_characters: int) -> DataFrame:
-    """One row per message, quote ``level`` and distinct sentence, with its hash and length."""
+def _passages(messages: DataFrame) -> DataFrame:
+    """The hash and length of each message's sentences and whole text, by quote ``level``."""
 
     def by_level(lines: Column) -> Column:
         def at_level(level: Column) -> Column:
@@ -126,33 +129,41 @@ def _passages(messages: DataFrame, min_characters: int) -> DataFrame:
         # Spaces go first and cheaply, which leaves the pattern a few matches instead of one a word.
         return F.regexp_replace(F.replace(sentence, F.lit(" ")), _NOT_A_WORD, "")
 
+    def with_whole(sentences: Column) -> Column:
+        # A leading space keeps a whole text apart from an equal sentence in a longer one.
+        return F.array_append(sentences, F.concat(F.lit(" "), F.array_join(sentences, "")))
+
     texts = let(_lines(F.col("text")), by_level)
     levels = messages.select("message_id", "sent_at", F.inline(texts))
     sentences = F.split(F.lower("text"), _SENTENCE_END)
-    normalised = F.transform(sentences, letters_and_digits)
+    normalised = let(F.transform(sentences, letters_and_digits), with_whole)
     passages = levels.withColumn("text", F.explode(F.array_distinct(normalised))).select(
         "message_id",
         "sent_at",
         "level",
         F.unhex(F.md5("text")).alias("passage"),
-        F.length("text").alias("length"),
+        F.length(F.ltrim("text")).alias("length"),
+        F.col("text").startswith(" ").alias("is_whole"),
     )
-    return stored(passages.where(F.col("length") >= max(min_characters, 1)), "quoted-passages")
+    return stored(passages.where(F.col("length") > 0), "quoted-passages")
 
 
-def _parents(passages: DataFrame) -> DataFrame:
+def _parents(passages: DataFrame, min_characters: int) -> DataFrame:
     """``parent_id`` and ``quote_level`` of each message that quotes an earlier one."""
     bundles = _bundles(passages)
-    is_sure = F.col("writers") == 1
+    is_sole, is_long = F.col("writers") == 1, F.col("longest") >= min_characters
+    # One message's whole text may be a part of another's, so context can still overrule it.
+    has_own_sentence = is_sole & (F.col("longest_sentence") >= min_characters)
+    evidence = F.when(~is_long, _SHORT_PASSAGE).when(has_own_sentence, _SOLE_WRITER)
     quotes = bundles.where(_quotes_earlier()).withColumns(
-        {"is_sure": is_sure, "evidence": F.when(is_sure, _SOLE_WRITER).otherwise(_EARLIEST_WRITER)}
+        {"is_sure": is_sole & is_long, "evidence": evidence.otherwise(_EARLIEST_WRITER)}
     )
-    sure_level = F.min(F.when(F.col("is_sure"), F.col("level")))
+    sure_level = F.min(F.when(has_own_sentence, F.col("level")))
     doubtful = quotes.withColumn("sure_level", sure_level.over(Window.partitionBy("message_id")))
     doubtful = doubtful.where(F.isnull("sure_level") | (F.col("level") < F.col("sure_level")))
     in_context = _links_in_context(doubtful, bundles).withColumn("evidence", F.lit(_SAME_CONTEXT))
     support = (
-        in_context.unionByName(quotes.select(in_context.columns))
+        in_context.unionByName(quotes.where(is_sole | is_long).select(in_context.columns))
         .groupBy("message_id", "level", "original", "is_sure", "evidence")
         .agg((-F.min("writers")).alias("rarity"), F.sum("quoted").alias("quoted"))
     )
@@ -186,7 +197,11 @@ def _bundles(passages: DataFrame) -> DataFrame:
     bundles = (
         _with_writers(passages, "passage", bundle=places)
         .groupBy("message_id", "sent_at", "level", "bundle", "original", "writers")
-        .agg(F.sum("length").alias("quoted"))
+        .agg(
+            F.sum("length").alias("quoted"),
+            F.max("length").alias("longest"),
+            F.max(F.when(~F.col("is_whole"), F.col("length"))).alias("longest_sentence"),
+        )
     )
     return stored(bundles, "quoted-bundles")
 

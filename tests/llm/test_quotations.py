@@ -75,6 +75,35 @@ def test_quoted_context_tells_the_writers_of_a_stock_answer_apart(spark):
     assert found["unknown"][3:] == ("stock0", 1)
 
 
+def test_short_passages_link_when_they_point_to_one_writer(spark):
+    # Made-up terse chat turns.
+    rows = [
+        ("ask", 0, "al", QUESTION),
+        ("echo", 1, "cy", "Do it. Yes. Cut it. Go on."),
+        ("terse", 2, "bo", "Yes. Go on. Do it. Cut it."),
+        ("to-terse", 3, "al", "> Yes. Go on.\n> Do it. Cut it.\nDone."),
+        ("greeting", 4, "di", "你好。"),
+        ("to-greeting", 5, "ed", "> 你好。\n谢谢。"),
+        ("yes", 6, "bo", f"> {QUESTION}\nYes. In May."),
+        ("to-part", 7, "al", "> In May.\nWhy?"),
+        ("in-context", 8, "al", f">> {QUESTION}\n> Yes.\nGood."),
+        ("ambiguous", 9, "cy", "> Yes.\nWho said so?"),
+        ("by-chance", 10, "di", f">> {QUESTION}\n> A reply that the archive has lost. Done.\nOh."),
+        ("whole", 11, "ed", "Go on."),
+        ("to-whole", 12, "al", "> Go on.\nI will."),
+    ]
+    found = places(thread_messages(messages(spark, rows)))
+    assert {n: place[3:] for n, place in found.items() if place[3]} == {
+        "to-terse": ("terse", 1),
+        "to-greeting": ("greeting", 1),
+        "yes": ("ask", 1),
+        "to-part": ("yes", 1),
+        "in-context": ("yes", 1),
+        "by-chance": ("ask", 2),
+        "to-whole": ("whole", 1),
+    }
+
+
 def test_a_long_chain_and_a_much_quoted_message(spark, monkeypatch):
     monkeypatch.setattr(ranking, "ROWS_PER_SLICE", 50)
     chain = [(f"c{n}", n, "al", f"> {prose(n - 1, 8)}\n{prose(n, 8)}") for n in range(12)]
