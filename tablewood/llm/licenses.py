@@ -2,7 +2,8 @@
 
 Texts are reduced to lower-case words, and compared by the Dice coefficient of their sets of word
 bigrams. A notice is a small part of its document, so what is compared are *passages*: the runs of
-text in which bigrams of the templates keep occurring, wherever they stand.
+text in which bigrams of the templates keep occurring, wherever they stand. A passage can hold
+several licences, or other words around one, so the *windows* within it are compared as well.
 """
 
 from collections.abc import Sequence
@@ -10,14 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewood.functions.arrays import let
+from tablewood.functions.arrays import array_sum, let
 from tablewood.llm.corpus import id_and_text
 from tablewood.llm.license_templates import TEMPLATES
 from tablewood.sources.tables import small_table
 
 MAX_TEMPLATE_CHARACTERS = 4_000_000
 
-_CATALOG_TYPE = "array<struct<license: string, bigrams: array<string>>>"
+_CATALOG_TYPE = "array<struct<license: string, bigrams: array<string>, size: int>>"
 _MATCHES_TYPE = "array<struct<license: string, dice: double>>"
 _WORD = r"[\p{L}\p{N}]+"
 _SENTENCE_END = r"[.!?]\s|\n\s*\n"
@@ -34,9 +35,11 @@ def scan_licenses(
 
     A passage ends where more than ``max_gap`` bigrams in a row are in no template. Passages are
     taken from the whole text, which finds long licences, and from each sentence, which parts
-    notices that stand side by side. Sets of ``n`` and ``m`` bigrams have a Dice coefficient of at
-    most ``2 min(n, m) / (n + m)``, so templates of the wrong size are never intersected. A passage
-    takes its best template if that reaches ``threshold``; a tie takes the first licence by name.
+    notices that stand side by side. A passage is compared whole and, if it is longer than the
+    template, in all windows of up to ``(2 - threshold) / threshold`` times the template's length.
+    Only templates that share too few bigrams with it to reach ``threshold`` are skipped. Each part
+    of a passage takes its best template, so a licence is not reported as its near relatives too;
+    a tie takes the larger template, then the first licence by name.
     The templates become part of the plan and may hold ``MAX_TEMPLATE_CHARACTERS`` in all.
 
     Returns per row ``doc_id``, the distinct ``licenses`` in sorted order, the ``best_license``
@@ -50,7 +53,7 @@ def scan_licenses(
     catalog, known = _compile(docs.sparkSession, templates)
 
     def matches_in(passages: Column) -> Column:
-        return F.transform(passages, lambda passage: _best_template(passage, catalog, threshold))
+        return F.flatten(F.transform(passages, lambda it: _matches(it, catalog, known, threshold)))
 
     def with_sentences(passages: Column) -> Column:
         sentences = F.array_distinct(F.split("text", _SENTENCE_END))
@@ -58,7 +61,7 @@ def scan_licenses(
         return F.when(F.size(passages) > 0, F.concat(passages, in_sentences))
 
     passages = let(_passages(F.col("text"), known, max_gap), with_sentences)
-    ranked = F.sort_array(F.array_distinct(F.array_compact(matches_in(passages))))
+    ranked = F.sort_array(F.array_distinct(matches_in(passages)))
     matches = F.transform(ranked, lambda it: F.struct(it.license, -it.cost)).cast(_MATCHES_TYPE)
     # A generator keeps the optimizer from repeating the scan for each column derived from it.
     once = F.explode(F.array(F.coalesce(matches, F.array().cast(_MATCHES_TYPE))))
@@ -84,11 +87,13 @@ def _bigrams(text: Column) -> Column:
 
 
 def _compile(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[Column, list[str]]:
-    """The templates' bigram sets as a constant, and all their bigrams."""
+    """A constant of each template's bigrams and the ``size`` of their set, and all bigrams."""
     templates = [(name, text) for name, text in templates if name and text]
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates may hold at most {MAX_TEMPLATE_CHARACTERS} characters")
-    entry = F.struct("license", F.array_distinct(_bigrams(F.col("text"))).alias("bigrams"))
+    bigrams = _bigrams(F.col("text"))
+    size = F.size(F.array_distinct(bigrams))
+    entry = F.struct("license", bigrams.alias("bigrams"), size.alias("size"))
     entries = small_table(spark, templates, "license string, text string")
     entries = entries.agg(F.collect_list(entry).alias("entries"))
     all_bigrams = F.array_distinct(F.flatten("entries.bigrams"))
@@ -97,7 +102,7 @@ def _compile(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple
 
 
 def _passages(text: Column, known: Sequence[str], max_gap: int) -> Column:
-    """The bigram set of each run of text that is dense in ``known`` bigrams."""
+    """The bigrams, in order, of each run of text that is dense in ``known`` bigrams."""
 
     def of_bigrams(bigrams: Column) -> Column:
         def of_hits(hits: Column) -> Column:
@@ -105,7 +110,7 @@ def _passages(text: Column, known: Sequence[str], max_gap: int) -> Column:
                 return F.coalesce(F.abs(hit - F.get(hits, neighbor)) > max_gap + 1, F.lit(True))
 
             def between(first: Column, last: Column) -> Column:
-                return F.array_distinct(F.slice(bigrams, first + 1, last - first + 1))
+                return F.slice(bigrams, first + 1, last - first + 1)
 
             firsts = F.filter(hits, lambda hit, number: is_far(hit, number - 1))
             lasts = F.filter(hits, lambda hit, number: is_far(hit, number + 1))
@@ -117,19 +122,107 @@ def _passages(text: Column, known: Sequence[str], max_gap: int) -> Column:
     return let(_bigrams(text), of_bigrams)
 
 
-def _best_template(passage: Column, catalog: Column, threshold: float) -> Column:
-    """The closest licence and its negated Dice coefficient ``cost``; null if none is close."""
+def _matches(passage: Column, catalog: Column, known: Sequence[str], threshold: float) -> Column:
+    """The negated Dice coefficient ``cost`` and ``license`` of each licence in a passage."""
 
-    def dice(shared: Column, template: Column) -> Column:
-        return 2 * shared / (F.size(passage) + F.size(template.bigrams))
+    def close_templates(hits: Column) -> Column:
+        def is_close(template: Column) -> Column:
+            needed = _least_shared(template, threshold)
+            shared = F.size(F.array_intersect(template.bigrams, hits))
+            return (F.size(hits) >= needed) & (shared >= needed)
 
-    def has_fitting_size(template: Column) -> Column:
-        most_shared = F.least(F.size(passage), F.size(template.bigrams))
-        return dice(most_shared, template) >= threshold - _ROUNDING
+        return F.filter(catalog, is_close)
 
-    def scored(template: Column) -> Column:
-        cost = -dice(F.size(F.array_intersect(passage, template.bigrams)), template)
-        return F.struct(cost.alias("cost"), template.license.alias("license"))
+    close = let(F.array_distinct(F.filter(passage, lambda it: it.isin(known))), close_templates)
+    windows = F.flatten(F.transform(close, lambda it: _scored_windows(passage, it, threshold)))
+    return F.transform(
+        let(F.sort_array(windows), _without_rivals),
+        lambda it: F.struct(it.cost.alias("cost"), it.license.alias("license")),
+    )
+
+
+def _least_shared(template: Column, threshold: float) -> Column:
+    """Sharing ``s`` of a template's ``m`` bigrams gives at most a Dice of ``2 s / (s + m)``."""
+    return template.size * (threshold / (2 - threshold) - 2 * _ROUNDING)
+
+
+def _scored_windows(passage: Column, template: Column, threshold: float) -> Column:
+    """The passage and those of its windows that reach ``threshold``; the least is the best.
+
+    Sets know no order, so the end of one licence and the start of the next can resemble a third.
+    A window that seems to be such a join ``is_patchwork``, and yields to all others.
+    """
+    needed = _least_shared(template, threshold)
+    longest = (F.size(template.bigrams) * ((2 - threshold) / threshold + _ROUNDING)).cast("int")
+
+    def scored(first: Column, last: Column, is_patchwork: Column) -> Column:
+        def dice(window: Column) -> Column:
+            shared = F.size(F.array_intersect(window, template.bigrams))
+            return 2 * shared / (F.size(window) + template.size)
+
+        cost = -let(F.array_distinct(F.slice(passage, first + 1, last - first + 1)), dice)
+        return F.struct(
+            is_patchwork.alias("is_patchwork"),
+            cost.alias("cost"),
+            (-template.size).alias("brevity"),
+            template.license.alias("license"),
+            (last - first + 1).alias("length"),
+            first.alias("first"),
+        )
+
+    def scored_window(window: Column) -> Column:
+        before = F.array_position(template.bigrams, passage[window.first]) - 1
+        after = F.array_position(F.reverse(template.bigrams), passage[window.last]) - 1
+        return scored(window.first, window.last, F.size(template.bigrams) - before - after < needed)
+
+    whole = F.array(scored(F.lit(0), F.size(passage) - 1, F.size(passage) > longest))
+    inner = F.transform(_windows(passage, template, needed, longest), scored_window)
+    is_longer = F.size(passage) > F.size(template.bigrams)
+    windows = F.when(is_longer, F.concat(whole, inner)).otherwise(whole)
+    return F.filter(windows, lambda it: -it.cost >= threshold - _ROUNDING)
+
+
+def _windows(passage: Column, template: Column, needed: Column, longest: Column) -> Column:
+    """The ``first`` and ``last`` place of windows with at least ``needed`` hits of the template.
+
+    One more hit never lowers a score, so windows need only start and end where stretches of hits
+    do, and where the template itself does, which parts copies that follow each other seamlessly.
+    """
+
+    def of_hits(hits: Column) -> Column:
+        def edges(step: int, bigram: Column) -> Column:
+            def is_edge(hit: Column, number: Column) -> Column:
+                return ~F.get(hits, number + step).eqNullSafe(hit + step) | (passage[hit] == bigram)
+
+            return F.transform(hits, lambda hit, number: F.when(is_edge(hit, number), number))
+
+        def of_ends(ends: Column) -> Column:
+            def starting(start: Column) -> Column:
+                def fits(end: Column) -> Column:
+                    return (end - start + 1 >= needed) & (hits[end] - hits[start] < longest)
+
+                def window(end: Column) -> Column:
+                    return F.struct(hits[start].alias("first"), hits[end].alias("last"))
+
+                return F.transform(F.filter(F.slice(ends, start + 1, longest), fits), window)
+
+            return F.flatten(F.transform(F.array_compact(edges(-1, template.bigrams[0])), starting))
+
+        return let(edges(1, F.element_at(template.bigrams, -1)), of_ends)
+
+    places = F.transform(passage, lambda it, at: F.when(F.array_contains(template.bigrams, it), at))
+    return let(F.array_compact(places), of_hits)
+
+
+def _without_rivals(ranked: Column) -> Column:
+    """Take windows in order, except those of which half or more is already taken."""
+
+    def take(taken: Column, window: Column) -> Column:
+        def overlap(other: Column) -> Column:
+            end = F.least(window.first + window.length, other.first + other.length)
+            return F.greatest(end - F.greatest(window.first, other.first), F.lit(0))
+
+        is_free = 2 * array_sum(F.transform(taken, overlap)) < window.length
+        return F.when(is_free, F.concat(taken, F.array(window))).otherwise(taken)
 
-    candidates = F.transform(F.filter(catalog, has_fitting_size), scored)
-    return F.array_min(F.filter(candidates, lambda it: -it.cost >= threshold - _ROUNDING))
+    return F.aggregate(ranked, F.slice(ranked, 1, 0), take)

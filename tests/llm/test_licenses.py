@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 
 from tablewood.llm.license_templates import TEMPLATES
@@ -59,6 +61,40 @@ def test_neighboring_notices_british_spelling_and_ties(spark):
     assert scan_licenses(docs, []).first().licenses == []
 
 
+def test_any_two_licenses_in_a_row_are_both_found_and_no_others(spark):
+    # Made-up files of third-party notices.
+    pairs = list(product(TEMPLATES, ["\nCopyright (c) 2010 Foo Inc.\n", " "], TEMPLATES))
+    texts = {n: first[1] + joint + second[1] for n, (first, joint, second) in enumerate(pairs)}
+    found = by_id(scan_licenses(documents(spark, texts)))
+    assert [(found[n]["licenses"], found[n]["dice"]) for n in texts] == [
+        (sorted({first[0], second[0]}), 1) for first, _, second in pairs
+    ]
+
+
+def test_a_notice_inside_a_longer_sentence(spark):
+    texts = {
+        1: "This software is released under the MIT License.",
+        2: "This software is released under the terms of the License.",
+    }
+    found = by_id(scan_licenses(documents(spark, texts)))
+    assert [(found[n]["licenses"], found[n]["dice"]) for n in texts] == [(["MIT"], 1), ([], None)]
+
+
+def test_reworded_licenses_in_a_row_score_as_they_do_alone(spark):
+    # Licence texts that are deliberately reworded for this test, with a made-up owner.
+    full = {name: text for name, text in reversed(TEMPLATES)}
+    bsd = full["BSD-3-Clause"].replace("the copyright holder nor", "Foo Bar Baz Holdings Inc nor")
+    isc = full["ISC"].replace("in all copies", f"in {prose(1, 6)} all copies")
+    texts = {1: bsd + bsd, 2: full["MIT"] + isc + bsd}
+    found = by_id(scan_licenses(documents(spark, texts)))
+    assert found[1]["licenses"] == ["BSD-3-Clause"]
+    assert {match["license"]: match["dice"] for match in found[2]["matches"]} == {
+        "MIT": 1,
+        "ISC": pytest.approx(brute_force.dice(isc, full["ISC"])),
+        "BSD-3-Clause": pytest.approx(brute_force.dice(bsd, full["BSD-3-Clause"])),
+    }
+
+
 def test_odd_rows_and_no_rows(spark):
     rows = [*ODD_ROWS, (50, f"{LONG_TEXT} Released under the MIT License.")]
     found = scan_licenses(documents(spark, rows)).collect()
