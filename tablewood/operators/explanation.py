@@ -3,12 +3,14 @@
 from collections.abc import Iterator, Mapping
 from statistics import fmean
 
+import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablewood.functions.arrays import constant_array
-from tablewood.operators.forest import Forest
+from tablewood.operators.forest import BinnedForest, Forest
+from tablewood.operators.trees import leaf_means
 from tablewood.workspace import new_folder
 
 Tree = Mapping[int, Row]
@@ -21,8 +23,10 @@ def explain(forest: Forest, encoded: DataFrame, label: str) -> DataFrame:
     tree credits the change in value to the feature split on, and credits are averaged over the
     trees. They depend only on the leaf, so they are worked out once per leaf and looked up per row.
     """
-    trees, slots = _trees(forest), len(forest.encoder.features)
     position = forest.labels.index(label)
+    if isinstance(forest, BinnedForest):
+        return _explain_binned(forest, encoded, position)
+    trees, slots = _trees(forest), len(forest.encoder.features)
 
     def value(node: Row) -> float:
         return node.impurityStats[position] / (sum(node.impurityStats) or 1)
@@ -59,6 +63,21 @@ def explain(forest: Forest, encoded: DataFrame, label: str) -> DataFrame:
     )
 
 
+def _explain_binned(forest: BinnedForest, encoded: DataFrame, position: int) -> DataFrame:
+    features, tables, roots = list(forest.encoder.features), [], []
+    for tree in forest.trees:
+        places = {node: place for place, node in enumerate(sorted(tree.counts))}
+        values, credits = tree.shares()[:, position], np.zeros((len(places), len(features)))
+        for node, (name, _) in sorted(tree.splits.items()):
+            parent, children = places[node], [places[2 * node], places[2 * node + 1]]
+            credits[children] = credits[parent]
+            credits[children, features.index(name)] += values[children] - values[parent]
+        tables.append(credits)
+        roots.append(values[0])
+    contributions = leaf_means(forest.trees, tables, forest.encoder, forest.bins)
+    return encoded.withColumns({"base_score": F.lit(fmean(roots)), "contributions": contributions})
+
+
 def _trees(forest: Forest) -> list[Tree]:
     """Every tree's nodes by number. MLlib shows their statistics only in a saved model."""
     spark, trees = forest.encoder.spark, []

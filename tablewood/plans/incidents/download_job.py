@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewood.operators.calendar import DateRange
-from tablewood.operators.forest import MAX_FIT_ROWS, ForestSettings
+from tablewood.operators.forest import ForestSettings
 from tablewood.plans.incidents import category_job
 from tablewood.plans.incidents.models import CATEGORY_GRID
 from tablewood.plans.incidents.vectors import FOLDS
@@ -33,7 +33,7 @@ def predict_from_downloads(
     single_file: bool = False,
     csv_options: Mapping[str, str] | None = None,
     grid: Sequence[ForestSettings] = CATEGORY_GRID,
-    max_rows: int | None = MAX_FIT_ROWS,
+    max_rows: int | None = None,
     period: DateRange = STUDY_PERIOD,
 ) -> DataFrame:
     """Build lookups from the Parquet tables ``pages`` and ``replies``, and run the category job.
