@@ -69,3 +69,10 @@ def test_a_survival_search_grows_each_tree_once_for_all_depths(spark, tiny_dir,
 
     assert batches == [(2, 4)] and shallow != deep
     assert training.fit_forests(learning, fits[:1], shapes) == [shallow]
+
+
+def test_survival_tuning_refits_and_saves_a_forest_of_all_rows(spark, tiny_dir, output, batches):
+    learning = passengers.store_learning_set(read_derived(spark, tiny_dir), output, folds=2)
+    _, best = tuning.tune(learning, [replace(SURVIVAL, max_depth=2)], tuning.fold_auc, output)
+    assert batches == [(2, 8), (1, 4)] and best.mean > 0.72
+    assert isinstance(Forest.load(spark, f"{output}/model"), BinnedForest)
