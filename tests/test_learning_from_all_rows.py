@@ -76,3 +76,10 @@ def test_survival_tuning_refits_and_saves_a_forest_of_all_rows(spark, tiny_dir,
     _, best = tuning.tune(learning, [replace(SURVIVAL, max_depth=2)], tuning.fold_auc, output)
     assert batches == [(2, 8), (1, 4)] and best.mean > 0.72
     assert isinstance(Forest.load(spark, f"{output}/model"), BinnedForest)
+
+
+def test_category_folds_are_grown_together(spark, tiny_dir, learning, batches):
+    scored = records(incidents.incident_forest_out_of_fold(spark, tiny_dir, CATEGORY))
+    truths, guesses = ([row[name] for row in scored] for name in ("category", "predicted_category"))
+    assert batches == [(3, 60)] and len(scored) == learning.rows_outside(None)
+    assert 0.25 < weighted_f1(truths, guesses) < 0.7
