@@ -83,3 +83,9 @@ def test_category_folds_are_grown_together(spark, tiny_dir, learning, batches):
     truths, guesses = ([row[name] for row in scored] for name in ("category", "predicted_category"))
     assert batches == [(3, 60)] and len(scored) == learning.rows_outside(None)
     assert 0.25 < weighted_f1(truths, guesses) < 0.7
+
+
+def test_the_ablation_learns_from_whole_folds(spark, tiny_dir, learning, output, batches):
+    incidents.incident_enrichment_ablation(spark, tiny_dir, output, SEARCH)
+    assert batches == [(12, 24)]
+    assert_whole_folds(output, learning, 12)
