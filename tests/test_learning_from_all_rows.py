@@ -89,3 +89,9 @@ def test_the_ablation_learns_from_whole_folds(spark, tiny_dir, learning, output,
     incidents.incident_enrichment_ablation(spark, tiny_dir, output, SEARCH)
     assert batches == [(12, 24)]
     assert_whole_folds(output, learning, 12)
+
+
+def test_log_loss_scores_each_row_once_from_shared_passes(spark, tiny_dir, learning, batches):
+    report = records(incidents.incident_forest_log_loss(spark, tiny_dir, CATEGORY))
+    assert sum(row["support"] for row in report) == learning.rows_outside(None)
+    assert batches == [(3, 60)] and 1.3 < report[0]["overall_log_loss"] < 5
