@@ -95,3 +95,10 @@ def test_log_loss_scores_each_row_once_from_shared_passes(spark, tiny_dir, learn
     report = records(incidents.incident_forest_log_loss(spark, tiny_dir, CATEGORY))
     assert sum(row["support"] for row in report) == learning.rows_outside(None)
     assert batches == [(3, 60)] and 1.3 < report[0]["overall_log_loss"] < 5
+
+
+def test_the_download_command_asks_for_no_sample(spark, monkeypatch):
+    asked = {}
+    monkeypatch.setattr(cli, "predict_from_downloads", lambda _, **options: asked.update(options))
+    cli.main(["categories-from-downloads", *"abcdef"], spark)
+    assert [settings.max_rows for settings in asked["grid"]] == [None, None]
