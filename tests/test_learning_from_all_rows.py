@@ -102,3 +102,10 @@ def test_the_download_command_asks_for_no_sample(spark, monkeypatch):
     monkeypatch.setattr(cli, "predict_from_downloads", lambda _, **options: asked.update(options))
     cli.main(["categories-from-downloads", *"abcdef"], spark)
     assert [settings.max_rows for settings in asked["grid"]] == [None, None]
+
+
+def test_importances_come_from_one_forest_of_all_rows(spark, tiny_dir, learning, batches):
+    report = records(incidents.incident_feature_importances(spark, tiny_dir, CATEGORY))
+    shares = {row["feature"]: row["importance"] for row in report}
+    assert batches == [(1, 20)] and tuple(shares) == FEATURES
+    assert sum(shares.values()) == pytest.approx(1) and shares["pd_district"] > shares["weekend"]
