@@ -109,3 +109,10 @@ def test_importances_come_from_one_forest_of_all_rows(spark, tiny_dir, learning,
     shares = {row["feature"]: row["importance"] for row in report}
     assert batches == [(1, 20)] and tuple(shares) == FEATURES
     assert sum(shares.values()) == pytest.approx(1) and shares["pd_district"] > shares["weekend"]
+
+
+def test_the_category_job_searches_and_refits_on_all_rows(prepared, learning, output, batches):
+    predicted = category_job.tune_and_predict(*prepared, output, True, GRID, None)
+    assert batches == [(6, 12), (1, 2)]
+    assert_whole_folds(output, learning, 6)
+    assert len(csv_rows(f"{output}/predictions")) - 1 == predicted.count() > 0
