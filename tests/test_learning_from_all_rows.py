@@ -116,3 +116,10 @@ def test_the_category_job_searches_and_refits_on_all_rows(prepared, learning, ou
     assert batches == [(6, 12), (1, 2)]
     assert_whole_folds(output, learning, 6)
     assert len(csv_rows(f"{output}/predictions")) - 1 == predicted.count() > 0
+
+
+def test_elimination_learns_from_whole_folds(spark, tiny_dir, learning, output, batches):
+    two_left = replace(SEARCH, dropped_features=FEATURES[2:])
+    steps = incidents.incident_backward_elimination(spark, tiny_dir, output, two_left)
+    assert [step.features for step in steps.collect()] == ["day_of_week,pd_district", "pd_district"]
+    assert_whole_folds(output, learning, 6)
