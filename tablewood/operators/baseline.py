@@ -52,37 +52,49 @@ def cross_validate(counts: DataFrame, rules: Sequence[Rule], folds: int) -> Data
     ``counts`` is a :func:`fold_counts` table. The result has ``rule`` (a position in ``rules``),
     ``fold``, ``label``, ``prediction`` and ``rows``.
     """
-    group, label, own = F.col("group"), F.col("label"), F.col("rows")
+    label, own = F.col("label"), F.col("rows")
     memberships = [
-        F.struct(
-            F.lit(position).alias("rule"),
-            F.array(*rule.features).cast("array<string>").alias("group"),
-        )
+        F.struct(F.lit(position).alias("rule"), _group_key(rule).alias("group"))
         for position, rule in enumerate(rules)
     ]
-    per_fold = [F.sum(F.col("rows_by_fold")[number]) for number in range(folds)]
+    per_fold = [f"rows_{number}" for number in range(folds)]
+    # Each value follows its length, so that different values never make the same key.
+    delimited = {
+        name: F.concat(F.octet_length(name).cast("string"), F.lit(":"), name)
+        for rule in rules
+        for name in rule.features
+    }
     cells = (
-        counts.select(F.inline(F.array(*memberships)), "label", "rows_by_fold")
+        counts.withColumns(delimited)
+        .select(F.inline(F.array(*memberships)), "label", "rows_by_fold")
         .groupBy("rule", "group", "label")
-        .agg(F.array(*per_fold).alias("rows_by_fold"), sum(per_fold).alias("total"))
-        .select("*", F.posexplode("rows_by_fold").alias("fold", "rows"))
-        .withColumn("elsewhere", F.col("total") - own)
+        .agg(*(F.sum(F.col("rows_by_fold")[n]).alias(name) for n, name in enumerate(per_fold)))
     )
 
-    candidate = _candidate(label, F.col("elsewhere"))
-    in_group = Window.partitionBy("rule", "group", "fold")
+    in_group = Window.partitionBy("rule", "group")
     min_rows = F.lit([rule.min_rows for rule in rules])[F.col("rule")]
-    nulls_match = F.lit([rule.nulls_match for rule in rules])[F.col("rule")]
-    trusted = (F.sum("elsewhere").over(in_group) >= min_rows) & (
-        nulls_match | F.forall(group, F.isnotnull)
-    )
+
+    def judged(fold: int) -> Column:
+        elsewhere = sum(map(F.col, per_fold)) - F.col(per_fold[fold])
+        trusted = (F.sum(elsewhere).over(in_group) >= min_rows) & F.isnotnull("group")
+        commonest = F.min(_candidate(label, elsewhere)).over(in_group)["label"]
+        return F.struct(
+            F.lit(fold).alias("fold"),
+            F.col(per_fold[fold]).alias("rows"),
+            elsewhere.alias("elsewhere"),
+            F.when(trusted, commonest).alias("prediction"),
+        )
+
+    # A cell is shuffled and sorted once for all folds, and only then becomes a row for each.
     by_group = (
-        cells.withColumn("prediction", F.when(trusted, F.min(candidate).over(in_group)["label"]))
+        cells.select("rule", "label", F.array(*map(judged, range(folds))).alias("folds"))
+        .select("rule", "label", F.inline("folds"))
         .groupBy("rule", "fold", "label", "prediction")
         .agg(F.sum("rows").alias("rows"), F.sum("elsewhere").alias("elsewhere"))
     )
 
     # What is left per rule and fold has at most one row per pair of labels.
+    candidate = _candidate(label, F.col("elsewhere"))
     in_fold = Window.partitionBy("rule", "fold")
     same_label = in_fold.orderBy("label").rangeBetween(Window.currentRow, Window.currentRow)
     return (
@@ -152,6 +164,12 @@ class CommonestLabel:
         return joined.withColumn("prediction", F.coalesce("prediction", overall))
 
 
+def _group_key(rule: Rule) -> Column:
+    """A row's values as one short text; null if it has a null that the rule does not match."""
+    parts = (F.coalesce(name, F.lit("-")) if rule.nulls_match else name for name in rule.features)
+    return F.concat(F.lit(""), *parts)
+
+
 def _candidate(label: Column, rows: Column) -> Column:
     """Least for the commonest label, ties in code point order; null for a label without rows."""
     return F.when(rows > 0, F.struct((-rows).alias("order"), label.alias("label")))
