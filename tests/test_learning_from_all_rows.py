@@ -123,3 +123,9 @@ def test_elimination_learns_from_whole_folds(spark, tiny_dir, learning, output,
     steps = incidents.incident_backward_elimination(spark, tiny_dir, output, two_left)
     assert [step.features for step in steps.collect()] == ["day_of_week,pd_district", "pd_district"]
     assert_whole_folds(output, learning, 6)
+
+
+def test_ten_survival_folds_share_one_copy_of_the_rows(spark, tiny_dir, batches):
+    scored = records(passengers.passenger_forest_out_of_fold(spark, tiny_dir, SURVIVAL))
+    assert batches == [(10, 40)] and max(Counter(r["passenger_id"] for r in scored).values()) == 1
+    assert 0.72 < pairwise_auc(*([r[name] for r in scored] for name in ("score", "survived"))) < 0.96
