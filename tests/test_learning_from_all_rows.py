@@ -129,3 +129,9 @@ def test_ten_survival_folds_share_one_copy_of_the_rows(spark, tiny_dir, batches)
     scored = records(passengers.passenger_forest_out_of_fold(spark, tiny_dir, SURVIVAL))
     assert batches == [(10, 40)] and max(Counter(r["passenger_id"] for r in scored).values()) == 1
     assert 0.72 < pairwise_auc(*([r[name] for r in scored] for name in ("score", "survived"))) < 0.96
+
+
+def test_calibration_shares_one_copy_of_the_rows(spark, tiny_dir, batches):
+    report = records(passengers.passenger_forest_calibration(spark, tiny_dir, SURVIVAL))
+    assert batches == [(10, 40)] and len(report) == 10
+    assert all(b["band"] == min(9, int(b["mean_score"] * 10)) for b in report if b["passengers"])
