@@ -135,3 +135,10 @@ def test_calibration_shares_one_copy_of_the_rows(spark, tiny_dir, batches):
     report = records(passengers.passenger_forest_calibration(spark, tiny_dir, SURVIVAL))
     assert batches == [(10, 40)] and len(report) == 10
     assert all(b["band"] == min(9, int(b["mean_score"] * 10)) for b in report if b["passengers"])
+
+
+def test_the_category_search_learns_from_whole_folds(spark, tiny_dir, learning, output, batches):
+    report = records(incidents.incident_grid_search(spark, tiny_dir, output, GRID))
+    assert records(incidents.incident_grid_search(spark, tiny_dir, output, GRID)) == report
+    assert batches == [(6, 12)]
+    assert_whole_folds(output, learning, 6)
