@@ -142,3 +142,12 @@ def test_the_category_search_learns_from_whole_folds(spark, tiny_dir, learning,
     assert records(incidents.incident_grid_search(spark, tiny_dir, output, GRID)) == report
     assert batches == [(6, 12)]
     assert_whole_folds(output, learning, 6)
+
+
+def test_probabilities_come_from_one_forest_of_all_rows(spark, tiny_dir, learning, output, batches):
+    job = incidents.incident_category_probabilities
+    scored, labels = records(job(spark, tiny_dir, output, True, CATEGORY)), sorted(learning.labels)
+    assert batches == [(1, 20)] and len(csv_rows(output)) - 1 == len(scored) > 0
+    for row in scored:
+        assert sum(row["probabilities"]) == pytest.approx(1)
+        assert row["probabilities"][labels.index(row["category"])] == max(row["probabilities"])
