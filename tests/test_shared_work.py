@@ -41,3 +41,28 @@ def assert_scored_together_as_alone(learning, grid, metric, output, monkeypatch)
 def test_one_pass_gives_every_forest_its_exact_area(learning, output, monkeypatch):
     grid = [BINNED, replace(BINNED, max_depth=1)]
     assert_scored_together_as_alone(learning, grid, tuning.fold_auc, output, monkeypatch)
+
+
+@pytest.fixture
+def made(monkeypatch):
+    """The bins and the blocks that are made during a test."""
+    results = []
+
+    def noting(make):
+        def noted(*arguments):
+            results.append(make(*arguments))
+            return results[-1]
+
+        return noted
+
+    for name in ("fit_bins", "bootstrap_blocks"):
+        monkeypatch.setattr(training, name, noting(getattr(training, name)))
+    return results
+
+
+def test_the_refit_reuses_the_binned_rows_of_the_search(spark, learning, output, made):
+    tuning.tune(learning, [BINNED], tuning.fold_auc, output)
+    _, blocks = made
+    assert not blocks.is_cached
+    saved, fresh = Forest.load(spark, f"{output}/model"), training.fit_forest(learning, BINNED)
+    assert [tree.to_json() for tree in saved.trees] == [tree.to_json() for tree in fresh.trees]
