@@ -22,6 +22,8 @@ from tablewood.operators.trees import ROOT, Tree, goes_left
 # A smaller gain per row is rounding error.
 _MIN_GAIN = 1e-12
 _MERGED_AT_ONCE = 8
+# With more cells than this for each row, sorting a node's rows is cheaper than a histogram.
+_CELLS_PER_ROW = 4
 
 Impurity = Callable[[np.ndarray], np.ndarray]
 Packed = tuple[bytes, int, np.dtype]
@@ -123,18 +125,24 @@ class Grower:
         }
         for key in keys:
             frontier, numbers, counts = _Frontier.of(frontiers.value[key]), [], []
-            places = {node: place for place, node in enumerate(frontier.candidates)}
+            places, firsts = {node: place for place, node in enumerate(frontier.candidates)}, []
             for node, rows in self._rows_by_node(block, frontier):
                 weights = block.draws[frontier.plan.number].take(rows).astype(float)
                 names = frontier.candidates[node]
                 for place, name in enumerate(names, places[node] * len(names)):
-                    histogram = np.bincount(cells[name].take(rows), weights)
-                    [occupied] = (histogram > 0).nonzero()
-                    numbers.append(occupied + place * stride)
-                    counts.append(histogram.take(occupied))
+                    occupied, drawn = cells[name].take(rows), weights
+                    if self.bins.widths[name] * self.classes <= _CELLS_PER_ROW * len(rows):
+                        histogram = np.bincount(occupied, weights)
+                        [occupied] = (histogram > 0).nonzero()
+                        drawn = histogram.take(occupied)
+                    firsts.append(place * stride)
+                    numbers.append(occupied)
+                    counts.append(drawn)
             if numbers:
-                gaps = np.diff(np.concatenate(numbers), prepend=0)
-                yield key, (_pack(gaps), _pack(np.concatenate(counts)))
+                placed = np.repeat(firsts, list(map(len, numbers)))
+                placed += np.concatenate(numbers, dtype=np.int64, casting="unsafe")
+                numbers, counts = _summed(placed, np.concatenate(counts).astype(np.int64))
+                yield key, (_pack(np.diff(numbers, prepend=0)), _pack(counts))
 
     def _rows_by_node(self, block: Block, frontier: _Frontier) -> Iterator[tuple[int, np.ndarray]]:
         """The positions of the drawn rows in each open node, in ascending order of nodes."""
@@ -244,8 +252,21 @@ def _merge(parts: Iterable[tuple[Packed, Packed]]) -> tuple[np.ndarray, np.ndarr
     while some := list(islice(parts, _MERGED_AT_ONCE)):
         numbers = np.concatenate([numbers, *(_unpack(gaps).cumsum() for gaps, _ in some)])
         counts = np.concatenate([counts, *(_unpack(rows) for _, rows in some)])
-        order = np.argsort(numbers, kind="stable")
-        numbers = numbers[order]
-        starts = np.flatnonzero(np.diff(numbers, prepend=-1) > 0)
-        numbers, counts = numbers[starts], np.add.reduceat(counts[order], starts)
+        numbers, counts = _summed(numbers, counts)
     return numbers, counts
+
+
+def _summed(numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in order, and the sum of each one's counts."""
+    bits = int(counts.max()).bit_length()
+    if int(numbers.max()).bit_length() + bits < 64:
+        # Sorting both as one word is several times faster than sorting one by the other.
+        words = numbers << bits
+        words |= counts
+        words.sort()
+        numbers, counts = words >> bits, words & (2**bits - 1)
+    else:
+        order = np.argsort(numbers)
+        numbers, counts = numbers[order], counts[order]
+    lasts = np.flatnonzero(np.append(numbers[1:] != numbers[:-1], True))
+    return numbers.take(lasts), np.diff(counts.cumsum().take(lasts), prepend=0)

@@ -3,9 +3,10 @@
 import random
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
-from tablewood.operators import training, tuning
+from tablewood.operators import growing, training, tuning
 from tablewood.operators.encoding import Encoder
 from tablewood.operators.forest import BinnedForest, Forest, ForestSettings
 from tablewood.operators.vocabulary import Vocabularies
@@ -66,3 +67,21 @@ def test_the_refit_reuses_the_binned_rows_of_the_search(spark, learning, output,
     assert not blocks.is_cached
     saved, fresh = Forest.load(spark, f"{output}/model"), training.fit_forest(learning, BINNED)
     assert [tree.to_json() for tree in saved.trees] == [tree.to_json() for tree in fresh.trees]
+
+
+def test_sorting_and_histograms_give_the_same_trees(learning, monkeypatch):
+    def trees(shared, cells_per_row):
+        monkeypatch.setattr(growing, "_CELLS_PER_ROW", cells_per_row)
+        return [tree.to_json() for tree in training.fit_forest(shared, BINNED).trees]
+
+    with learning.binned_once() as shared:
+        assert trees(shared, 0) == trees(shared, 10**6)
+
+
+@pytest.mark.parametrize("large", [9, 2**61])
+def test_counts_add_up_whether_or_not_they_fit_a_word_with_their_cell(large):
+    def part(gaps, counts):
+        return growing._pack(np.array(gaps)), growing._pack(np.array(counts))
+
+    numbers, counts = growing._merge([part([0, large], [3, 70_000]), part([4, large - 4], [1, 2])])
+    assert numbers.tolist() == [0, 4, large] and counts.tolist() == [3, 1, 70_002]
