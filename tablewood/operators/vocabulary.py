@@ -118,23 +118,24 @@ class Vocabularies:
 
     def encode(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add ``<feature>_index``; null and unseen values share the index after the last."""
-        indexed = self._look_up(rows, {feature: index_column(feature) for feature in features})
-        spare = {index_column(feature): self.size(feature) for feature in features}
-        return indexed.fillna(spare) if spare else indexed
+        return self._look_up(rows, {feature: index_column(feature) for feature in features})
 
     def encode_label(self, rows: DataFrame, label: str) -> DataFrame:
         """Add ``label_index``, which is null for a null or unseen label."""
-        return self._look_up(rows, {label: "label_index"})
+        indexed = self._look_up(rows, {label: "label_index"})
+        return indexed.withColumn("label_index", F.nullif("label_index", F.lit(self.size(label))))
 
     def _look_up(self, rows: DataFrame, indexes: Mapping[str, str]) -> DataFrame:
         types, positions = dict(rows.dtypes), {}
         for feature, index in indexes.items():
+            spare = F.lit(self.size(feature))
             if feature in self.inline_values:
                 values = constant_array(self.inline_values[feature], "string")
                 found = F.array_position(values.cast(f"array<{types[feature]}>"), F.col(feature))
-                positions[index] = F.nullifzero(found).cast("int") - 1
+                # Spark would search again for each mention, so "not found" is made to wrap around.
+                positions[index] = F.coalesce(F.pmod(found - 1, spare + 1).cast("int"), spare)
             else:
-                rows = self._join(rows, feature, index)
+                rows, positions[index] = self._join(rows, feature, index), F.coalesce(index, spare)
         return rows.withColumns(positions)
 
     def _join(self, rows: DataFrame, feature: str, index: str) -> DataFrame:

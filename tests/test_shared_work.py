@@ -85,3 +85,14 @@ def test_counts_add_up_whether_or_not_they_fit_a_word_with_their_cell(large):
 
     numbers, counts = growing._merge([part([0, large], [3, 70_000]), part([4, large - 4], [1, 2])])
     assert numbers.tolist() == [0, 4, large] and counts.tolist() == [3, 1, 70_002]
+
+
+def test_each_value_is_looked_up_once(spark, learning):
+    vocabularies = learning.encoder.vocabularies
+    values = [*vocabularies.labels("colour"), "new", None]
+    rows = spark.createDataFrame([(value,) for value in values], "colour string")
+    encoded = vocabularies.encode(rows, ["colour"])
+    assert str(encoded._jdf.queryExecution().optimizedPlan()).count("array_position") == 1
+    assert [row.colour_index for row in encoded.collect()] == [0, 1, 2, 3, 4, 5, 5]
+    labelled = vocabularies.encode_label(rows, "colour")
+    assert [row.label_index for row in labelled.collect()] == [0, 1, 2, 3, 4, None, None]
