@@ -96,3 +96,8 @@ def test_each_value_is_looked_up_once(spark, learning):
     assert [row.colour_index for row in encoded.collect()] == [0, 1, 2, 3, 4, 5, 5]
     labelled = vocabularies.encode_label(rows, "colour")
     assert [row.label_index for row in labelled.collect()] == [0, 1, 2, 3, 4, None, None]
+
+
+def test_one_pass_gives_every_forest_its_f1(learning, output, monkeypatch):
+    grid = [BINNED, replace(BINNED, dropped_features=("colour",))]
+    assert_scored_together_as_alone(learning, grid, tuning.fold_f1, output, monkeypatch)
