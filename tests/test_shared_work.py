@@ -101,3 +101,9 @@ def test_each_value_is_looked_up_once(spark, learning):
 def test_one_pass_gives_every_forest_its_f1(learning, output, monkeypatch):
     grid = [BINNED, replace(BINNED, dropped_features=("colour",))]
     assert_scored_together_as_alone(learning, grid, tuning.fold_f1, output, monkeypatch)
+
+
+def test_all_steps_of_an_elimination_share_their_binned_rows(learning, output, made):
+    steps = tuning.eliminate_backward(learning, BINNED, tuning.fold_f1, 1.0, output)
+    _, blocks = made
+    assert len(steps) == 2 and not blocks.is_cached
