@@ -6,17 +6,21 @@ come near the cell, and one bit for all the edges further right. A point therefo
 lookup and a handful of edge tests, however many shapes and vertices there are. The grid only
 prunes; answers come from the original coordinates.
 
+Most points need no edge test at all. A cell is cut into level strips, and for the parts of a strip
+that lie left and right of all its edges, the index holds the answer itself.
+
 Each shape is laid on a grid that suits its own size, so that a continent and a city block can
 share an index. Points are joined once per grid in use.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewood.functions.arrays import array_sum
+from tablewood.functions.arrays import array_sum, let
 from tablewood.functions.numbers import is_finite
 from tablewood.functions.wkt import shape_from_wkt
 from tablewood.operators.joins import left_join_lookup, row_bytes
@@ -25,6 +29,10 @@ from tablewood.workspace import checkpointed
 # Cell sizes are powers of this number; a power of two keeps the division by them exact.
 _GRID_STEP = 8.0
 _CELLS_PER_EDGE = 2
+_STRIPS = 8
+# Further from the origin, or at more extreme cell sizes, doubles cannot place a strip exactly.
+_MAX_STRIP_CELL = 2**40
+_STRIP_CELL_SIZES = (1e-100, 1e100)
 
 
 @dataclass(frozen=True)
@@ -43,7 +51,7 @@ class ShapeIndex:
             shape_from_wkt(F.col(wkt)).alias("shape"),
         )
         edges = shape_edges(parsed.withColumn("cell_size", _cell_size(F.flatten("shape"))))
-        cells = checkpointed(_gather_cells(_lay_on_grid(edges)))
+        cells = checkpointed(_with_strips(_gather_cells(_lay_on_grid(edges))))
         sizes = cells.groupBy("cell_size").agg(F.sum(row_bytes(cells))).collect()
         return cls(cells, dict(sorted(sizes)))
 
@@ -54,23 +62,28 @@ class ShapeIndex:
         their rows and partitions, so they may be a stream.
         """
         total_bytes = sum(self.bytes_by_cell_size.values())
-        nearby = []
-        for cell_size in self.bytes_by_cell_size or [1.0]:
-            nearby.append(f"_nearby_{len(nearby)}")
+        known, unsure = [], []
+        for number, cell_size in enumerate(self.bytes_by_cell_size or [1.0]):
             grid = self.cells.where(F.col("cell_size") == cell_size).select(
-                F.col("column").alias("_column"),
-                F.col("row").alias("_row"),
-                F.col("shapes").alias(nearby[-1]),
+                *(F.col(name).alias(f"_{name}") for name in ("column", "row", "shapes", "strips"))
             )
             cell = {"_column": F.floor(x / cell_size), "_row": F.floor(y / cell_size)}
-            points = left_join_lookup(points.withColumns(cell), grid, list(cell), total_bytes)
-        candidates = F.flatten(F.array(*(F.coalesce(name, F.array()) for name in nearby)))
-        containing = F.transform(
-            F.filter(candidates, lambda shape: _contains(shape["rings"], x, y)),
-            lambda shape: shape["identity"],
+            joined = left_join_lookup(points.withColumns(cell), grid, list(cell), total_bytes)
+            answer = _strip_answer(F.col("_strips"), cell_size, x, y)
+            known.append(f"_known_{number}")
+            unsure.append(f"_unsure_{number}")
+            # Only the points that need them carry their cell's edges any further.
+            parted = {known[-1]: answer, unsure[-1]: F.when(answer.isNull(), F.col("_shapes"))}
+            points = joined.withColumns(parted).drop("_column", "_row", "_shapes", "_strips")
+
+        def gathered(names: list[str]) -> Column:
+            return F.concat(*(F.coalesce(name, F.array()) for name in names))
+
+        containing = F.when(F.coalesce(*unsure).isNull(), gathered(known)).otherwise(
+            F.concat(gathered(known), _containing(gathered(unsure), x, y))
         )
         located = F.when(is_finite(x) & is_finite(y), F.sort_array(containing))
-        return points.withColumn(output, located).drop("_column", "_row", *nearby)
+        return points.withColumn(output, located).drop(*known, *unsure)
 
 
 def shape_edges(shapes: DataFrame) -> DataFrame:
@@ -156,6 +169,63 @@ def _gather_cells(marks: DataFrame) -> DataFrame:
     )
 
 
+def _with_strips(cells: DataFrame) -> DataFrame:
+    """Add ``strips``, each with the ``answers`` for points before ``start`` and after ``end``.
+
+    No edge enters those parts, so one point answers for each. It is taken well outside the cell,
+    where rounding cannot put it on an edge. A cell without edges is a single strip.
+    """
+    size, row, column = F.col("cell_size"), F.col("row"), F.col("column")
+
+    def strip(offset: Column) -> Column:
+        number = row * _STRIPS + offset
+        y = number / _STRIPS * size
+
+        def answer(shift: Column) -> Column:
+            return _containing(F.col("shapes"), (column + shift) * size, y)
+
+        def sides(boxes: Column) -> Column:
+            shifts = F.when(F.size(boxes) > 0, F.lit([-1, 2])).otherwise(F.lit([-1]))
+            return F.struct(
+                F.coalesce(F.array_min(boxes["start"]), F.lit(math.inf)).alias("start"),
+                F.array_max(boxes["end"]).alias("end"),
+                F.transform(shifts, answer).alias("answers"),
+            )
+
+        return let(F.filter("boxes", lambda b: (b["low"] <= number) & (number <= b["high"])), sides)
+
+    def box(edge: Column) -> Column:
+        xs, ys = (edge["x1"], edge["x2"]), (edge["y1"], edge["y2"])
+        return F.struct(
+            F.least(*xs).alias("start"),
+            F.greatest(*xs).alias("end"),
+            _strip_number(F.least(*ys), size).alias("low"),
+            _strip_number(F.greatest(*ys), size).alias("high"),
+        )
+
+    boxes = F.transform(F.flatten(F.flatten("shapes.rings")["edges"]), box)
+    offsets = F.sequence(F.lit(0), F.when(F.size("boxes") > 0, _STRIPS - 1).otherwise(0))
+    near = (-_MAX_STRIP_CELL, _MAX_STRIP_CELL)
+    is_exact = size.between(*_STRIP_CELL_SIZES) & row.between(*near) & column.between(*near)
+    strips = F.when(is_exact, F.transform(offsets, strip))
+    return cells.withColumn("boxes", boxes).withColumn("strips", strips).drop("boxes")
+
+
+def _strip_number(y: Column, cell_size: Column | float) -> Column:
+    return F.floor(y / cell_size * _STRIPS)
+
+
+def _strip_answer(strips: Column, cell_size: float, x: Column, y: Column) -> Column:
+    """The shapes around a point, from the strips of its cell; null where the edges must decide."""
+    strip = strips[F.pmod(_strip_number(y, cell_size), F.size(strips)).cast("int")]
+    return strip["answers"][F.when(x < strip["start"], 0).when(x > strip["end"], 1)]
+
+
+def _containing(shapes: Column, x: Column, y: Column) -> Column:
+    """The identities of those of a cell's shapes that contain the point."""
+    return F.filter(shapes, lambda shape: _contains(shape["rings"], x, y))["identity"]
+
+
 def _contains(rings: Column, x: Column, y: Column) -> Column:
     """Whether the point is on no edge, inside an outer ring, and in none of that ring's holes."""
 

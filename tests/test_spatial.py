@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewood.functions.wkt import shape_from_wkt
-from tablewood.operators import joins
+from tablewood.operators import joins, spatial
 from tablewood.operators.overlaps import overlapping_pairs
 from tablewood.operators.spatial import ShapeIndex
 
@@ -89,6 +89,20 @@ def test_index_finds_exactly_the_containing_shapes(spark, request, seed, scale,
     assert found == {p: [n for n, s in enumerate(shapes) if contains(s, *p)] for p in points}
 
 
+def test_most_points_are_located_without_an_edge_test(spark, monkeypatch):
+    arch = [(x, x * x) for x in range(-20, 21)]
+    shape, points = [[[*arch, arch[0]]]], list(product(range(-24, 25), range(-3, 410, 7)))
+    index = build_index(spark, [as_wkt(shape, 1)])
+    monkeypatch.setattr(spatial, "_contains", lambda *_: F.lit(False))
+
+    table = spark.createDataFrame(points, "x int, y int")
+    located = index.with_containing(table, F.col("x") * 1.0, F.col("y") * 1.0, "shapes")
+
+    found = {(row.x, row.y) for row in located.collect() if row.shapes}
+    inside = {point for point in points if contains(shape, *point)}
+    assert found <= inside and len(found) > 0.8 * len(inside)
+
+
 def test_index_grows_with_the_edges_not_with_the_area(spark):
     shapes = [
         "POLYGON ((-180 -90, 180 -90, 180 90, -180 90, -180 -90))",
