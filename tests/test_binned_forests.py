@@ -113,6 +113,14 @@ def test_scores_are_leaf_means_and_contributions_add_up_to_them(learning, forest
     assert sum(forest.importances().values()) == pytest.approx(1)
 
 
+def test_a_row_s_own_label_is_scored_without_the_other_labels(learning, forest, monkeypatch):
+    scored = forest.score(learning.rows)
+    monkeypatch.setattr(BinnedForest, "score", lambda *_: pytest.fail("scored every label"))
+    rows = records(forest.score_label(scored))
+    assert len(rows) == 1900
+    assert all(row["probability"] == row["probabilities"][row["label_index"]] for row in rows)
+
+
 def test_a_loaded_binned_forest_scores_as_the_fitted_one(spark, forest, output):
     rows = [(colour, size, None) for colour in ("0", "new", None) for size in (9.0, None)]
     new = spark.createDataFrame(rows, SCHEMA)
