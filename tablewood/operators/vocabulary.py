@@ -33,9 +33,13 @@ def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str]
 
 def value_frequencies(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """How often each non-null value of each feature occurs."""
-    counted = feature_values(rows, features).groupBy("feature", "feature_value")
+    texts = F.array(*(F.col(name).cast("string") for name in features))
+    # A feature's number is quicker to hash and compare than its name, which is added afterwards.
+    values = rows.select(F.posexplode(texts).alias("slot", "feature_value"))
+    counted = values.groupBy(values.columns).agg(F.count("feature_value").alias("frequency"))
+    name = F.lit(list(features))[F.col("slot")].alias("feature")
     # Dropping nulls by their count keeps a filter from computing derived features again.
-    return counted.agg(F.count("feature_value").alias("frequency")).where(F.col("frequency") > 0)
+    return counted.where(F.col("frequency") > 0).select(name, "feature_value", "frequency")
 
 
 def index_values(frequencies: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewood import workspace
 from tablewood.operators import ranking
-from tablewood.operators.vocabulary import Vocabularies
+from tablewood.operators.vocabulary import Vocabularies, value_frequencies
 from tablewood.plans.incidents import audits, enrichment, reports, sql, vectors
 from tablewood.plans.lookups.fetches import latest_per_day
 from tablewood.plans.lookups.weather import DAILY_VALUES, decode_pages, weather_observations
@@ -78,6 +78,14 @@ def test_only_the_bodies_of_repeated_fetches_are_shuffled(
     assert lines.count() == len(set(fetch_ids))
 
 
+def test_values_are_counted_without_their_feature_names(spark, capsys):
+    rows = spark.createDataFrame([("1", 1), ("1", None), (None, 2)], "colour string, size int")
+    counted = value_frequencies(rows, ["colour", "size"])
+    [shuffled] = shuffled_columns(counted, capsys)
+    assert "feature#" not in shuffled
+    assert sorted(counted.collect()) == [("colour", "1", 2), ("size", "1", 1), ("size", "2", 1)]
+
+
 def test_lines_are_split_once(spark, tiny_dir, plan):
     text = plan(parse_incident_lines(read_table(spark, tiny_dir, "incident_lines")))
     assert text.count("regexp_extract_all") == 1
