@@ -5,8 +5,8 @@ not zero are shuffled, by tree, and the receiving task picks the splits. MLlib i
 times labels numbers for every node from every partition, and scans the rows once per forest.
 """
 
+import marshal
 import math
-import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
@@ -24,6 +24,10 @@ _MIN_GAIN = 1e-12
 _MERGED_AT_ONCE = 8
 # With more cells than this for each row, sorting a node's rows is cheaper than a histogram.
 _CELLS_PER_ROW = 4
+# So many rows of a large node stay in the processor's cache while they are parted or counted.
+_ROWS_AT_ONCE = 32_768
+# This version of marshal writes no back references, so equal values give equal bytes.
+_BY_VALUE = 2
 
 Impurity = Callable[[np.ndarray], np.ndarray]
 Packed = tuple[bytes, int, np.dtype]
@@ -47,14 +51,14 @@ class _Frontier:
     splits: Mapping[int, tuple[str, bytes]]
     candidates: Mapping[int, Sequence[str]]
 
-    def plain(self) -> bytes:
+    def plain(self) -> tuple[tuple, bytes]:
         """Its values without their classes, which a broadcast could only refer to by name."""
-        return pickle.dumps((astuple(self.plan), self.splits, self.candidates))
+        return astuple(self.plan), marshal.dumps((self.splits, self.candidates), _BY_VALUE)
 
     @classmethod
-    def of(cls, plain: bytes) -> "_Frontier":
-        plan, splits, candidates = pickle.loads(plain)
-        return cls(TreePlan(*plan), splits, candidates)
+    def of(cls, plain: tuple[tuple, bytes]) -> "_Frontier":
+        plan, shape = plain
+        return cls(TreePlan(*plan), *marshal.loads(shape))
 
 
 @dataclass(frozen=True)
@@ -117,32 +121,43 @@ class Grower:
             shared.destroy()
 
     def _count(self, frontiers: Broadcast, keys: Sequence[int], block: Block) -> Iterator[tuple]:
-        """Per tree, the block's occupied cells, as gaps between their numbers, and their rows."""
-        stride = self._stride
-        cells = {
-            name: narrowest(column.astype(np.int64) * self.classes + block.labels)
-            for name, column in block.bins.items()
-        }
+        """Per tree, the block's occupied cells, as gaps between their numbers, and their rows.
+
+        Trees that differ only in their impurity share their counts for as long as they split alike.
+        """
+        cells, alike = {}, {}
+        for name, column in block.bins.items():
+            kind = np.min_scalar_type(self.bins.widths[name] * self.classes)
+            cells[name] = column.astype(kind) * self.classes + block.labels
         for key in keys:
-            frontier, numbers, counts = _Frontier.of(frontiers.value[key]), [], []
-            places, firsts = {node: place for place, node in enumerate(frontier.candidates)}, []
-            for node, rows in self._rows_by_node(block, frontier):
-                weights = block.draws[frontier.plan.number].take(rows).astype(float)
-                names = frontier.candidates[node]
-                for place, name in enumerate(names, places[node] * len(names)):
-                    occupied, drawn = cells[name].take(rows), weights
-                    if self.bins.widths[name] * self.classes <= _CELLS_PER_ROW * len(rows):
-                        histogram = np.bincount(occupied, weights)
-                        [occupied] = (histogram > 0).nonzero()
-                        drawn = histogram.take(occupied)
-                    firsts.append(place * stride)
-                    numbers.append(occupied)
-                    counts.append(drawn)
-            if numbers:
-                placed = np.repeat(firsts, list(map(len, numbers)))
-                placed += np.concatenate(numbers, dtype=np.int64, casting="unsafe")
-                numbers, counts = _summed(placed, np.concatenate(counts).astype(np.int64))
-                yield key, (_pack(np.diff(numbers, prepend=0)), _pack(counts))
+            plan, shape = frontiers.value[key]
+            plan = TreePlan(*plan)
+            alike.setdefault((plan.number, plan.held_out, shape), []).append(key)
+        for same in alike.values():
+            if packed := self._count_tree(_Frontier.of(frontiers.value[same[0]]), block, cells):
+                yield from ((key, packed) for key in same)
+
+    def _count_tree(
+        self, frontier: _Frontier, block: Block, cells: Mapping[str, np.ndarray]
+    ) -> tuple[Packed, Packed] | None:
+        stride, firsts, numbers, counts = self._stride, [], [], []
+        places = {node: place for place, node in enumerate(frontier.candidates)}
+        for node, rows in self._rows_by_node(block, frontier):
+            draws, names = _take(block.draws[frontier.plan.number], rows), frontier.candidates[node]
+            weights = draws.astype(float)
+            for place, name in enumerate(names, places[node] * len(names)):
+                if (size := self.bins.widths[name] * self.classes) <= _CELLS_PER_ROW * len(rows):
+                    occupied, drawn = _histogram(cells[name], size, rows, weights)
+                else:
+                    occupied, drawn = _summed(_take(cells[name], rows), draws)
+                firsts.append(place * stride)
+                numbers.append(occupied)
+                counts.append(drawn)
+        if not numbers:
+            return None
+        placed = np.repeat(firsts, list(map(len, numbers)))
+        placed += np.concatenate(numbers, dtype=np.int64, casting="unsafe")
+        return _pack(_gaps(placed)), _pack(np.concatenate(counts))
 
     def _rows_by_node(self, block: Block, frontier: _Frontier) -> Iterator[tuple[int, np.ndarray]]:
         """The positions of the drawn rows in each open node, in ascending order of nodes."""
@@ -155,10 +170,21 @@ class Grower:
             if len(rows) and node in frontier.candidates:
                 yield node, rows
             elif len(rows) and node in frontier.splits:
-                name, left = frontier.splits[node]
-                is_left = goes_left(left, self.bins.widths[name]).take(block.bins[name].take(rows))
-                pending.append((2 * node + 1, rows.compress(~is_left)))
-                pending.append((2 * node, rows.compress(is_left)))
+                left, right = self._sides(block, rows, *frontier.splits[node])
+                pending += [(2 * node + 1, right), (2 * node, left)]
+
+    def _sides(self, block: Block, rows: np.ndarray, name: str, left: bytes) -> tuple:
+        """The rows that a split sends left and right. They take the place of ``rows`` in memory."""
+        turns, rights, middle = goes_left(left, self.bins.widths[name]), [], 0
+        for start in range(0, len(rows), _ROWS_AT_ONCE):
+            some = rows[start : start + _ROWS_AT_ONCE]
+            own = _take(block.bins[name], some)
+            is_left = own < int(turns.sum()) if name in self.bins.edges else _take(turns, own)
+            rights.append(_take(some, *(~is_left).nonzero()))
+            lefts = _take(some, *is_left.nonzero())
+            rows[middle : middle + len(lefts)] = lefts
+            middle += len(lefts)
+        return rows[:middle], np.concatenate(rights, out=rows[middle:])
 
     def _choose(self, frontiers: Broadcast, counted: tuple[int, Iterable]) -> Iterator[tuple]:
         """Each open node's label counts, and the gain, rule and two sides of its best split."""
@@ -232,6 +258,28 @@ def _subsets(size: int) -> np.ndarray:
     return (np.arange(1, 2 ** (size - 1))[:, None] >> np.arange(size) & 1).astype(float)
 
 
+def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at places that are known to exist; wrapping is quicker than checking them."""
+    return values.take(places, mode="wrap")
+
+
+def _histogram(cells: np.ndarray, size: int, rows: np.ndarray, weights: np.ndarray) -> tuple:
+    """The cells, all below ``size``, that ``rows`` fall in, and the weight in each."""
+    step = max(_ROWS_AT_ONCE, 2 * size)
+    sums = np.bincount(_take(cells, rows[:step]), weights[:step], size * (len(rows) > step))
+    for at in range(step, len(rows), step):
+        sums += np.bincount(_take(cells, rows[at : at + step]), weights[at : at + step], size)
+    [occupied] = (sums > 0).nonzero()
+    return occupied, _take(sums, occupied)
+
+
+def _gaps(ascending: np.ndarray) -> np.ndarray:
+    """Each value less the one before it; the first stays."""
+    gaps = ascending.copy()
+    gaps[1:] -= ascending[:-1]
+    return gaps
+
+
 def _pack(values: np.ndarray) -> Packed:
     """Mostly small whole numbers, compressed with their high bytes side by side."""
     values = narrowest(values)
@@ -259,14 +307,15 @@ def _merge(parts: Iterable[tuple[Packed, Packed]]) -> tuple[np.ndarray, np.ndarr
 def _summed(numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct numbers in order, and the sum of each one's counts."""
     bits = int(counts.max()).bit_length()
-    if int(numbers.max()).bit_length() + bits < 64:
+    if (length := int(numbers.max()).bit_length() + bits) < 64:
         # Sorting both as one word is several times faster than sorting one by the other.
-        words = numbers << bits
-        words |= counts
+        words = np.left_shift(numbers, bits, dtype=np.int32 if length < 32 else np.int64)
+        np.bitwise_or(words, counts, out=words, dtype=words.dtype)
         words.sort()
         numbers, counts = words >> bits, words & (2**bits - 1)
     else:
         order = np.argsort(numbers)
         numbers, counts = numbers[order], counts[order]
-    lasts = np.flatnonzero(np.append(numbers[1:] != numbers[:-1], True))
-    return numbers.take(lasts), np.diff(counts.cumsum().take(lasts), prepend=0)
+    [lasts] = np.concatenate([numbers[1:] != numbers[:-1], [True]]).nonzero()
+    distinct = _take(numbers, lasts).astype(np.int64, copy=False)
+    return distinct, _gaps(_take(counts.cumsum(dtype=np.int64), lasts))

@@ -2,11 +2,13 @@
 
 import random
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from tablewood.operators import growing, training, tuning
+from tablewood.operators.binning import Bins, Block
 from tablewood.operators.encoding import Encoder
 from tablewood.operators.forest import BinnedForest, Forest, ForestSettings
 from tablewood.operators.vocabulary import Vocabularies
@@ -78,6 +80,38 @@ def test_sorting_and_histograms_give_the_same_trees(learning, monkeypatch):
         assert trees(shared, 0) == trees(shared, 10**6)
 
 
+def test_nodes_taken_in_pieces_give_the_same_trees(learning, monkeypatch):
+    def trees(shared, rows_at_once):
+        monkeypatch.setattr(growing, "_ROWS_AT_ONCE", rows_at_once)
+        forest = training.fit_forest(shared, replace(BINNED, max_depth=3))
+        return [tree.to_json() for tree in forest.trees]
+
+    with learning.binned_once() as shared:
+        assert trees(shared, 7) == trees(shared, 10**6)
+
+
+def test_impurities_share_their_counts_until_they_split_differently(monkeypatch):
+    sizes, ones = np.arange(4, dtype="u1"), np.ones(4, "u1")
+    block = Block({"size": sizes}, sizes % 2, ones, ones, [sizes + 1])
+    grower = growing.Grower(Bins({"size": 4}, {"size": [0, 1, 2]}), 4, 2, 7)
+    walks, walk = [], growing.Grower._rows_by_node
+    monkeypatch.setattr(growing.Grower, "_rows_by_node", lambda *a: walks.append(a) or walk(*a))
+
+    def left_counts(**lefts):
+        frontiers = {}
+        for impurity, left in lefts.items():
+            plan = growing.TreePlan(0, ("size",), impurity, None)
+            tree = growing._Frontier(plan, {1: ("size", left)}, {2: ["size"]})
+            frontiers[impurity] = tree.plain()
+        counted = grower._count(SimpleNamespace(value=frontiers), list(lefts), block)
+        return {impurity: growing._unpack(rows).tolist() for impurity, (_, rows) in counted}
+
+    assert left_counts(gini=b"\xc0", entropy=b"\xc0") == {"gini": [1, 2], "entropy": [1, 2]}
+    assert len(walks) == 1
+    assert left_counts(gini=b"\xc0", entropy=b"\x80") == {"gini": [1, 2], "entropy": [1]}
+    assert len(walks) == 3
+
+
 @pytest.mark.parametrize("large", [9, 2**61])
 def test_counts_add_up_whether_or_not_they_fit_a_word_with_their_cell(large):
     def part(gaps, counts):
