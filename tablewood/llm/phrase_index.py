benchmark_contamination: build the phrase index without a sort

Symptom: Indexing 0.51 GB of documents spilled 748 MB, and a task's
  memory grew with the number of words in its split.
Evidence: All spill was in the stage that writes the postings. Its 32
  tasks sorted 133,627,854 rows by term and held up to 302 MB each,
  although the search joins on terms and never uses that order.
Fix: Append each posting to the open file of its term's bucket, in
  small delta-encoded row groups. The index keeps every posting and is
  searched as before.
Effect: at 0.6 GB of input CPU 686 -> 569 s, shuffle 0.03 -> 0.03 GB, spill 1.11 -> 0.00 GB, read 2.30 -> 2.48 GB, longest task 37 -> 27 s, peak JVM execution memory of a task 604 -> 173 MB; at 6 GB of input CPU 4548 -> 3719 s, shuffle 7.10 -> 7.09 GB, spill 13.11 -> 0.00 GB, read 22.42 -> 24.73 GB, longest task 98 -> 65 s, peak JVM execution memory of a task 906 -> 272 MB; with hot keys, at 0.6 GB of input CPU 412 -> 374 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.76 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 470 -> 173 MB.

@@ -3,12 +3,13 @@
 import string
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewood.functions.arrays import let
 from tablewood.llm.corpus import identified
 from tablewood.operators.joins import broadcast_if_small
+from tablewood.sources.partitioned import open_file_per_partition
 from tablewood.workspace import stored
 
 # A word is a run of digits, lower-case letters and characters beyond ASCII.
@@ -16,6 +17,16 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _POSTING_COLUMNS = "term bigint, doc_id bigint, position int"
 _CANDIDATE_BYTES = 64
+# The files of one segment; it is the number of segments that grows with the corpus.
+_TERM_BUCKETS = 4
+_POSTING_FILES = {
+    # A task that builds the index holds at most one row group for each bucket.
+    "parquet.block.size": 4 * 2**20,
+    # Ids repeat and positions ascend, so Parquet's delta encoding suits them.
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#doc_id": False,
+    "parquet.enable.dictionary#position": False,
+}
 
 
 def words_of(text: Column) -> Column:
@@ -28,9 +39,10 @@ def words_of(text: Column) -> Column:
 class PhraseIndex:
     """The stored ``postings`` of all words of ``docs``: a hashed ``term``, where it stands.
 
-    The index is partitioned by document. Each task sorts the postings of its own documents by term
-    and writes them as one segment, so building shuffles nothing and the list of a common word is
-    spread over all segments. A posting with a null term marks the end of each document.
+    The index is partitioned by document. Each task writes the postings of its own documents as one
+    segment, appending each to the bucket of its term, so building neither shuffles nor sorts and
+    the list of a common word is spread over all segments. A posting with a null term marks the end
+    of each document; these have a bucket to themselves.
 
     Rows without a ``doc_id`` are left out, and rows that share one are one document, with their
     greatest text. Other columns are ignored.
@@ -46,14 +58,17 @@ class PhraseIndex:
         ended = F.concat(words_of(F.col("text")), F.array(F.lit(None)))
         words = docs.select("doc_id", F.posexplode(ended).alias("position", "word"))
         term = F.when(F.isnotnull("word"), F.xxhash64("word")).alias("term")
-        postings = words.select(term, "doc_id", "position").sortWithinPartitions("term")
-        postings.write.parquet(path, compression="zstd")
-        return cls(docs, docs.sparkSession.read.schema(_POSTING_COLUMNS).parquet(path))
+        bucket = F.pmod("term", F.lit(_TERM_BUCKETS))
+        postings = words.select(term, "doc_id", "position").withColumn("bucket", bucket)
+        with open_file_per_partition(docs.sparkSession, _TERM_BUCKETS + 1):
+            writer = postings.write.options(**_POSTING_FILES)
+            writer.parquet(path, partitionBy="bucket", compression="zstd")
+        return cls(docs, _read_postings(docs.sparkSession, path))
 
     @classmethod
     def load(cls, docs: DataFrame, path: str) -> "PhraseIndex":
         """Open the index that was built from ``docs``, to search it for further phrases."""
-        return cls(identified(docs), docs.sparkSession.read.schema(_POSTING_COLUMNS).parquet(path))
+        return cls(identified(docs), _read_postings(docs.sparkSession, path))
 
     def word_counts(self) -> DataFrame:
         """``n_words`` of every document."""
@@ -136,3 +151,7 @@ class PhraseIndex:
 
     def _lists_of(self, terms: DataFrame) -> DataFrame:
         return self.postings.join(broadcast_if_small(terms.distinct()), "term", "left_semi")
+
+
+def _read_postings(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_POSTING_COLUMNS).parquet(path).drop("bucket")
