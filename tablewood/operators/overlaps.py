polygon_overlaps: shuffle whole edges instead of their pieces

Symptom: 6 MB of lookup files caused 212 MB of shuffle writes and
  279 MB of shuffle reads.
Evidence: Every edge was cut at every vertex of its file, however far
  away. The pieces, up to 1.7 million rows with their slabs, were
  shuffled to find crossings and again to find intervals, and then all
  694,391 intervals were shuffled to pair them.
Fix: Compare shapes locally. Group them by their bounding boxes, send
  each edge once per short run of slabs and cut it where it lands, and
  pair only the intervals that meet another. A large group is spread
  over many tasks, whose number follows the number of pieces.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 617 -> 485 s, shuffle 2.51 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.60 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 579 -> 181 MB; at 6 GB of input CPU 1707 -> 1075 s, shuffle 15.14 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.53 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 612 -> 411 MB; with hot keys, at 1 GB of input CPU 630 -> 454 s, shuffle 2.51 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.60 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 579 -> 181 MB.

@@ -3,14 +3,24 @@
 Slabs end at every vertex and at every crossing of two edges. Inside one, edges keep their order
 from bottom to top, so what holds on its middle line holds across it. Comparing shapes thus becomes
 comparing intervals, and only shapes that reach the same slab ever meet.
+
+An edge spans many slabs, so its pieces are never shuffled. Only clusters of nearby shapes are cut,
+each on its own, and their edges travel whole: once per band, which is a short run of slabs.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewood.functions.wkt import shape_summary
 from tablewood.operators.spatial import shape_edges
 from tablewood.workspace import stored
 
+# A cluster of up to so many edges is one band; a larger one is spread over several.
+EDGES_PER_BAND = 128
+PIECES_PER_TASK = 100_000
+
 
 def overlapping_pairs(shapes: DataFrame, by: str, tolerance: float = 1e-10) -> DataFrame:
     """The pairs of shapes with equal ``by`` that share inner points; touching is not overlapping.
@@ -19,24 +29,29 @@ def overlapping_pairs(shapes: DataFrame, by: str, tolerance: float = 1e-10) -> D
     the greater ``second_ordinal``, and ``is_hidden``: whether the first covers all of the second.
     Slivers no taller than ``tolerance`` are taken for rounding errors.
     """
-    slab = [by, "slab"]
-    edges = stored(_left_to_right(shape_edges(shapes.select(by, "ordinal", "shape"))), "edges")
-    vertices = edges.select(by, F.explode(F.array("x1", "x2")).alias("x"))
-    crossings = _crossings(_cut(edges, vertices, by), slab).select(by, "x")
-    pieces = _cut(edges, stored(vertices.union(crossings).distinct(), "slab-bounds"), by)
+    cluster = [by, "cluster", "is_large"]
+    slab = [*cluster, "band", "slab"]
+    nearby = shapes.select(by, "ordinal", "shape").join(_clusters(shapes, by), [by, "ordinal"])
+    edges = stored(_left_to_right(shape_edges(nearby)), "edges")
+    ends = F.stack(F.lit(2), "x1", F.lit(1), "x2", F.lit(-1)).alias("x", "edges_added")
+    vertices = edges.select(*cluster, ends)
+    crossings = _crossings(_in_bands(edges, _slabs(vertices, cluster), cluster), cluster)
+    pieces = _cut(edges, vertices.union(crossings.withColumn("edges_added", F.lit(0))), cluster)
     is_tall = F.col("top") - F.col("bottom") > tolerance
-    intervals = stored(_inner_intervals(pieces, slab).where(is_tall), "inner-intervals")
+    tall = _inner_intervals(pieces, slab).where(is_tall)
+    intervals = stored(tall.withColumn("meets", _meets_another(slab, tolerance)), "inner-intervals")
 
-    first = intervals.toDF(*slab, "first_ordinal", "first_bottom", "first_top")
-    second = intervals.withColumnRenamed("ordinal", "second_ordinal")
+    meeting = intervals.where("meets").drop("meets")
+    first = meeting.toDF(*slab, "first_ordinal", "first_bottom", "first_top")
+    second = meeting.toDF(*slab, "second_ordinal", "second_bottom", "second_top")
     pair = [by, "first_ordinal", "second_ordinal"]
-    shared = F.least("first_top", "top") - F.greatest("first_bottom", "bottom")
-    is_covered = F.col("top") - F.col("bottom") - F.sum(shared) <= tolerance
-    heights = second.groupBy(by, "second_ordinal").agg(F.count("*").alias("intervals"))
+    shared = F.least("first_top", "second_top") - F.greatest("first_bottom", "second_bottom")
+    is_covered = F.col("second_top") - F.col("second_bottom") - F.sum(shared) <= tolerance
+    heights = intervals.groupBy(by, "ordinal").count().toDF(by, "second_ordinal", "intervals")
     return (
         first.join(second, slab)
         .where((F.col("first_ordinal") < F.col("second_ordinal")) & (shared > tolerance))
-        .groupBy(*pair, "slab", "bottom", "top")
+        .groupBy(*slab, "first_ordinal", "second_ordinal", "second_bottom", "second_top")
         .agg(is_covered.alias("is_covered"))
         .groupBy(pair)
         .agg(F.count_if("is_covered").alias("covered"))
@@ -45,6 +60,37 @@ def overlapping_pairs(shapes: DataFrame, by: str, tolerance: float = 1e-10) -> D
     )
 
 
+def _clusters(shapes: DataFrame, by: str) -> DataFrame:
+    """Each shape's ``cluster``, and whether that ``is_large``; shapes on their own are left out.
+
+    A set is parted at the vertical lines that pass between its shapes' boxes, and each part at
+    the level ones. Shapes of different clusters therefore cannot overlap.
+    """
+    summary = shape_summary(F.col("shape"))
+    valid = shapes.where(F.isnotnull("shape"))
+    boxes = valid.groupBy(by, "ordinal").agg(
+        F.sum(summary["edges"]).alias("edges"),
+        *(F.min(summary[side]).alias(side) for side in ("min_x", "min_y")),
+        *(F.max(summary[side]).alias(side) for side in ("max_x", "max_y")),
+    )
+    part = [by]
+    for axis in "xy":
+        in_order = Window.partitionBy(part).orderBy(f"min_{axis}", "ordinal")
+        reach = F.max(f"max_{axis}").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        boxes = boxes.withColumn("is_beyond", F.col(f"min_{axis}") >= reach)
+        boxes = boxes.withColumn(f"{axis}_part", F.count_if("is_beyond").over(in_order))
+        part.append(f"{axis}_part")
+    whole = Window.partitionBy(part)
+    clusters = boxes.select(
+        by,
+        "ordinal",
+        F.min("ordinal").over(whole).alias("cluster"),
+        (F.sum("edges").over(whole) > EDGES_PER_BAND).alias("is_large"),
+        F.count("*").over(whole).alias("members"),
+    )
+    return clusters.where(F.col("members") > 1).drop("members")
+
+
 def _left_to_right(edges: DataFrame) -> DataFrame:
     """The edges that are not vertical, turned alike so that a shared one rounds alike."""
     is_forward = F.col("x1") < F.col("x2")
@@ -53,38 +99,73 @@ def _left_to_right(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("x1") != F.col("x2")).withColumns(turned)
 
 
-def _cut(edges: DataFrame, bounds: DataFrame, by: str) -> DataFrame:
-    """Each edge once per ``slab`` that it spans, with the slab's ``left`` and ``right``."""
-    in_order = Window.partitionBy(by).orderBy("x")
-    slabs = bounds.distinct().select(
-        by,
+def _slabs(bounds: DataFrame, cluster: list[str]) -> DataFrame:
+    """The ``slab`` from each ``x`` as its ``left`` to the next as its ``right``, and its ``band``.
+
+    An ``x`` counts as often as it is listed, so bands are narrow where many edges end together.
+    ``pieces`` is the number of edges that span the slab.
+    """
+    in_order = Window.partitionBy(cluster).orderBy("x")
+    fills_band = F.sum("count").over(in_order) % (2 * EDGES_PER_BAND) < F.col("count")
+    counted = bounds.groupBy(*cluster, "x").agg(
+        F.count("*").alias("count"), F.sum("edges_added").alias("edges_added")
+    )
+    return counted.withColumn("opens_band", F.col("is_large") & fills_band).select(
+        *cluster,
+        "opens_band",
+        F.count_if("opens_band").over(in_order).alias("band"),
         F.row_number().over(in_order).alias("slab"),
         F.col("x").alias("left"),
         F.lead("x").over(in_order).alias("right"),
+        F.sum("edges_added").over(in_order).alias("pieces"),
+    )
+
+
+def _in_bands(edges: DataFrame, slabs: DataFrame, cluster: list[str]) -> DataFrame:
+    """Each edge once per ``band`` that it reaches; only a large cluster's must be looked up."""
+    band_before = F.col("band") - F.col("opens_band").cast("int")
+    starts = slabs.select(*cluster, "left", "band").toDF(*cluster, "x1", "first")
+    ends = slabs.select(*cluster, "left", band_before).toDF(*cluster, "x2", "last")
+    large = (
+        edges.where("is_large")
+        .join(starts.where("is_large"), [*cluster, "x1"])
+        .join(ends.where("is_large"), [*cluster, "x2"])
+        .select(*edges.columns, F.explode(F.sequence("first", "last")).alias("band"))
     )
-    starts = slabs.drop("right")
+    return large.unionByName(edges.where(~F.col("is_large")).withColumn("band", F.lit(0)))
+
+
+def _cut(edges: DataFrame, bounds: DataFrame, cluster: list[str]) -> DataFrame:
+    """Each edge once per ``slab`` that it spans, with the slab's ``left`` and ``right``."""
+    band = [*cluster, "band"]
+    slabs = stored(_slabs(bounds, cluster), "slabs")
+    # Adaptive execution would size the tasks by the edges' bytes, blind to how they multiply.
+    pieces = slabs.agg(F.sum("pieces")).first()[0] or 0
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(pieces / PIECES_PER_TASK))
     return (
-        edges.join(starts.toDF(by, "first", "x1"), [by, "x1"])
-        .join(starts.toDF(by, "beyond", "x2"), [by, "x2"])
-        .select(*edges.columns, F.explode(F.sequence("first", F.col("beyond") - 1)).alias("slab"))
-        .join(slabs, [by, "slab"])
+        _in_bands(edges, slabs, cluster)
+        .repartition(tasks, *band)
+        .join(slabs.repartition(tasks, *band).hint("shuffle_hash"), band)
+        .where((F.col("x1") <= F.col("left")) & (F.col("right") <= F.col("x2")))
     )
 
 
-def _height_at(x: Column) -> Column:
-    x1, y1, x2, y2 = map(F.col, ("x1", "y1", "x2", "y2"))
+def _height_at(x: Column, prefix: str = "") -> Column:
+    x1, y1, x2, y2 = (F.col(prefix + name) for name in ("x1", "y1", "x2", "y2"))
     return F.when(x == x2, y2).otherwise(y1 + (x - x1) / (x2 - x1) * (y2 - y1))
 
 
-def _crossings(pieces: DataFrame, slab: list[str]) -> DataFrame:
-    """The ``x`` at which two edges change order within a slab."""
-    left, right = F.col("left"), F.col("right")
-    ends = [_height_at(left).alias("entry"), _height_at(right).alias("exit")]
-    others = pieces.select(*slab, *ends).toDF(*slab, "other_entry", "other_exit")
-    below, above = F.col("other_entry") - F.col("entry"), F.col("exit") - F.col("other_exit")
-    crossing = pieces.select(*slab, left, right, *ends).join(others, slab)
+def _crossings(banded: DataFrame, cluster: list[str]) -> DataFrame:
+    """The ``x`` at which two edges of a band change order."""
+    left, right = F.greatest("one.x1", "other.x1"), F.least("one.x2", "other.x2")
+    below = _height_at(left, "other.") - _height_at(left, "one.")
+    above = _height_at(right, "one.") - _height_at(right, "other.")
+    pairs = banded.alias("one").join(banded.alias("other"), [*cluster, "band"])
+    crossing = pairs.where((left < right) & (below > 0) & (above > 0))
     x = left + (right - left) * F.try_divide(below, below + above)
-    return crossing.where((below > 0) & (above > 0)).withColumn("x", x)
+    # Two long edges meet in many bands, but their crossing is one bound.
+    return crossing.select(*cluster, x.alias("x")).distinct()
 
 
 def _inner_intervals(pieces: DataFrame, slab: list[str]) -> DataFrame:
@@ -102,10 +183,17 @@ def _inner_intervals(pieces: DataFrame, slab: list[str]) -> DataFrame:
     count = so_far("step", "polygon")
     return (
         pieces.withColumn("y", _height_at(F.col("left") / 2 + F.col("right") / 2))
-        .repartition(*slab)
         .withColumn("nth", F.row_number().over(in_ring))
         .withColumn("step", step)
         .withColumn("entered", (count == 1).cast("int") - (count - F.col("step") == 1).cast("int"))
         .withColumn("top", F.when(so_far("entered") > 0, F.lead("y").over(upward())))
         .select(*slab, "ordinal", F.col("y").alias("bottom"), "top")
     )
+
+
+def _meets_another(slab: list[str], tolerance: float) -> Column:
+    """Whether an interval reaches into another of its slab; only such need be paired."""
+    upward = Window.partitionBy(slab).orderBy("bottom", "top")
+    reach = F.max("top").over(upward.rowsBetween(Window.unboundedPreceding, -1))
+    following = F.lead("bottom").over(upward)
+    return F.greatest(reach - F.col("bottom"), F.col("top") - following) > tolerance
