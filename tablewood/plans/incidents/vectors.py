incident_feature_vectors: write both tables without sorting them

Symptom: The tasks that write the incident and vector tables held all
  their rows, so their memory grew with the split until they spilled.
Evidence: Spark sorted each task's wide rows by status, only to part
  accepted from quarantined ones. With 2,800,000 incidents those tasks
  held up to 177 and 235 MB.
Fix: Keep a file open for each status while this job writes, so that
  every row goes straight to its file. The tables keep their layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 993 -> 894 s, shuffle 0.00 -> 0.00 GB, spill 0.16 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 872 -> 169 MB; at 6 GB of input CPU 4698 -> 4112 s, shuffle 0.00 -> 0.00 GB, spill 15.93 -> 0.00 GB, read 10.04 -> 9.94 GB, longest task 69 -> 60 s, peak JVM execution memory of a task 1041 -> 169 MB; with hot keys, at 1 GB of input CPU 1092 -> 960 s, shuffle 0.00 -> 0.00 GB, spill 0.17 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 940 -> 169 MB.

@@ -17,6 +17,7 @@ from tablewood.plans.incidents.enrichment import (
     with_time_features,
     with_weather,
 )
+from tablewood.sources.partitioned import open_file_per_partition
 from tablewood.sources.quarantine import accepted, write_screened
 from tablewood.sources.tables import read_table, write_table
 from tablewood.workspace import new_folder
@@ -70,11 +71,14 @@ def incident_feature_vectors(
     without a date or lookup day, the second those without a finite point or temperature.
     """
     output = output or new_folder(spark, "incident-vectors")
-    enriched = store_enriched(*read_enrichment_inputs(spark, data_dir), f"{output}/incidents")
-    encoder = fit_encoder(enriched)
-    columns = ["source", "id", "category", "label_index", *encoder.slots]
-    encoded = encode(enriched, encoder).select(*columns, "dates", "reason")
-    return accepted(write_screened(encoder.assemble(encoded), f"{output}/vectors")).select(columns)
+    # Both tables are parted only into accepted and quarantined rows, which needs no sort.
+    with open_file_per_partition(spark, partitions=2):
+        enriched = store_enriched(*read_enrichment_inputs(spark, data_dir), f"{output}/incidents")
+        encoder = fit_encoder(enriched)
+        columns = ["source", "id", "category", "label_index", *encoder.slots]
+        encoded = encode(enriched, encoder).select(*columns, "dates", "reason")
+        vectors = write_screened(encoder.assemble(encoded), f"{output}/vectors")
+    return accepted(vectors).select(columns)
 
 
 def incident_fold_split(

@@ -14,6 +14,7 @@ from tablewood.plans.lookups.fetches import latest_per_day
 from tablewood.plans.lookups.weather import DAILY_VALUES, decode_pages, weather_observations
 from tablewood.sources.deliveries import parse_incident_lines
 from tablewood.sources.tables import read_table, spread
+from tests.event_log import logged_events, write_plans
 from tests.support import assert_matches_sql, write_tables
 
 
@@ -102,6 +103,16 @@ def test_results_hold_when_nothing_fits_one_task(spark, awkward_dir, no_broadcas
     assert_matches_sql(result, awkward_dir, sql.INCIDENT_FEATURE_VECTORS)
 
 
+def test_vectors_and_their_quarantines_are_written_unsorted(spark, awkward_dir, tmp_path, output):
+    with logged_events(spark, tmp_path) as events:
+        result = vectors.incident_feature_vectors(spark, awkward_dir, output)
+
+    plans = write_plans(events, output)
+    assert len(plans) == 2
+    assert all(re.search(r"WriteFiles \(\d+\)\W+(\w+)", plan)[1] != "Sort" for plan in plans)
+    assert_matches_sql(result, awkward_dir, sql.INCIDENT_FEATURE_VECTORS)
+
+
 def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(
     spark, no_broadcasts, configure, plan
 ):
